@@ -242,8 +242,11 @@ def point_location_sql(px: str, py: str, edges: str) -> str:
     """SQL text: 1 inside, 0 on the boundary, -1 outside (even-odd over all rings).
 
     Holes and multiple parts come out right because every ring's edges take
-    part in one crossing count.
+    part in one crossing count.  An edges expression that is not a plain
+    column is evaluated once and bound.
     """
+    if not edges.replace("_", "").replace("`", "").replace(".", "").isalnum():
+        return _let(edges, "_es", point_location_sql(px, py, "_es"))
     o = _orient("e.ax", "e.ay", "e.bx", "e.by", px, py)
     on_edge = (
         f"exists({edges}, e -> {o} = 0 AND {px} BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx) "

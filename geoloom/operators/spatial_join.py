@@ -50,37 +50,54 @@ def _cells_expr(lo: str, hi: str, cell: float) -> Column:
     return F.sequence(F.floor(F.col(lo) / cell), F.floor(F.col(hi) / cell))
 
 
+_PLANS: dict = {}
+
+
 def plan_grid(polys: DataFrame, geom: str = "geometry", target_cells_per_shape: int = 32) -> GridPlan:
     """Choose the cell size and the join strategy from one pass over the shapes.
 
-    For a range of power-of-two cell sizes the pass counts how many cells the
-    shapes would explode into; the smallest size keeping that within
-    ``target_cells_per_shape`` per shape (plus slack) is used.  The same pass
-    gives the edge count, which bounds what a broadcast would hold.
+    One aggregate gives n, the sums of w*h and w+h of the shapes' bounds and
+    their vertex count.  A shape of size w x h covers at most
+    (w/c + 2)(h/c + 2) cells of size c, so the cell count of every candidate
+    size is bounded in closed form; the smallest power of two keeping it within
+    ``target_cells_per_shape`` per shape (plus slack) is used, and the same
+    bound and the vertex count decide whether the exploded side may be
+    broadcast.  Plans are remembered per query plan of the shape side.
     """
-    exps = list(range(-12, 9))
+    key = (polys.sparkSession.sparkContext.applicationId, polys.semanticHash(), geom, target_cells_per_shape)
+    if key in _PLANS:
+        return _PLANS[key]
     g = F.col(geom)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(G.vertex_count(g)).alias("edges")]
-    for k in exps:
-        c = 2.0**k
-        aggs.append(
-            F.sum(
-                (F.floor(g["xmax"] / c) - F.floor(g["xmin"] / c) + 1) * (F.floor(g["ymax"] / c) - F.floor(g["ymin"] / c) + 1)
-            ).alias(f"c{k + 100}")
+    w = g["xmax"] - g["xmin"]
+    h = g["ymax"] - g["ymin"]
+    row = (
+        polys.where(g["xmin"].isNotNull())
+        .select(w.alias("w"), h.alias("h"), G.vertex_count(g).alias("v"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.col("w") * F.col("h")).alias("wh"),
+            F.sum(F.col("w") + F.col("h")).alias("wph"),
+            F.sum("v").alias("edges"),
         )
-    row = polys.where(g["xmin"].isNotNull()).agg(*aggs).first()
+        .first()
+    )
     n = row["n"] or 0
     if n == 0:
-        return GridPlan(1.0, True)
-    budget = target_cells_per_shape * n + 1024
-    chosen = exps[-1]
-    for k in exps:
-        if (row[f"c{k + 100}"] or 0) <= budget:
-            chosen = k
-            break
-    cells = row[f"c{chosen + 100}"] or 0
-    edges = row["edges"] or 0
-    return GridPlan(2.0**chosen, cells <= BROADCAST_MAX_CELLS and edges <= BROADCAST_MAX_EDGES)
+        plan = GridPlan(1.0, True)
+    else:
+        budget = target_cells_per_shape * n + 1024
+
+        def cells(c: float) -> float:
+            return (row["wh"] or 0.0) / (c * c) + 2 * (row["wph"] or 0.0) / c + 4 * n
+
+        chosen = 2.0**8
+        for k in range(-12, 9):
+            if cells(2.0**k) <= budget:
+                chosen = 2.0**k
+                break
+        plan = GridPlan(chosen, cells(chosen) <= BROADCAST_MAX_CELLS and (row["edges"] or 0) <= BROADCAST_MAX_EDGES)
+    _PLANS[key] = plan
+    return plan
 
 
 def polygon_cells(polys: DataFrame, geom: str, cell: float, keep: list[str]) -> DataFrame:

@@ -239,21 +239,58 @@ def point_xy(col: str | Column) -> Column:
     return _wkb_point_xy(F.col(col) if isinstance(col, str) else col)
 
 
-def read_points(spark: SparkSession, path: str, geometry: str = "geometry") -> DataFrame:
+def read_points(
+    spark: SparkSession,
+    path,
+    geometry: str = "geometry",
+    *,
+    with_file: bool = False,
+    base_path: str | None = None,
+    partition_types: dict[str, str] | None = None,
+) -> DataFrame:
     """Read GeoParquet point files (plain or ``key=value`` partitioned).
 
-    The WKB column is replaced by ``longitude`` and ``latitude``; partition
-    folders come back as columns through Spark's partition discovery.
+    ``path`` is a folder or a list of files.  The WKB column is replaced by
+    ``longitude`` and ``latitude``; partition folders come back as columns
+    through Spark's partition discovery, typed as ``partition_types`` says
+    (text by default, so keys such as geohashes never turn into numbers).
+    ``with_file`` adds ``file_path`` and ``file_size`` from the scan's metadata.
     """
     ship_package(spark)
-    df = spark.read.parquet(path)
+    paths = [path] if isinstance(path, str) else list(path)
+    reader = spark.read
+    if base_path:
+        reader = reader.option("basePath", base_path)
+    probe = reader.parquet(*paths)
+    if partition_types is not None or any(f.name not in _file_columns(probe) for f in probe.schema.fields):
+        fields = []
+        for f in probe.schema.fields:
+            t = (partition_types or {}).get(f.name)
+            if t is None and f.name not in _file_columns(probe):
+                t = "string"
+            fields.append(f"`{f.name}` {t or f.dataType.simpleString()}")
+        probe = reader.schema(", ".join(fields)).parquet(*paths)
+    df = probe
+    extra = [F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size")] if with_file else []
     xy = point_xy(geometry)
     cols = [c for c in df.columns if c != geometry]
-    return df.select(*cols, xy.alias("_xy")).select(
-        *cols, F.col("_xy.x").alias("longitude"), F.col("_xy.y").alias("latitude")
+    return df.select(*cols, *extra, xy.alias("_xy")).select(
+        *cols, *(["file_path", "file_size"] if with_file else []), F.col("_xy.x").alias("longitude"), F.col("_xy.y").alias("latitude")
     )
 
 
+def _file_columns(df: DataFrame) -> set[str]:
+    """Columns stored in the files themselves (not partition folders)."""
+    files = df.inputFiles()[:1]
+    if not files:
+        return set(df.columns)
+    local = files[0][len("file:"):] if files[0].startswith("file:") else files[0]
+    try:
+        return set(pq.read_schema(local).names)
+    except OSError:
+        return set(df.columns)
+
+
 # ------------------------------------------------------------------- inventory
 
 INVENTORY_SCHEMA = (
