@@ -168,3 +168,26 @@ def sightings_csv_roundtrip(spark: SparkSession, data_dir: str, out: str | None
     raw = S.raw(spark, data_dir)
     csv_io.write_text_table(raw, out)
     return csv_io.read_text_table(spark, out, list(S.RAW_COLUMNS))
+
+
+# A hand-entered observation added to the managed table before the export.
+LITERAL_OBSERVATION = (-73.96969, 40.749244, "marlow’s thrushlet", "Thalimus marlowi")
+
+
+def observations_table_load(
+    spark: SparkSession,
+    data_dir: str,
+    table_name: str = "geoloom_observations",
+    literal: tuple[float, float, str, str | None] = LITERAL_OBSERVATION,
+) -> DataFrame:
+    """Create the managed observations table if absent, add one literal row, append all sightings.
+
+    Safe to rerun: the literal row and each sighting are inserted only when
+    missing.  Returns the table's rows.
+    """
+    from geoloom.sources import tables
+
+    tables.create_observations(spark, table_name)
+    tables.insert_literal_once(spark, table_name, *literal)
+    tables.append_new(spark, table_name, S.observations(S.raw(spark, data_dir)))
+    return spark.table(table_name)
