@@ -156,3 +156,19 @@ def state_partitioned_copy(spark: SparkSession, data_dir: str, out: str | None =
     geoparquet.write(tagged, out, partition_by="state")
     back = geoparquet.read_points(spark, out)
     return back.select("sighting_id", "longitude", "latitude", "common_name", F.col("state").cast("string").alias("state"))
+
+
+def sightings_hex_density(spark: SparkSession, data_dir: str, size: float = 3.7 / 111.32) -> DataFrame:
+    """Sightings and distinct species per hexagonal cell, for density maps.
+
+    Cells come from arithmetic on each point (nearest cell centre, ties to the
+    smaller q, then r), so binning needs no join; counts aggregate map-side.
+    """
+    from geoloom.functions.hexgrid import HexGrid
+
+    grid = HexGrid(size=size)
+    pts = S.with_species(S.valid_points(S.raw(spark, data_dir), ["common_name"]))
+    cells = pts.withColumn("_c", grid.cell_of("longitude", "latitude"))
+    return cells.groupBy(F.col("_c.q").alias("q"), F.col("_c.r").alias("r")).agg(
+        F.count(F.lit(1)).alias("num"), F.count_distinct("species").alias("num_species")
+    )
