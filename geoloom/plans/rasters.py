@@ -119,3 +119,18 @@ def ortho_band_index(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_v.b1").alias("b1"),
         "nodata",
     ).select("path", "i", "j", band_index().alias("index"))
+
+
+# Reference SQL (DuckDB dialect) for the catalog listing and the footprints.
+RASTER_FILE_LISTING_SQL = """
+SELECT path, file_name,
+       CASE WHEN regexp_full_match(split_part(file_name, '_', 2), 'RP[0-9]+')
+            THEN CAST(substr(split_part(file_name, '_', 2), 3) AS INTEGER) END AS return_period,
+       CAST(len(bands) AS INTEGER) AS band_count, width, height
+FROM (SELECT *, regexp_extract(path, '([^/]*)$', 1) AS file_name FROM hazard_rasters WHERE suffix(path, '.tif'))
+"""
+
+RASTER_FOOTPRINTS_SQL = """
+SELECT path, x0 AS xmin, y0 - height * pixel_height AS ymin, x0 + width * pixel_width AS xmax, y0 AS ymax, srid
+FROM hazard_rasters WHERE suffix(path, '.tif')
+"""

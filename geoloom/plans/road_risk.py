@@ -441,3 +441,11 @@ def road_risk(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID)
         "risk_score",
         "norm_risk_score",
     )
+
+
+# Reference SQL (DuckDB dialect) for the speed-limit extraction.
+ROAD_MAX_SPEED_SQL = """
+SELECT segment_id, class, list_max(list_transform(speed_limits, lambda e: e.max_speed.value)) AS max_speed,
+       CAST(coalesce(len(speed_limits), 0) AS INTEGER) AS n_limits
+FROM road_segments
+"""

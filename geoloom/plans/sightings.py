@@ -191,3 +191,66 @@ def observations_table_load(
     tables.insert_literal_once(spark, table_name, *literal)
     tables.append_new(spark, table_name, S.observations(S.raw(spark, data_dir)))
     return spark.table(table_name)
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) for the jobs above
+# whose result plain SQL can state.  A valid coordinate is a trimmed finite
+# decimal in range.
+_DECIMAL_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+
+SIGHTINGS_GLOBAL_COUNT_SQL = f"""
+WITH t AS (
+  SELECT sighting_id, trim(anonymized_longitude) AS lo, trim(anonymized_latitude) AS la FROM sightings
+), v AS (
+  SELECT DISTINCT sighting_id FROM t
+  WHERE regexp_full_match(lo, '{_DECIMAL_RE}') AND regexp_full_match(la, '{_DECIMAL_RE}')
+    AND TRY_CAST(lo AS DOUBLE) BETWEEN -180 AND 180 AND TRY_CAST(la AS DOUBLE) BETWEEN -90 AND 90
+)
+SELECT (SELECT count(*) FROM sightings) AS raw_rows,
+       (SELECT count(DISTINCT sighting_id) FROM sightings) AS distinct_ids,
+       (SELECT count(*) FROM v) AS num
+"""
+
+SIGHTINGS_DEDUP_SQL = "SELECT DISTINCT * FROM sightings"
+
+SIGHTINGS_QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT sighting_id,
+    CASE WHEN lo IS NULL OR la IS NULL OR lo = '' OR la = '' THEN 'missing'
+         WHEN NOT regexp_full_match(lo, '{_DECIMAL_RE}') OR NOT regexp_full_match(la, '{_DECIMAL_RE}') THEN 'unparseable'
+         WHEN NOT (TRY_CAST(lo AS DOUBLE) BETWEEN -180 AND 180) OR NOT (TRY_CAST(la AS DOUBLE) BETWEEN -90 AND 90) THEN 'out_of_range'
+    END AS reason,
+    anonymized_longitude, anonymized_latitude
+  FROM (SELECT DISTINCT sighting_id, anonymized_longitude, anonymized_latitude,
+               trim(anonymized_longitude) AS lo, trim(anonymized_latitude) AS la FROM sightings)
+) WHERE reason IS NOT NULL
+"""
+
+SIGHTINGS_IN_WINDOW_SQL = f"""
+SELECT sighting_id, longitude, latitude FROM (
+  SELECT DISTINCT sighting_id, TRY_CAST(trim(anonymized_longitude) AS DOUBLE) AS longitude,
+         TRY_CAST(trim(anonymized_latitude) AS DOUBLE) AS latitude
+  FROM sightings
+  WHERE regexp_full_match(trim(anonymized_longitude), '{_DECIMAL_RE}')
+    AND regexp_full_match(trim(anonymized_latitude), '{_DECIMAL_RE}')
+)
+WHERE longitude > {WINDOW[0]} AND longitude < {WINDOW[2]} AND latitude > {WINDOW[1]} AND latitude < {WINDOW[3]}
+"""
+
+_SPECIES_ROWS_SQL = r"""
+  SELECT lower(regexp_replace(common_name, '^\s+|\s+$', '', 'g')) AS species, scientific_name
+  FROM (SELECT DISTINCT ON (sighting_id) sighting_id, common_name, scientific_name FROM sightings)
+"""
+
+SPECIES_COUNTS_SQL = f"""
+SELECT species, count(*) AS num, count(scientific_name) AS num_scientific,
+       list_sort(list_distinct(list(scientific_name))) AS scientific_names
+FROM ({_SPECIES_ROWS_SQL}) WHERE species IS NOT NULL AND species <> '' GROUP BY species
+"""
+
+TOP_SPECIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY num DESC, species) AS INTEGER) AS rank, species, num
+FROM (SELECT species, count(*) AS num FROM ({_SPECIES_ROWS_SQL})
+      WHERE species IS NOT NULL AND species <> '' GROUP BY species)
+ORDER BY num DESC, species LIMIT 10
+"""
