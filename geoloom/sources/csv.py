@@ -1,8 +1,9 @@
 """Delimited text: write a table as headered CSV and read it back as all-text columns.
 
 The options keep every text value exactly: no trimming, quotes doubled as in
-RFC 4180, empty strings quoted so they stay distinct from nulls, and values
-with line breaks read back whole.
+RFC 4180, values with line breaks read back whole, and empty strings written
+quoted while nulls are written as a NUL character (which text never holds),
+because Spark's reader cannot otherwise tell an empty string from a null.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+NULL_MARK = "\u0000"
+
 _OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -43,7 +46,7 @@ def write_text_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     (
         _as_text(df)
         .write.mode(mode)
-        .options(**_OPTIONS, quoteAll="false", emptyValue='""', nullValue="")
+        .options(**_OPTIONS, quoteAll="false", emptyValue='""', nullValue=NULL_MARK)
         .csv(path)
     )
 
@@ -53,6 +56,6 @@ def read_text_table(spark: SparkSession, path: str, columns: list[str]) -> DataF
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return (
         spark.read.schema(schema)
-        .options(**_OPTIONS, multiLine="true", nullValue="", emptyValue="", enforceSchema="false", mode="FAILFAST")
+        .options(**_OPTIONS, multiLine="true", nullValue=NULL_MARK, emptyValue="", enforceSchema="false", mode="FAILFAST")
         .csv(path)
     )

@@ -150,3 +150,14 @@ def test_geodesic_buffer_distance(spark, sf_small):
             assert d == pytest.approx(1000.0, rel=0.01)
         checked += 1
     assert checked > 0
+
+
+def test_csv_roundtrip_is_exact_on_odd_rows(spark, odd_dir):
+    from geoloom.plans import sightings as P
+    from geoloom.sources import csv as C
+
+    back = P.sightings_csv_roundtrip(spark, odd_dir)
+    raw = C._as_text(spark.read.parquet(os.path.join(odd_dir, "sightings.parquet")))
+    assert raw.exceptAll(back).count() == 0 and back.exceptAll(raw).count() == 0
+    assert back.where(F.col("anonymized_longitude") == "").count() > 0
+    assert back.where(F.col("anonymized_longitude").isNull()).count() > 0
