@@ -43,6 +43,18 @@ def _q(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
+def materialize(df, cols: dict):
+    """Add columns computed once per row, behind a barrier the optimizer keeps.
+
+    The columns are produced by a generator (``inline`` of a one-element
+    array), so later filters on them are not pushed below it and the
+    expressions are never copied into other predicates: large geometry
+    expressions are evaluated exactly once per row.
+    """
+    s = F.struct(*[c.alias(n) for n, c in cols.items()])
+    return df.select("*", F.inline(F.array(s)))
+
+
 # --------------------------------------------------------------------------- WKT
 
 

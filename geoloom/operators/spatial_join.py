@@ -115,8 +115,9 @@ def polygon_cells(polys: DataFrame, geom: str, cell: float, keep: list[str]) ->
         g["xmax"].alias("_xmax"),
         g["ymin"].alias("_ymin"),
         g["ymax"].alias("_ymax"),
-        F.expr(G.edges_sql(f"{geom}.parts")).alias("_edges"),
+        g["parts"].alias("_parts"),
     )
+    df = G.materialize(df, {"_edges": F.expr(G.edges_sql("_parts"))}).drop("_parts")
     df = df.withColumn("gx", F.explode(_cells_expr("_xmin", "_xmax", c))).withColumn(
         "gy", F.explode(_cells_expr("_ymin", "_ymax", c))
     )
@@ -128,10 +129,9 @@ def polygon_cells(polys: DataFrame, geom: str, cell: float, keep: list[str]) ->
     )
     cx = f"((gx + 0.5D) * {c!r}D)"
     cy = f"((gy + 0.5D) * {c!r}D)"
-    df = df.withColumn("_touch", F.expr(f"size({touching}) > 0"))
-    df = df.withColumn(
-        "full", F.when(F.col("_touch"), F.lit(False)).otherwise(F.expr(G.point_location_sql(cx, cy, "_edges")) == 1)
-    )
+    touch = F.expr(f"size({touching}) > 0")
+    full = F.when(touch, F.lit(False)).otherwise(F.expr(G.point_location_sql(cx, cy, "_edges")) == 1)
+    df = G.materialize(df, {"_touch": touch, "full": full})
     df = df.where(F.col("_touch") | F.col("full"))
     df = df.withColumn("band", F.when(F.col("full"), F.array().cast(f"array<{G.EDGE}>")).otherwise(F.expr(band)))
     return df.select(*keep, "gx", "gy", "full", "band")
@@ -220,7 +220,7 @@ def shapes_intersecting(
     s_edges = F.when(closed, F.expr(G.edges_sql(f"`{geom}`.parts", closed=True))).otherwise(
         F.expr(G.edges_sql(f"`{geom}`.parts", closed=False))
     )
-    j = j.withColumn("_s_edges", s_edges).withColumn("_s_firsts", F.expr(G.part_firsts_sql(f"`{geom}`.parts")))
+    j = G.materialize(j, {"_s_edges": s_edges, "_s_firsts": F.expr(G.part_firsts_sql(f"`{geom}`.parts"))})
     # Only areal shapes can hold the other's first vertex: a line or point side
     # contributes no "b inside a" case beyond touching edges.
     test = F.expr(

@@ -102,7 +102,7 @@ def _area_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def places_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places whose point lies in the study area (boundary in, hole out)."""
-    p = table(spark, data_dir, "places").withColumn("geometry", G.parse_wkt("geometry_wkt"))
+    p = Z.with_geometry(table(spark, data_dir, "places"))
     g = F.col("geometry")
     pts = p.where((g["kind"] == "POINT") & G.is_nonempty(g)).select(
         "place_id", F.col("categories.primary").alias("primary"), g["xmin"].alias("longitude"), g["ymin"].alias("latitude")
@@ -140,7 +140,7 @@ def road_max_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _motorways(spark: SparkSession, data_dir: str) -> DataFrame:
     r = table(spark, data_dir, "road_segments").where(F.col("class") == "motorway")
-    r = r.withColumn("geometry", G.parse_wkt("geometry_wkt"))
+    r = Z.with_geometry(r)
     g = F.col("geometry")
     r = r.where(g["kind"].isin("LINESTRING", "MULTILINESTRING") & G.is_nonempty(g))
     return r.select("segment_id", "geometry", max_speed().alias("max_speed"))
@@ -158,12 +158,17 @@ def motorways_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _residential_in_area(spark: SparkSession, data_dir: str) -> DataFrame:
     b = table(spark, data_dir, "buildings").where(F.col("class").isin(*RESIDENTIAL_CLASSES))
-    b = b.withColumn("geometry", G.parse_wkt("geometry_wkt"))
+    b = Z.with_geometry(b)
     g = F.col("geometry")
     b = b.where(G.is_areal(g) & G.is_nonempty(g)).select("building_id", "class", "geometry")
     hits = shapes_intersecting(b, _area_polygon(spark, data_dir), keep=[])
+    return _with_centroid(hits).select("building_id", "class", "area", "cx", "cy")
+
+
+def _with_centroid(df: DataFrame) -> DataFrame:
+    """Add area, cx, cy of the ``geometry`` column, computed once per row."""
     c = G.area_centroid("geometry")
-    return hits.select("building_id", "class", c["area"].alias("area"), c["cx"].alias("cx"), c["cy"].alias("cy"))
+    return G.materialize(df, {"area": c["area"], "cx": c["cx"], "cy": c["cy"]})
 
 
 def residential_buildings_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,20 +178,18 @@ def residential_buildings_in_region(spark: SparkSession, data_dir: str) -> DataF
 
 def building_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planar area and area-weighted centre of every (multi)polygon footprint."""
-    b = table(spark, data_dir, "buildings").withColumn("geometry", G.parse_wkt("geometry_wkt"))
+    b = Z.with_geometry(table(spark, data_dir, "buildings"))
     g = F.col("geometry")
     b = b.where(G.is_areal(g) & G.is_nonempty(g))
-    c = G.area_centroid("geometry")
-    return b.select("building_id", c["area"].alias("area"), c["cx"].alias("cx"), c["cy"].alias("cy"))
+    return _with_centroid(b).select("building_id", "area", "cx", "cy")
 
 
 def buildings_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residential buildings per study-area region, by centroid strictly inside."""
     b = table(spark, data_dir, "buildings").where(F.col("class").isin(*RESIDENTIAL_CLASSES))
-    b = b.withColumn("geometry", G.parse_wkt("geometry_wkt"))
+    b = Z.with_geometry(b)
     g = F.col("geometry")
-    c = G.area_centroid("geometry")
-    cents = b.where(G.is_areal(g) & G.is_nonempty(g)).select("building_id", c["area"].alias("area"), c["cx"].alias("cx"), c["cy"].alias("cy"))
+    cents = _with_centroid(b.where(G.is_areal(g) & G.is_nonempty(g))).select("building_id", "area", "cx", "cy")
     regions = Z.regions(Z.zones(spark, data_dir)).select("zone_id", "name", "geometry")
     hits = points_in_polygons(cents.where(F.col("cx").isNotNull()), regions.select("zone_id", "geometry"), keep=["zone_id"], x="cx", y="cy", boundary=False)
     agg = hits.groupBy("zone_id").agg(F.count(F.lit(1)).alias("res_building"), F.sum("area").alias("total_area"))
@@ -235,7 +238,7 @@ def cell_speed_limits(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAUL
 
 def _points_in_cells(pts: DataFrame, lon: str, lat: str, grid: HexGrid) -> DataFrame:
     """Points with the (q, r) of the cell strictly containing them (border points dropped)."""
-    c = pts.withColumn("_cell", F.expr(grid.cell_and_location_sql(f"`{lon}`", f"`{lat}`")))
+    c = G.materialize(pts, {"_cell": F.expr(grid.cell_and_location_sql(f"`{lon}`", f"`{lat}`"))})
     c = c.where(F.col("_cell.loc") == 1)
     return c.withColumn("q", F.col("_cell.q")).withColumn("r", F.col("_cell.r")).drop("_cell")
 
@@ -300,7 +303,7 @@ def _landslide_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def _pixel_cells(files: DataFrame, grid: HexGrid, keep: tuple[str, ...] = (), zero_is_nodata: bool = False) -> DataFrame:
     px = R.tile_pixels(R.tiles(files, keep=keep), keep=keep)
     px = px.withColumn("valid", R.valid_pixel(F.col("value"), F.col("nodata"), zero_is_nodata))
-    px = px.withColumn("_cell", grid.cell_of("lon", "lat"))
+    px = G.materialize(px, {"_cell": grid.cell_of("lon", "lat")})
     return px.withColumn("q", F.col("_cell.q")).withColumn("r", F.col("_cell.r")).drop("_cell")
 
 

@@ -65,6 +65,19 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
+def spread(df):
+    """Round-robin a DataFrame over the cluster's cores when its scan has fewer partitions.
+
+    A small table stored as one Parquet file with one row group scans as a
+    single partition, which would leave all per-row parsing to one task.  Large
+    tables already scan as many partitions and pass through unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table(spark: SparkSession, data_dir: str, name: str):
-    """Read one Parquet table of a data folder."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table of a data folder, spread over at least the cluster's cores."""
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))

@@ -16,7 +16,8 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_geometry(df: DataFrame, wkt: str = "geometry_wkt", out: str = "geometry") -> DataFrame:
-    return df.withColumn(out, G.parse_wkt(wkt))
+    """Add the parsed geometry of a WKT column, computed once per row."""
+    return G.materialize(df, {out: G.parse_wkt(wkt)})
 
 
 def areal(df: DataFrame, subtype: str, polygon_only: bool = False) -> DataFrame:
