@@ -273,17 +273,31 @@ def places_per_cell_category(spark: SparkSession, data_dir: str, grid: HexGrid =
 
 
 def cell_feature_table(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
-    """Speed limit, service stations, residential buildings and emergency services per road cell."""
+    """Speed limit, service stations, residential buildings and emergency services per road cell.
+
+    Places in the area are assigned to cells once and both place categories
+    are counted in the same aggregate; building centroids are counted in a
+    second one; both are left-joined to the road cells on (q, r).
+    """
     speeds = cell_speed_limits(spark, data_dir, grid)
-    cells = speeds.select("q", "r")
-    service = _cell_counts(cells, service_stations_in_region(spark, data_dir), "longitude", "latitude", "service_stations", grid)
-    emergency = _cell_counts(cells, emergency_services_in_region(spark, data_dir), "longitude", "latitude", "emergency_services", grid)
-    res = _cell_counts(cells, _residential_in_area(spark, data_dir).where(F.col("cx").isNotNull()), "cx", "cy", "res_building", grid)
+    p = _points_in_cells(places_in_region(spark, data_dir), "longitude", "latitude", grid)
+    place_counts = p.groupBy("q", "r").agg(
+        F.count(F.when(F.col("primary").isin(*SERVICE_CATEGORIES), 1)).alias("_service"),
+        F.count(F.when(F.col("primary").isin(*EMERGENCY_CATEGORIES), 1)).alias("_emergency"),
+    )
+    b = _points_in_cells(_residential_in_area(spark, data_dir).where(F.col("cx").isNotNull()), "cx", "cy", grid)
+    res_counts = b.groupBy("q", "r").agg(F.count(F.lit(1)).alias("_res"))
     return (
-        speeds.join(service, ["q", "r"], "left")
-        .join(res, ["q", "r"], "left")
-        .join(emergency, ["q", "r"], "left")
-        .select("q", "r", "speed_limit", "service_stations", "res_building", "emergency_services")
+        speeds.join(place_counts, ["q", "r"], "left")
+        .join(res_counts, ["q", "r"], "left")
+        .select(
+            "q",
+            "r",
+            "speed_limit",
+            F.coalesce("_service", F.lit(0)).cast("bigint").alias("service_stations"),
+            F.coalesce("_res", F.lit(0)).cast("bigint").alias("res_building"),
+            F.coalesce("_emergency", F.lit(0)).cast("bigint").alias("emergency_services"),
+        )
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions import text as T
-from geoloom.session import table
+from geoloom.session import spread
 
 RAW_COLUMNS = (
     "sighting_id",
@@ -27,13 +27,17 @@ RAW_COLUMNS = (
     "loaded_at",
 )
 
-# The export as it is declared: every field text, as the CSV delivers it.
-RAW_TEXT_SCHEMA = ", ".join(f"{c} string" for c in RAW_COLUMNS)
+# The export as it is declared: every delivered field is text; the id and the
+# arrival time are typed by the feeder.
+RAW_SCHEMA = (
+    "sighting_id bigint, anonymized_longitude string, anonymized_latitude string, observed_at string, "
+    "common_name string, scientific_name string, observer_note string, loaded_at timestamp"
+)
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sighting table as delivered, copies included."""
-    return table(spark, data_dir, "sightings")
+    """The sighting table as delivered, copies included, read with its declared schema."""
+    return spread(spark.read.schema(RAW_SCHEMA).parquet(f"{data_dir.rstrip('/')}/sightings.parquet"))
 
 
 def with_coordinates(df: DataFrame) -> DataFrame:

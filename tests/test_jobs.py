@@ -161,3 +161,27 @@ def test_csv_roundtrip_is_exact_on_odd_rows(spark, odd_dir):
     assert raw.exceptAll(back).count() == 0 and back.exceptAll(raw).count() == 0
     assert back.where(F.col("anonymized_longitude") == "").count() > 0
     assert back.where(F.col("anonymized_longitude").isNull()).count() > 0
+
+
+def test_road_risk_tables_agree(spark, sf_small):
+    from geoloom.plans import road_risk as RR
+
+    table = {(r["q"], r["r"]): r for r in RR.cell_feature_table(spark, sf_small).collect()}
+    cells = {(r["q"], r["r"]) for r in RR.road_hex_cells(spark, sf_small).collect()}
+    assert set(table) == cells and cells
+    for job, col in (
+        (RR.cell_service_station_counts, "service_stations"),
+        (RR.cell_emergency_service_counts, "emergency_services"),
+        (RR.cell_residential_building_counts, "res_building"),
+        (RR.cell_speed_limits, "speed_limit"),
+    ):
+        got = {(r["q"], r["r"]): r[col] for r in job(spark, sf_small).collect()}
+        assert got == {k: v[col] for k, v in table.items()}, col
+    flood = RR.cell_flood_counts(spark, sf_small).collect()
+    assert {(r["q"], r["r"]) for r in flood} == cells
+    pivot = {(r["q"], r["r"]): r for r in RR.cell_flood_pivot(spark, sf_small).collect()}
+    for r in flood:
+        if r["return_period"] == 10:
+            assert pivot[(r["q"], r["r"])]["ten_year"] == r["flood_pixels"]
+    norm = [r["norm_risk_score"] for r in RR.normalized_risk_score(spark, sf_small).collect()]
+    assert min(norm) == 0.0 and max(norm) == 1.0
