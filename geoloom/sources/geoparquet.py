@@ -5,7 +5,8 @@ receives Arrow batches, encodes geometry struct columns to WKB and writes its
 own Parquet file(s) with the ``geo`` key in the footer, giving the encoding,
 geometry types and bounding box of that file.  Files are written under a
 ``_temporary`` folder and moved into place when the job commits, so a lost
-executor's retried task leaves no partial file behind.  A ``partition_by``
+executor's retried task leaves no partial file behind.  Paths may be local
+or any URI ``pyarrow.fs`` opens (HDFS, S3, GCS).  A ``partition_by``
 column splits a task's rows into ``key=value`` folders, which Spark's own
 Parquet reader turns back into a column.
 
@@ -24,6 +25,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.fs as pafs
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +66,20 @@ class _Written(WriterCommitMessage):
     files: list  # (temporary path, final relative path)
 
 
+def filesystem(path: str):
+    """(pyarrow filesystem, path within it) for a local path or a URI (hdfs://, s3://, ...)."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        path = path[len("file:"):]
+    if "://" not in path:
+        return pafs.LocalFileSystem(), os.path.abspath(path)
+    fs, inner = pafs.FileSystem.from_uri(path)
+    return fs, inner
+
+
+def _exists_dir(fs, path: str) -> bool:
+    return fs.get_file_info(path).type == pafs.FileType.Directory
+
+
 def _escape(v) -> str:
     if v is None:
         return "__HIVE_DEFAULT_PARTITION__"
@@ -93,8 +109,10 @@ class GeoParquetWriter(DataSourceArrowWriter):
         return json.dumps({"version": GEO_VERSION, "primary_column": self.primary, "columns": cols}).encode()
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
+        fs, root = filesystem(self.root)
         attempt = uuid.uuid4().hex
-        tmp_root = f"{self.root}/_temporary/{self.job}/{attempt}"
+        tmp_root = f"{root}/_temporary/{self.job}/{attempt}"
+        streams: dict = {}
         writers: dict = {}
         stats: dict = {}
         paths: dict = {}
@@ -105,13 +123,15 @@ class GeoParquetWriter(DataSourceArrowWriter):
                 if key not in writers:
                     rel = (f"{self.partition_by}={_escape(key)}/" if self.partition_by else "") + f"part-{attempt}.parquet"
                     tmp = f"{tmp_root}/{rel}"
-                    os.makedirs(os.path.dirname(tmp), exist_ok=True)
-                    writers[key] = pq.ParquetWriter(tmp, table.schema)
+                    fs.create_dir(tmp.rsplit("/", 1)[0], recursive=True)
+                    streams[key] = fs.open_output_stream(tmp)
+                    writers[key] = pq.ParquetWriter(streams[key], table.schema)
                     paths[key] = (tmp, rel)
                 writers[key].write_table(table)
         for key, w in writers.items():
             w.add_key_value_metadata({"geo": self._metadata(stats[key])})
             w.close()
+            streams[key].close()
         return _Written(files=list(paths.values()))
 
     def _split(self, batch: pa.RecordBatch):
@@ -136,46 +156,47 @@ class GeoParquetWriter(DataSourceArrowWriter):
         return pa.Table.from_arrays(arrays, names=names)
 
     def commit(self, messages: list[_Written]) -> None:
-        if self.overwrite and os.path.isdir(self.root):
-            _clear_outputs(self.root)
+        fs, root = filesystem(self.root)
+        if self.overwrite and _exists_dir(fs, root):
+            _clear_outputs(fs, root)
         for m in messages:
             if m is None:
                 continue
             for tmp, rel in m.files:
-                final = f"{self.root}/{rel}"
-                os.makedirs(os.path.dirname(final), exist_ok=True)
-                os.replace(tmp, final)
-        _remove_tree(f"{self.root}/_temporary/{self.job}")
+                final = f"{root}/{rel}"
+                fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
+                fs.move(tmp, final)
+        _remove_staging(fs, root, self.job)
 
     def abort(self, messages: list[_Written]) -> None:
-        _remove_tree(f"{self.root}/_temporary/{self.job}")
+        fs, root = filesystem(self.root)
+        _remove_staging(fs, root, self.job)
 
 
-def _clear_outputs(root: str) -> None:
+def _clear_outputs(fs, root: str) -> None:
     """Remove earlier GeoParquet outputs of this writer before an overwrite."""
-    for dirpath, _dirs, files in os.walk(root, topdown=False):
-        if "/_temporary" in dirpath[len(root):]:
+    infos = fs.get_file_info(pafs.FileSelector(root, recursive=True))
+    for info in infos:
+        rel = info.path[len(root):]
+        if "/_temporary" in rel:
             continue
-        for f in files:
-            if f.startswith("part-") and f.endswith(".parquet"):
-                os.remove(os.path.join(dirpath, f))
-        if dirpath != root and not os.listdir(dirpath):
-            os.rmdir(dirpath)
-
-
-def _remove_tree(path: str) -> None:
-    """Remove a staging folder this writer created."""
-    if not os.path.isdir(path):
-        return
-    for dirpath, dirs, files in os.walk(path, topdown=False):
-        for f in files:
-            os.remove(os.path.join(dirpath, f))
-        for d in dirs:
-            os.rmdir(os.path.join(dirpath, d))
-    os.rmdir(path)
-    parent = os.path.dirname(path)
-    if os.path.basename(parent) == "_temporary" and not os.listdir(parent):
-        os.rmdir(parent)
+        name = info.path.rsplit("/", 1)[-1]
+        if info.type == pafs.FileType.File and name.startswith("part-") and name.endswith(".parquet"):
+            fs.delete_file(info.path)
+    dirs = sorted((i.path for i in infos if i.type == pafs.FileType.Directory and "/_temporary" not in i.path[len(root):]), key=len, reverse=True)
+    for d in dirs:
+        if not fs.get_file_info(pafs.FileSelector(d)):
+            fs.delete_dir(d)
+
+
+def _remove_staging(fs, root: str, job: str) -> None:
+    """Remove the staging folder this job created, and the staging root when empty."""
+    staging = f"{root}/_temporary/{job}"
+    if _exists_dir(fs, staging):
+        fs.delete_dir(staging)
+    parent = f"{root}/_temporary"
+    if _exists_dir(fs, parent) and not fs.get_file_info(pafs.FileSelector(parent)):
+        fs.delete_dir(parent)
 
 
 class GeoParquetDataSource(DataSource):
@@ -284,9 +305,10 @@ def _file_columns(df: DataFrame) -> set[str]:
     files = df.inputFiles()[:1]
     if not files:
         return set(df.columns)
-    local = files[0][len("file:"):] if files[0].startswith("file:") else files[0]
     try:
-        return set(pq.read_schema(local).names)
+        fs, inner = filesystem(files[0])
+        with fs.open_input_file(inner) as f:
+            return set(pq.read_schema(f).names)
     except OSError:
         return set(df.columns)
 
@@ -303,10 +325,11 @@ def _footer_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = {k: [] for k in ("path", "version", "primary_column", "encoding", "geometry_types", "bbox")}
         for p in batch.column("path").to_pylist():
-            local = p[len("file:"):] if p.startswith("file:") else p
             geo = None
             try:
-                md = pq.read_metadata(local).metadata or {}
+                fs, inner = filesystem(p)
+                with fs.open_input_file(inner) as f:
+                    md = pq.read_metadata(f).metadata or {}
                 raw = md.get(b"geo")
                 geo = json.loads(raw) if raw else None
             except (OSError, ValueError):
