@@ -214,9 +214,21 @@ def _road_cell_speeds(spark: SparkSession, data_dir: str, grid: HexGrid) -> Data
     return hit.groupBy("q", "r").agg(F.max("max_speed").alias("speed_limit"))
 
 
-def road_cells(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
+def road_cells(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID, cells: DataFrame | None = None) -> DataFrame:
     """Distinct (q, r) of the cells along the study area's motorways."""
-    return _road_cell_speeds(spark, data_dir, grid).select("q", "r")
+    src = cells if cells is not None else _road_cell_speeds(spark, data_dir, grid)
+    return src.select("q", "r")
+
+
+def saved_road_cells(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID, out: str | None = None) -> DataFrame:
+    """Road cells with their speed limit, written once to the shared folder and read back.
+
+    Jobs that combine several per-cell features read this small table instead
+    of rebuilding the motorway cover for each feature.
+    """
+    path = out or work_path(spark, "road_cells")
+    _road_cell_speeds(spark, data_dir, grid).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def road_hex_cells(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
@@ -231,9 +243,10 @@ def road_hex_cells(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_G
     )
 
 
-def cell_speed_limits(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
+def cell_speed_limits(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID, cells: DataFrame | None = None) -> DataFrame:
     """Highest posted motorway speed crossing each road cell (null when none posted)."""
-    return _road_cell_speeds(spark, data_dir, grid).select("q", "r", F.col("speed_limit").cast("int").alias("speed_limit"))
+    src = cells if cells is not None else _road_cell_speeds(spark, data_dir, grid)
+    return src.select("q", "r", F.col("speed_limit").cast("int").alias("speed_limit"))
 
 
 def _points_in_cells(pts: DataFrame, lon: str, lat: str, grid: HexGrid) -> DataFrame:
@@ -272,14 +285,14 @@ def places_per_cell_category(spark: SparkSession, data_dir: str, grid: HexGrid =
     return counts.join(road_cells(spark, data_dir, grid), ["q", "r"], "left_semi")
 
 
-def cell_feature_table(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
+def cell_feature_table(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID, cells: DataFrame | None = None) -> DataFrame:
     """Speed limit, service stations, residential buildings and emergency services per road cell.
 
     Places in the area are assigned to cells once and both place categories
     are counted in the same aggregate; building centroids are counted in a
     second one; both are left-joined to the road cells on (q, r).
     """
-    speeds = cell_speed_limits(spark, data_dir, grid)
+    speeds = cell_speed_limits(spark, data_dir, grid, cells)
     p = _points_in_cells(places_in_region(spark, data_dir), "longitude", "latitude", grid)
     place_counts = p.groupBy("q", "r").agg(
         F.count(F.when(F.col("primary").isin(*SERVICE_CATEGORIES), 1)).alias("_service"),
@@ -321,11 +334,11 @@ def _pixel_cells(files: DataFrame, grid: HexGrid, keep: tuple[str, ...] = (), ze
     return px.withColumn("q", F.col("_cell.q")).withColumn("r", F.col("_cell.r")).drop("_cell")
 
 
-def cell_landslide_max(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
+def cell_landslide_max(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID, cells: DataFrame | None = None) -> DataFrame:
     """Largest valid landslide class among the pixels whose centre lies in each road cell."""
     px = _pixel_cells(_landslide_files(spark, data_dir), grid, zero_is_nodata=True).where(F.col("valid"))
     per_cell = px.groupBy("q", "r").agg(F.max("value").alias("max_landslide_class"))
-    return road_cells(spark, data_dir, grid).join(per_cell, ["q", "r"], "left").select(
+    return road_cells(spark, data_dir, grid, cells).join(per_cell, ["q", "r"], "left").select(
         "q", "r", F.col("max_landslide_class").cast("double").alias("max_landslide_class")
     )
 
@@ -335,6 +348,7 @@ def cell_flood_counts(
     data_dir: str,
     grid: HexGrid = DEFAULT_GRID,
     periods: tuple[int, ...] = tuple(p for p, _ in FLOOD_PERIODS),
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Valid flood pixels and 256-pixel tiles holding them, per road cell and return period.
 
@@ -348,7 +362,7 @@ def cell_flood_counts(
     per_cell = per_tile.groupBy("q", "r", "return_period").agg(
         F.sum("n").cast("bigint").alias("flood_pixels"), F.count(F.when(F.col("n") > 0, 1)).cast("bigint").alias("flood_tiles")
     )
-    cells = road_cells(spark, data_dir, grid)
+    cells = road_cells(spark, data_dir, grid, cells)
     hit = per_cell.join(cells, ["q", "r"], "left_semi")
     empty = cells.join(hit.select("q", "r"), ["q", "r"], "left_anti").select(
         "q", "r", F.lit(None).cast("int").alias("return_period"), F.lit(0).cast("bigint").alias("flood_pixels"), F.lit(0).cast("bigint").alias("flood_tiles")
@@ -356,9 +370,9 @@ def cell_flood_counts(
     return hit.select("q", "r", F.col("return_period").cast("int"), "flood_pixels", "flood_tiles").unionByName(empty)
 
 
-def cell_flood_pivot(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
+def cell_flood_pivot(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID, cells: DataFrame | None = None) -> DataFrame:
     """One column of valid flood pixels per scored return period, per road cell."""
-    counts = cell_flood_counts(spark, data_dir, grid)
+    counts = cell_flood_counts(spark, data_dir, grid, cells=cells)
     wide = counts.groupBy("q", "r").pivot("return_period", [p for p, _ in FLOOD_PERIODS]).agg(F.sum("flood_pixels"))
     return wide.select("q", "r", *[F.col(str(p)).cast("bigint").alias(name) for p, name in FLOOD_PERIODS])
 
@@ -367,11 +381,12 @@ def cell_flood_pivot(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT
 
 
 def cell_features(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
-    """Every road-risk feature per road cell, keyed by (q, r)."""
+    """Every road-risk feature per road cell, keyed by (q, r); the road cells are built once."""
+    cells = saved_road_cells(spark, data_dir, grid)
     return (
-        cell_feature_table(spark, data_dir, grid)
-        .join(cell_landslide_max(spark, data_dir, grid), ["q", "r"], "left")
-        .join(cell_flood_pivot(spark, data_dir, grid), ["q", "r"], "left")
+        cell_feature_table(spark, data_dir, grid, cells)
+        .join(cell_landslide_max(spark, data_dir, grid, cells), ["q", "r"], "left")
+        .join(cell_flood_pivot(spark, data_dir, grid, cells), ["q", "r"], "left")
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from geoloom.functions import buffers
 from geoloom.functions import geometry as G
+from geoloom.functions import text as T_text
 from geoloom.session import work_path
 from geoloom.sources import csv as csv_io
 from geoloom.sources import geoparquet
@@ -254,3 +255,26 @@ FROM (SELECT species, count(*) AS num FROM ({_SPECIES_ROWS_SQL})
       WHERE species IS NOT NULL AND species <> '' GROUP BY species)
 ORDER BY num DESC, species LIMIT 10
 """
+
+
+def sightings_arrival_lateness(spark: SparkSession, data_dir: str, late_after_hours: float = 48.0) -> DataFrame:
+    """How late sightings arrive, per UTC day of arrival.
+
+    For the valid sightings (one per sighting_id) with a readable observation
+    time: arrival_day (UTC date of loaded_at), num, late (arrived more than
+    ``late_after_hours`` after being observed), unreadable_time (valid rows
+    whose observation time cannot be read) and max_delay_hours.  Streams that
+    window on observation time need to know how late rows come.
+    """
+    pts = S.valid_points(S.raw(spark, data_dir), ["observed_at", "loaded_at"])
+    obs = T_text.parse_utc_timestamp("observed_at")
+    delay_h = (F.unix_micros(F.col("loaded_at")) - F.unix_micros(obs)) / 3.6e9
+    # shift the instant so that its wall clock in the session zone reads UTC
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    day = F.to_date(F.to_utc_timestamp(F.col("loaded_at"), tz))
+    return pts.select(day.alias("arrival_day"), obs.isNull().alias("_bad"), delay_h.alias("_delay")).groupBy("arrival_day").agg(
+        F.count(F.lit(1)).alias("num"),
+        F.count(F.when(F.col("_delay") > late_after_hours, 1)).alias("late"),
+        F.count(F.when(F.col("_bad"), 1)).alias("unreadable_time"),
+        F.max("_delay").alias("max_delay_hours"),
+    )
