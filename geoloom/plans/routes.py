@@ -42,3 +42,14 @@ def stop_buffers_metres(spark: SparkSession, data_dir: str, metres: float = 1000
     """A closed ring of points ``metres`` away on the sphere round every stop."""
     s = _stops(spark, data_dir)
     return s.select("route_id", "recorded_at", buffers.geodesic_ring("longitude", "latitude", metres, sides).alias("ring"))
+
+
+# Reference SQL (DuckDB dialect) for the route lines.
+ROUTE_LINES_SQL = """
+WITH s AS (
+  SELECT DISTINCT ON (route_id, recorded_at) * FROM waypoints WHERE longitude IS NOT NULL AND latitude IS NOT NULL
+)
+SELECT route_id, CAST(count(*) AS INTEGER) AS vertex_count,
+       CASE WHEN count(*) >= 2 THEN list({'x': longitude, 'y': latitude} ORDER BY stop_seq, recorded_at) END AS path
+FROM s GROUP BY route_id
+"""

@@ -278,3 +278,16 @@ def sightings_arrival_lateness(spark: SparkSession, data_dir: str, late_after_ho
         F.count(F.when(F.col("_bad"), 1)).alias("unreadable_time"),
         F.max("_delay").alias("max_delay_hours"),
     )
+
+SPECIES_POINT_SETS_SQL = rf"""
+WITH v AS (
+  SELECT DISTINCT ON (sighting_id) sighting_id,
+         TRY_CAST(trim(anonymized_longitude) AS DOUBLE) + 0.0 AS x, TRY_CAST(trim(anonymized_latitude) AS DOUBLE) + 0.0 AS y,
+         lower(regexp_replace(common_name, '^\s+|\s+$', '', 'g')) AS species
+  FROM sightings
+  WHERE regexp_full_match(trim(anonymized_longitude), '{_DECIMAL_RE}') AND regexp_full_match(trim(anonymized_latitude), '{_DECIMAL_RE}')
+)
+SELECT species, list_sort(list(DISTINCT {{'x': x, 'y': y}})) AS points, CAST(count(DISTINCT (x, y)) AS INTEGER) AS num_points
+FROM v WHERE x BETWEEN -180 AND 180 AND y BETWEEN -90 AND 90 AND species IS NOT NULL AND species <> ''
+GROUP BY species
+"""
