@@ -185,3 +185,47 @@ def test_road_risk_tables_agree(spark, sf_small):
             assert pivot[(r["q"], r["r"])]["ten_year"] == r["flood_pixels"]
     norm = [r["norm_risk_score"] for r in RR.normalized_risk_score(spark, sf_small).collect()]
     assert min(norm) == 0.0 and max(norm) == 1.0
+
+
+def test_segment_hex_cover_matches_brute_force(spark):
+    import random
+
+    g = DEFAULT_GRID
+    rng = random.Random(3)
+    segs = []
+    for k in range(120):
+        x1, y1 = 3 + rng.random() * 2, 50 + rng.random()
+        if k % 4 == 0:
+            x2, y2 = x1, y1 + rng.random() * 0.3  # vertical
+        elif k % 4 == 1:
+            x2, y2 = x1 + rng.random() * 0.5, y1  # horizontal
+        else:
+            x2, y2 = x1 + (rng.random() - 0.5) * 0.8, y1 + (rng.random() - 0.5) * 0.4
+        segs.append((k, x1, y1, x2, y2))
+    df = spark.createDataFrame(segs, "id long, ax double, ay double, bx double, by double").select(
+        "id", F.struct("ax", "ay", "bx", "by").alias("seg")
+    )
+    cand = df.select("id", "seg", F.explode(F.expr(g.segment_cells_sql("seg"))).alias("c")).select(
+        "id", "seg", F.col("c.q").alias("q"), F.col("c.r").alias("r")
+    )
+    got = {(r["id"], r["q"], r["r"]) for r in cand.where(F.expr(g.segment_touches_cell_sql("seg", "q", "r"))).collect()}
+    # brute force: every cell in a wide window round each segment, tested with the same closed predicate
+    wide = df.select("id", "seg", F.expr(g.cell_of_sql("seg.ax", "seg.ay")).alias("c0"))
+    wide = wide.select("id", "seg", F.explode(F.sequence(F.col("c0.q") - 30, F.col("c0.q") + 30)).alias("q"), "c0")
+    wide = wide.select("id", "seg", "q", F.explode(F.sequence(F.col("c0.r") - 12, F.col("c0.r") + 12)).alias("r"))
+    want = {(r["id"], r["q"], r["r"]) for r in wide.where(F.expr(g.segment_touches_cell_sql("seg", "q", "r"))).collect()}
+    assert got == want and got
+
+
+def test_state_counts_match_brute_force(spark, sf_small):
+    pts = _valid_points(sf_small)
+    z = pd.read_parquet(os.path.join(sf_small, "zones.parquet"))
+    z = z[(z.subtype == "state") & z.geometry_wkt.notna() & z.geometry_wkt.str.match(r"^POLYGON \(")]
+    want = {}
+    for _, c in z.iterrows():
+        rings = _rings(c.geometry_wkt)
+        n = sum(_location(x, y, rings) >= 0 for x, y in zip(pts.longitude, pts.latitude))
+        if n:
+            want[c.iso_code] = want.get(c.iso_code, 0) + n
+    got = {r["state"]: r["num"] for r in observations.state_counts_with_shapes(spark, sf_small).collect()}
+    assert got == want
