@@ -29,11 +29,12 @@ def shared_dir(spark: SparkSession) -> str:
     if d:
         return d.rstrip("/")
     sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if sc.master.startswith("local"):
-        d = tempfile.mkdtemp(prefix="geoloom-")
-        spark.conf.set("spark.checkpoint.dir", d)
-        sc.setCheckpointDir(d)
-        return d
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="geoloom-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
