@@ -196,16 +196,33 @@ def shapes_intersecting(
     line crossing an area with no vertex inside it still matches, and a shape
     wholly inside an area's hole does not.  Returns the shape columns plus
     ``keep`` from the areas.
+
+    Each area cell carries the area's edges that touch it and those in its row
+    band, and a flag for cells wholly inside the area.  A shape whose bounds
+    fit in its reference cell is decided from that cell alone (no edge test at
+    all in an inside cell), so the work per pair does not grow with the length
+    of the area's boundary; larger shapes use all of the area's edges.
     """
     plan = plan or plan_grid(areas, area_geom)
     c = float(plan.cell)
-    a = areas.where(G.is_nonempty(F.col(area_geom))).select(
-        *keep,
-        F.col(area_geom),
-        F.expr(G.edges_sql(f"{area_geom}.parts", closed=True)).alias("_a_edges"),
-        F.expr(G.part_firsts_sql(f"{area_geom}.parts")).alias("_a_firsts"),
+    a = areas.where(G.is_nonempty(F.col(area_geom))).select(*keep, F.col(area_geom))
+    a = G.materialize(
+        a,
+        {
+            "_a_edges": F.expr(G.edges_sql(f"{area_geom}.parts", closed=True)),
+            "_a_firsts": F.expr(G.part_firsts_sql(f"{area_geom}.parts")),
+        },
     )
     a = shape_cells(a, area_geom, c)
+    box = dict(xmin=f"(gx * {c!r}D)", xmax=f"((gx + 1) * {c!r}D)", ymin=f"(gy * {c!r}D)", ymax=f"((gy + 1) * {c!r}D)")
+    local = f"filter(_a_edges, e -> {G.edges_touch_box_sql('e', **box)})"
+    band = (
+        f"filter(_a_edges, e -> greatest(e.ay, e.by) >= {box['ymin']} AND least(e.ay, e.by) <= {box['ymax']}"
+        f" AND greatest(e.ax, e.bx) >= {box['xmin']})"
+    )
+    centre = G.point_location_sql(f"((gx + 0.5D) * {c!r}D)", f"((gy + 0.5D) * {c!r}D)", "_a_edges")
+    a = G.materialize(a, {"_local": F.expr(local), "_band": F.expr(band)})
+    a = G.materialize(a, {"_inside": F.when(F.size("_local") > 0, F.lit(False)).otherwise(F.expr(centre) == 1)})
     if plan.broadcast:
         a = F.broadcast(a)
     s = shape_cells(shapes, geom, c)
@@ -216,18 +233,39 @@ def shapes_intersecting(
     ref_y = F.greatest(sg["ymin"], ag["ymin"])
     in_ref_cell = (F.floor(ref_x / c) == F.col("gx")) & (F.floor(ref_y / c) == F.col("gy"))
     j = j.where(overlap & in_ref_cell)
-    closed = F.when(G.is_areal(sg), F.lit(True)).otherwise(F.lit(False))
+    # a shape inside the closed cell box can only meet area edges touching the
+    # box, and its vertices only need the cell's row-band edges
+    in_cell = (
+        (sg["xmin"] >= F.col("gx") * c) & (sg["xmax"] <= (F.col("gx") + 1) * c)
+        & (sg["ymin"] >= F.col("gy") * c) & (sg["ymax"] <= (F.col("gy") + 1) * c)
+    )
+    closed = G.is_areal(sg)
     s_edges = F.when(closed, F.expr(G.edges_sql(f"`{geom}`.parts", closed=True))).otherwise(
         F.expr(G.edges_sql(f"`{geom}`.parts", closed=False))
     )
-    j = G.materialize(j, {"_s_edges": s_edges, "_s_firsts": F.expr(G.part_firsts_sql(f"`{geom}`.parts"))})
-    # Only areal shapes can hold the other's first vertex: a line or point side
-    # contributes no "b inside a" case beyond touching edges.
-    test = F.expr(
-        f"""exists(_s_edges, s -> exists(_a_edges, e -> {G.segments_touch_sql('s', 'e')}))
-            OR exists(_s_firsts, v -> {G.point_location_sql('v.x', 'v.y', '_a_edges')} >= 0)"""
-    ) | (
-        closed
-        & F.expr(f"exists(_a_firsts, v -> {G.point_location_sql('v.x', 'v.y', '_s_edges')} >= 0)")
+    j = G.materialize(
+        j,
+        {
+            "_s_edges": s_edges,
+            "_s_firsts": F.expr(G.part_firsts_sql(f"`{geom}`.parts")),
+            "_in_cell": in_cell,
+            "_closed": closed,
+        },
+    )
+    j = G.materialize(
+        j,
+        {
+            "_touch_e": F.when(F.col("_in_cell"), F.col("_local")).otherwise(F.col("_a_edges")),
+            "_pip_e": F.when(F.col("_in_cell"), F.col("_band")).otherwise(F.col("_a_edges")),
+        },
+    )
+    test = (
+        (F.col("_in_cell") & F.col("_inside"))
+        | F.expr(
+            f"""exists(_s_edges, s -> exists(_touch_e, e -> {G.segments_touch_sql('s', 'e')}))
+            OR exists(_s_firsts, v -> {G.point_location_sql('v.x', 'v.y', '_pip_e')} >= 0)"""
+        )
+        | (F.col("_closed") & F.expr(f"exists(_a_firsts, v -> {G.point_location_sql('v.x', 'v.y', '_s_edges')} >= 0)"))
     )
-    return j.where(test).drop("gx", "gy", "_s_edges", "_s_firsts", "_a_edges", "_a_firsts", area_geom)
+    drop = ["gx", "gy", "_s_edges", "_s_firsts", "_a_edges", "_a_firsts", "_local", "_band", "_inside", "_in_cell", "_closed", "_touch_e", "_pip_e", area_geom]
+    return j.where(test).drop(*drop)

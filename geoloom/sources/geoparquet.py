@@ -313,6 +313,63 @@ def _file_columns(df: DataFrame) -> set[str]:
         return set(df.columns)
 
 
+_GEOMETRY_ARROW = pa.struct(
+    [
+        ("kind", pa.string()),
+        ("parts", pa.list_(pa.list_(pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())]))))),
+        ("xmin", pa.float64()),
+        ("ymin", pa.float64()),
+        ("xmax", pa.float64()),
+        ("ymax", pa.float64()),
+    ]
+)
+_GEOMETRY_DDL = (
+    "struct<kind:string,parts:array<array<array<struct<x:double,y:double>>>>,"
+    "xmin:double,ymin:double,xmax:double,ymax:double>"
+)
+
+
+def _decode_geometries(column: str):
+    def run(batches):
+        for b in batches:
+            out = []
+            for data in b.column(column).to_pylist():
+                if data is None:
+                    out.append(None)
+                    continue
+                kind, parts, _ = wkb.decode_one(data)
+                xs = [v["x"] for p in parts for r in p for v in r]
+                ys = [v["y"] for p in parts for r in p for v in r]
+                out.append(
+                    {
+                        "kind": kind,
+                        "parts": parts,
+                        "xmin": min(xs) if xs else None,
+                        "ymin": min(ys) if ys else None,
+                        "xmax": max(xs) if xs else None,
+                        "ymax": max(ys) if ys else None,
+                    }
+                )
+            cols = [b.column(i) for i, n in enumerate(b.schema.names) if n != column]
+            names = [n for n in b.schema.names if n != column]
+            yield pa.RecordBatch.from_arrays(cols + [pa.array(out, _GEOMETRY_ARROW)], names=names + [column])
+
+    return run
+
+
+def read(spark: SparkSession, path, geometry: str = "geometry") -> DataFrame:
+    """Read GeoParquet with any geometry kind, decoding WKB back into the geometry struct.
+
+    Decoding runs per Arrow batch in the tasks that scan the files.
+    """
+    ship_package(spark)
+    paths = [path] if isinstance(path, str) else list(path)
+    df = spark.read.parquet(*paths)
+    others = [f for f in df.schema.fields if f.name != geometry]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others) + (", " if others else "") + f"`{geometry}` {_GEOMETRY_DDL}"
+    return df.select(*[f.name for f in others], geometry).mapInArrow(_decode_geometries(geometry), schema)
+
+
 # ------------------------------------------------------------------- inventory
 
 INVENTORY_SCHEMA = (

@@ -9,6 +9,7 @@ committed together at its end.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +20,22 @@ OBSERVATIONS_DDL = (
 
 
 def create_observations(spark: SparkSession, name: str) -> None:
-    """Create the observations table with its declared schema if it does not exist."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({OBSERVATIONS_DDL}) USING parquet")
+    """Create the observations table with its declared schema if it does not exist.
+
+    With a session-scoped catalog a managed table's folder outlives the
+    session that made it; when the catalog has no such table but its folder
+    in the warehouse exists, the table is registered over that folder, so the
+    rows loaded before are kept and a rerun does not repeat them.
+    """
+    if spark.catalog.tableExists(name):
+        return
+    try:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({OBSERVATIONS_DDL}) USING parquet")
+    except PySparkException as err:
+        if err.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        location = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name.split('.')[-1]}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({OBSERVATIONS_DDL}) USING parquet LOCATION '{location}'")
 
 
 def drop(spark: SparkSession, name: str) -> None:

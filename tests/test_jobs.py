@@ -229,3 +229,15 @@ def test_state_counts_match_brute_force(spark, sf_small):
             want[c.iso_code] = want.get(c.iso_code, 0) + n
     got = {r["state"]: r["num"] for r in observations.state_counts_with_shapes(spark, sf_small).collect()}
     assert got == want
+
+
+def test_geoparquet_polygons_round_trip(spark, sf_small):
+    from geoloom.session import work_path
+    from geoloom.sources import geoparquet
+    from geoloom.sources import zones as Z
+
+    src = Z.countries(Z.zones(spark, sf_small)).select("zone_id", "geometry")
+    out = work_path(spark, "polygon_roundtrip")
+    geoparquet.write(src, out, files=2)
+    back = geoparquet.read(spark, out)
+    assert {(r["zone_id"], repr(r["geometry"])) for r in back.collect()} == {(r["zone_id"], repr(r["geometry"])) for r in src.collect()}

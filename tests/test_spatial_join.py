@@ -118,3 +118,32 @@ def test_lines_touching_area_match_brute_force(spark):
                 want.add(lid)
         assert got == want
         assert 1000 in got and 1001 not in got
+
+
+def _polygons_meet(a, b):
+    ea = [e for r in a for e in zip(r, r[1:])]
+    eb = [e for r in b for e in zip(r, r[1:])]
+    if any(_segments_meet(p, q, r, s) for p, q in ea for r, s in eb):
+        return True
+    return _location(a[0][0], b) >= 0 or _location(b[0][0], a) >= 0
+
+
+def test_small_polygons_touching_area_match_brute_force(spark):
+    rng = random.Random(8)
+    area = [[(0, 0), (8, 0), (8, 8), (0, 8), (0, 0)], [(3, 3), (5, 3), (5, 5), (3, 5), (3, 3)]]
+    squares = {}
+    for k in range(400):
+        x, y = rng.randint(-16, 72) / 8, rng.randint(-16, 72) / 8
+        h = rng.choice([1, 2, 3, 5]) / 16
+        squares[k] = [(x, y), (x + h, y), (x + h, y + h), (x, y + h), (x, y)]
+    sdf = spark.createDataFrame([(k, _wkt([[v]])) for k, v in squares.items()], "sid long, w string").withColumn(
+        "geometry", G.parse_wkt("w")
+    )
+    adf = spark.createDataFrame([(1, _wkt([area]))], "aid long, w string").withColumn("area_geometry", G.parse_wkt("w"))
+    want = {k for k, v in squares.items() if _polygons_meet([v], area)}
+    for cell in (0.5, 2.0, 4.0):
+        got = {
+            r["sid"]
+            for r in shapes_intersecting(sdf.select("sid", "geometry"), adf.select("aid", "area_geometry"), keep=["aid"], plan=GridPlan(cell, True)).collect()
+        }
+        assert got == want
