@@ -7,7 +7,6 @@ the key length or level.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

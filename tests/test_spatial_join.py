@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
 from geoloom.operators.spatial_join import GridPlan, points_in_polygons, shapes_intersecting
@@ -45,9 +45,9 @@ def _random_polygon(rng, cx, cy):
     n = rng.randint(3, 9)
     pts = []
     for k in range(n):
-        ang = 2 * 3.141592653589793 * k / n
+        ang = 2 * math.pi * k / n
         r = rng.randint(4, 24) / 8
-        pts.append((cx + round(r * __import__("math").cos(ang) * 8) / 8, cy + round(r * __import__("math").sin(ang) * 8) / 8))
+        pts.append((cx + round(r * math.cos(ang) * 8) / 8, cy + round(r * math.sin(ang) * 8) / 8))
     pts.append(pts[0])
     rings = [pts]
     if rng.random() < 0.4:
