@@ -115,8 +115,13 @@ def state_counts_with_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_states_observed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many states (distinct iso codes) hold at least one sighting."""
-    hit = located_in(spark, data_dir, "state", boundary=True).select("zone_id").distinct()
+    """How many states (distinct iso codes) hold at least one sighting.
+
+    Copies of a sighting fall in the same states, so the answer needs no
+    de-duplication and the job has no shuffle of the sightings.
+    """
+    pts = S.located(S.raw(spark, data_dir))
+    hit = located_in(spark, data_dir, "state", boundary=True, points=pts).select("zone_id").distinct()
     codes = hit.join(_zone_attrs(spark, data_dir, "iso_code"), "zone_id")
     return codes.agg(F.count_distinct("iso_code").alias("num_states"))
 
@@ -138,7 +143,10 @@ def approx_distinct_species_per_state(spark: SparkSession, data_dir: str, rsd: f
     The sketch merges map-side, so only one small sketch per state and task
     crosses the shuffle however many sightings a state holds.
     """
-    j = _state_pairs(spark, data_dir, points=_species_points(spark, data_dir))
+    pts = S.with_species(S.located(S.raw(spark, data_dir), ["common_name"]))
+    pts = pts.where(F.col("species").isNotNull()).select("sighting_id", "longitude", "latitude", "species")
+    # copies carry the same species, so distinct counting needs no de-duplication
+    j = _state_pairs(spark, data_dir, points=pts)
     return j.groupBy("state").agg(F.approx_count_distinct("species", rsd).alias("approx_species"))
 
 

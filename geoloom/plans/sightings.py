@@ -132,9 +132,10 @@ def species_point_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Distinct (species, x, y) keys are found first with a shuffle on all three,
     which spreads even the most common species over many tasks; only the
-    de-duplicated locations are gathered per species.
+    de-duplicated locations are gathered per species.  Copies of a sighting
+    share its location, so no separate de-duplication by id is needed.
     """
-    pts = S.with_species(S.valid_points(S.raw(spark, data_dir), ["common_name"])).where(F.col("species").isNotNull())
+    pts = S.with_species(S.located(S.raw(spark, data_dir), ["common_name"])).where(F.col("species").isNotNull())
     # -0.0 and 0.0 are one location
     xy = pts.select("species", (F.col("longitude") + 0.0).alias("x"), (F.col("latitude") + 0.0).alias("y")).distinct()
     sets = xy.groupBy("species").agg(F.array_sort(F.collect_list(F.struct("x", "y"))).alias("points"))

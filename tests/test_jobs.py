@@ -241,3 +241,13 @@ def test_geoparquet_polygons_round_trip(spark, sf_small):
     geoparquet.write(src, out, files=2)
     back = geoparquet.read(spark, out)
     assert {(r["zone_id"], repr(r["geometry"])) for r in back.collect()} == {(r["zone_id"], repr(r["geometry"])) for r in src.collect()}
+
+
+def test_approx_species_within_error_of_exact(spark, sf_small):
+    exact = {}
+    for r in observations.species_per_state(spark, sf_small).collect():
+        exact[r["state"]] = exact.get(r["state"], 0) + 1
+    approx = {r["state"]: r["approx_species"] for r in observations.approx_distinct_species_per_state(spark, sf_small).collect()}
+    assert set(approx) == set(exact)
+    for k, n in exact.items():
+        assert abs(approx[k] - n) <= 0.05 * n + 1
