@@ -67,6 +67,47 @@ class HexGrid:
     def cell_of(self, lon: str, lat: str) -> Column:
         return F.expr(self.cell_of_sql(f"`{lon}`", f"`{lat}`"))
 
+    def assign(self, df, lon: str, lat: str, with_location: bool = False):
+        """Add ``q``, ``r`` (and ``loc``) to a DataFrame of points with plain arithmetic.
+
+        The four corner centres of the point's lattice cell are ranked by
+        squared distance (ties by q, then r); the nearest is its cell.  ``loc``
+        is 1 when the point is strictly nearer to it than to the runner-up,
+        i.e. strictly inside the cell, and 0 on its outline: a point on an edge
+        is equidistant from the two centres the edge separates, and both are
+        among the four corners.  Intermediates are computed once behind
+        generator barriers, so the expressions stay small and code-generated.
+        """
+        s, k = self.size, self.k
+        sq3 = math.sqrt(3.0)
+        x, y = F.col(lon), F.col(lat)
+        u = x * k
+        base = G.materialize(
+            df,
+            {
+                "_hu": u,
+                "_hv": y,
+                "_hq0": F.floor(u / (s * sq3) - y / (3.0 * s)).cast("int"),
+                "_hr0": F.floor(y / (1.5 * s)).cast("int"),
+            },
+        )
+        cands = []
+        for dq in (0, 1):
+            for dr in (0, 1):
+                q = F.col("_hq0") + dq
+                r = F.col("_hr0") + dr
+                cu = (q + r / 2.0) * (s * sq3)
+                cv = r * (1.5 * s)
+                d2 = (F.col("_hu") - cu) * (F.col("_hu") - cu) + (F.col("_hv") - cv) * (F.col("_hv") - cv)
+                cands.append(F.struct(d2.alias("d2"), q.alias("q"), r.alias("r")))
+        ranked = G.materialize(base, {"_hs": F.array_sort(F.array(*cands))})
+        best, second = F.col("_hs")[0], F.col("_hs")[1]
+        valid = x.isNotNull() & y.isNotNull()
+        out = ranked.withColumn("q", F.when(valid, best["q"])).withColumn("r", F.when(valid, best["r"]))
+        if with_location:
+            out = out.withColumn("loc", F.when(valid, F.when(best["d2"] < second["d2"], F.lit(1)).otherwise(F.lit(0))))
+        return out.drop("_hu", "_hv", "_hq0", "_hr0", "_hs")
+
     # ----------------------------------------------------------------- cells
 
     def center_lon_sql(self, q: str, r: str) -> str:

@@ -176,7 +176,7 @@ def sightings_hex_density(spark: SparkSession, data_dir: str, size: float = 3.7
 
     grid = HexGrid(size=size)
     pts = S.with_species(S.valid_points(S.raw(spark, data_dir), ["common_name"]))
-    cells = G.materialize(pts, {"_c": grid.cell_of("longitude", "latitude")})
-    return cells.groupBy(F.col("_c.q").alias("q"), F.col("_c.r").alias("r")).agg(
+    cells = grid.assign(pts, "longitude", "latitude")
+    return cells.groupBy("q", "r").agg(
         F.count(F.lit(1)).alias("num"), F.count_distinct("species").alias("num_species")
     )

@@ -251,9 +251,7 @@ def cell_speed_limits(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAUL
 
 def _points_in_cells(pts: DataFrame, lon: str, lat: str, grid: HexGrid) -> DataFrame:
     """Points with the (q, r) of the cell strictly containing them (border points dropped)."""
-    c = G.materialize(pts, {"_cell": F.expr(grid.cell_and_location_sql(f"`{lon}`", f"`{lat}`"))})
-    c = c.where(F.col("_cell.loc") == 1)
-    return c.withColumn("q", F.col("_cell.q")).withColumn("r", F.col("_cell.r")).drop("_cell")
+    return grid.assign(pts, lon, lat, with_location=True).where(F.col("loc") == 1).drop("loc")
 
 
 def _cell_counts(cells: DataFrame, pts: DataFrame, lon: str, lat: str, name: str, grid: HexGrid) -> DataFrame:
@@ -330,8 +328,7 @@ def _landslide_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def _pixel_cells(files: DataFrame, grid: HexGrid, keep: tuple[str, ...] = (), zero_is_nodata: bool = False) -> DataFrame:
     px = R.tile_pixels(R.tiles(files, keep=keep), keep=keep)
     px = px.withColumn("valid", R.valid_pixel(F.col("value"), F.col("nodata"), zero_is_nodata))
-    px = G.materialize(px, {"_cell": grid.cell_of("lon", "lat")})
-    return px.withColumn("q", F.col("_cell.q")).withColumn("r", F.col("_cell.r")).drop("_cell")
+    return grid.assign(px, "lon", "lat")
 
 
 def cell_landslide_max(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID, cells: DataFrame | None = None) -> DataFrame:

@@ -251,3 +251,16 @@ def test_approx_species_within_error_of_exact(spark, sf_small):
     assert set(approx) == set(exact)
     for k, n in exact.items():
         assert abs(approx[k] - n) <= 0.05 * n + 1
+
+
+def test_cell_assignment_agrees_with_outline_test(spark):
+    import random
+
+    g = DEFAULT_GRID
+    rng = random.Random(2)
+    pts = spark.createDataFrame([(3 + rng.random() * 3, 50 + rng.random() * 2) for _ in range(3000)], "lon double, lat double")
+    fast = g.assign(pts, "lon", "lat", with_location=True)
+    slow = fast.select("lon", "lat", "q", "r", "loc", F.expr(g.cell_and_location_sql("lon", "lat")).alias("c"))
+    for r in slow.collect():
+        assert (r["q"], r["r"]) == (r["c"]["q"], r["c"]["r"])
+        assert r["loc"] == r["c"]["loc"]
