@@ -301,21 +301,6 @@ def edges_touch_box_sql(e: str, xmin: str, ymin: str, xmax: str, ymax: str) -> s
     )
 
 
-def shapes_intersect_sql(a_edges: str, a_firsts: str, b_edges: str, b_firsts: str) -> str:
-    """SQL text: two closed shapes share a point.
-
-    A shape is given by its edges (rings closed, lines open) and by the first
-    vertex of each part (``array<struct<x, y>>``).  Two shapes meet exactly when
-    their edges touch, or a part of one starts inside or on the other, which the
-    even-odd test answers for areal shapes.  For lines ``b`` must be the areal one
-    when only one of them is.
-    """
-    touch = f"exists({a_edges}, s -> exists({b_edges}, e -> {segments_touch_sql('s', 'e')}))"
-    a_in_b = f"exists({a_firsts}, v -> {point_location_sql('v.x', 'v.y', b_edges)} >= 0)"
-    b_in_a = f"exists({b_firsts}, v -> {point_location_sql('v.x', 'v.y', a_edges)} >= 0)"
-    return f"({touch} OR {a_in_b} OR {b_in_a})"
-
-
 def part_firsts_sql(parts: str) -> str:
     """SQL text: first vertex of every part's first ring or line."""
     return f"transform(filter({_q(parts)}, p -> size(p) > 0 AND size(p[0]) > 0), p -> p[0][0])"
