@@ -291,3 +291,23 @@ SELECT species, list_sort(list(DISTINCT {{'x': x, 'y': y}})) AS points, CAST(cou
 FROM v WHERE x BETWEEN -180 AND 180 AND y BETWEEN -90 AND 90 AND species IS NOT NULL AND species <> ''
 GROUP BY species
 """
+
+SIGHTINGS_ARRIVAL_LATENESS_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT ON (sighting_id) sighting_id, observed_at, loaded_at
+  FROM sightings
+  WHERE regexp_full_match(trim(anonymized_longitude), '{_DECIMAL_RE}') AND regexp_full_match(trim(anonymized_latitude), '{_DECIMAL_RE}')
+    AND TRY_CAST(trim(anonymized_longitude) AS DOUBLE) BETWEEN -180 AND 180
+    AND TRY_CAST(trim(anonymized_latitude) AS DOUBLE) BETWEEN -90 AND 90
+), t AS (
+  SELECT loaded_at,
+         CASE WHEN regexp_full_match(observed_at, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?Z?')
+              THEN try_strptime(replace(replace(observed_at, 'T', ' '), 'Z', ''), ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) END AS obs
+  FROM v
+)
+SELECT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS arrival_day, count(*) AS num,
+       count(*) FILTER (WHERE (epoch_us(loaded_at) - epoch_us(obs)) / 3.6e9 > 48) AS late,
+       count(*) FILTER (WHERE obs IS NULL) AS unreadable_time,
+       max((epoch_us(loaded_at) - epoch_us(obs)) / 3.6e9) AS max_delay_hours
+FROM t GROUP BY 1
+"""
