@@ -264,3 +264,63 @@ def test_cell_assignment_agrees_with_outline_test(spark):
     for r in slow.collect():
         assert (r["q"], r["r"]) == (r["c"]["q"], r["c"]["r"])
         assert r["loc"] == r["c"]["loc"]
+
+
+def test_basin_sightings_match_brute_force(spark, sf_small):
+    import json
+
+    from geoloom.plans import basins
+
+    pts = _valid_points(sf_small)
+    docs = pd.read_parquet(os.path.join(sf_small, "basin_docs.parquet"))
+    want = {}
+    for _, doc in docs.iterrows():
+        try:
+            body = json.loads(doc.body)
+        except ValueError:
+            continue
+        for i, f in enumerate(body.get("features", [])):
+            g = f.get("geometry")
+            if not g:
+                continue
+            polys = [g["coordinates"]] if g["type"] == "Polygon" else g["coordinates"]
+            rings = [[tuple(p[:2]) for p in r] for poly in polys for r in poly]
+            want[(doc.doc_id, i)] = int(sum(_location(x, y, rings) == 1 for x, y in zip(pts.longitude, pts.latitude)))
+    got = {(r["doc_id"], r["feature_index"]): r["num"] for r in basins.basin_sightings(spark, sf_small).collect()}
+    assert got == want
+
+
+def _centroid(wkt):
+    parts = re.findall(r"\(\(.*?\)\)", wkt) if wkt.startswith("MULTI") else [wkt[wkt.index("("):]]
+    area = nx = ny = 0.0
+    for part in parts:
+        for k, ring in enumerate(re.findall(r"\(([^()]+)\)", part)):
+            pts = [tuple(map(float, p.split())) for p in ring.split(",")]
+            a = sx = sy = 0.0
+            for (x0, y0), (x1, y1) in zip(pts, pts[1:]):
+                c = x0 * y1 - x1 * y0
+                a, sx, sy = a + c, sx + (x0 + x1) * c, sy + (y0 + y1) * c
+            sign, turn = (1 if k == 0 else -1), (1 if a > 0 else -1)
+            area += sign * abs(a) / 2
+            nx += sign * turn * sx / 6
+            ny += sign * turn * sy / 6
+    return area, nx / area, ny / area
+
+
+def test_buildings_per_region_match_brute_force(spark, sf_small):
+    from geoloom.plans import road_risk
+
+    b = pd.read_parquet(os.path.join(sf_small, "buildings.parquet"))
+    b = b[b["class"].isin(["residential", "apartments"]) & b.geometry_wkt.notna() & b.geometry_wkt.str.match(r"^(MULTI)?POLYGON \(")]
+    cents = [_centroid(w) for w in b.geometry_wkt]
+    z = pd.read_parquet(os.path.join(sf_small, "zones.parquet"))
+    z = z[(z.subtype == "region") & z.geometry_wkt.notna() & z.geometry_wkt.str.startswith("POLYGON (")]
+    want = {}
+    for _, r in z.iterrows():
+        rings = _rings(r.geometry_wkt)
+        hits = [a for a, x, y in cents if _location(x, y, rings) == 1]
+        want[r.zone_id] = (len(hits), pytest.approx(sum(hits), abs=1e-12))
+    got = {r["zone_id"]: (r["res_building"], r["total_area"]) for r in road_risk.buildings_per_region(spark, sf_small).collect()}
+    assert set(got) == set(want)
+    for k, (n, area) in want.items():
+        assert got[k][0] == n and got[k][1] == area
