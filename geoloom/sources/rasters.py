@@ -54,30 +54,42 @@ def footprint_geometry(df: DataFrame, out: str = "geometry") -> DataFrame:
 def tiles(df: DataFrame, size: int = TILE, band: int = 0, keep: tuple[str, ...] = (), extra_bands: tuple[int, ...] = ()) -> DataFrame:
     """Split rasters into ``size`` x ``size`` tiles counted from the top-left pixel.
 
-    Edge tiles are smaller.  Output: path, ``keep``, tile_x, tile_y, width,
-    height (of the tile), col0, row0 (offset of the tile in the file), the
-    file's width and header fields, the tile footprint and ``pixels`` (the
-    tile's pixels of one band, row-major; ``pixels<n>`` for each extra band).  Tiles are redistributed by
-    (path, tile) so one large file is worked on by many tasks.
+    Edge tiles are smaller.  Output: path, ``keep``, tile_x, tile_y, tile_w,
+    tile_h, col0, row0 (offset of the tile in the file), the file's width and
+    header fields, the tile footprint and ``pixels`` (the tile's pixels of one
+    band, row-major; ``pixels<n>`` for each extra band).  The generator emits
+    each tile with its own slice of pixels only, so a file's band arrays are
+    never copied once per tile; tiles are then redistributed by (path, tile)
+    so one large file is worked on by many tasks.
     """
+    bands = [band, *extra_bands]
     base = df.select(
         "path", *keep, "width", "height", "x0", "y0", "pixel_width", "pixel_height", "nodata",
-        F.col("bands")[band].alias("_band"),
-        *[F.col("bands")[b].alias(f"_band{b}") for b in extra_bands],
+        *[F.col("bands")[b].alias(f"_band{b}") for b in bands],
     )
-    t = base.withColumn("tile_x", F.explode(F.sequence(F.lit(0), F.expr(f"CAST(ceil(width / {size}D) AS INT) - 1")))).withColumn(
-        "tile_y", F.explode(F.sequence(F.lit(0), F.expr(f"CAST(ceil(height / {size}D) AS INT) - 1")))
+
+    def cut(src: str) -> str:
+        return f"flatten(transform(sequence(t.row0, t.row0 + t.tile_h - 1), j -> slice({src}, j * width + t.col0 + 1, t.tile_w)))"
+
+    grid = (
+        f"transform(sequence(0, CAST(ceil(width / {size}D) * ceil(height / {size}D) AS INT) - 1), k -> named_struct("
+        f"'tile_x', CAST(k % CAST(ceil(width / {size}D) AS INT) AS INT), "
+        f"'tile_y', CAST(k DIV CAST(ceil(width / {size}D) AS INT) AS INT)))"
     )
-    t = t.withColumn("col0", F.col("tile_x") * size).withColumn("row0", F.col("tile_y") * size)
-    t = t.withColumn("tile_w", F.least(F.col("width"), F.col("col0") + size) - F.col("col0")).withColumn(
-        "tile_h", F.least(F.col("height"), F.col("row0") + size) - F.col("row0")
+    shape = (
+        f"named_struct('tile_x', g.tile_x, 'tile_y', g.tile_y, 'col0', g.tile_x * {size}, 'row0', g.tile_y * {size}, "
+        f"'tile_w', least(width, g.tile_x * {size} + {size}) - g.tile_x * {size}, "
+        f"'tile_h', least(height, g.tile_y * {size} + {size}) - g.tile_y * {size})"
+    )
+    fields = ", ".join(
+        ["'tile_x', t.tile_x", "'tile_y', t.tile_y", "'col0', t.col0", "'row0', t.row0", "'tile_w', t.tile_w", "'tile_h', t.tile_h"]
+        + [f"'pixels{'' if i == 0 else b}', {cut(f'_band{b}')}" for i, b in enumerate(bands)]
+    )
+    per_tile = f"transform({grid}, g -> element_at(transform(array({shape}), t -> named_struct({fields})), 1))"
+    t = base.select(
+        "path", *keep, "width", "height", "x0", "y0", "pixel_width", "pixel_height", "nodata",
+        F.inline(F.expr(per_tile)),
     )
-    def cut(src: str):
-        return F.expr(f"flatten(transform(sequence(row0, row0 + tile_h - 1), j -> slice({src}, j * width + col0 + 1, tile_w)))")
-
-    t = t.withColumn("pixels", cut("_band")).drop("_band")
-    for b in extra_bands:
-        t = t.withColumn(f"pixels{b}", cut(f"_band{b}")).drop(f"_band{b}")
     t = t.repartition("path", "tile_x", "tile_y")
     return (
         t.withColumn("xmin", F.col("x0") + F.col("col0") * F.col("pixel_width"))

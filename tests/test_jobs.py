@@ -324,3 +324,24 @@ def test_buildings_per_region_match_brute_force(spark, sf_small):
     assert set(got) == set(want)
     for k, (n, area) in want.items():
         assert got[k][0] == n and got[k][1] == area
+
+
+def test_raster_tiles_cover_every_pixel_once(spark, sf_small):
+    from geoloom.sources import rasters as R
+
+    files = R.tif_only(R.catalog(spark, sf_small)).where(F.size("bands") == 1)
+
+    def pixels(size):
+        px = R.tile_pixels(R.tiles(files, size=size))
+        return px.select("path", "i", "j", "value", "lon", "lat")
+
+    whole = pixels(100000)
+    n = whole.count()
+    assert n == files.select(F.sum(F.col("width") * F.col("height"))).first()[0]
+    for size in (16, 37):
+        small = pixels(size)
+        assert small.count() == n
+        assert small.exceptAll(whole).count() == 0 and whole.exceptAll(small).count() == 0
+    t = R.tiles(files, size=37).select("path", "tile_x", "tile_y", "tile_w", "tile_h", "width", "height").collect()
+    for r in t:
+        assert r["tile_w"] == min(37, r["width"] - 37 * r["tile_x"]) and r["tile_h"] == min(37, r["height"] - 37 * r["tile_y"])
