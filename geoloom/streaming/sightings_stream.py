@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geoloom.functions import geometry as G
 from geoloom.functions import text as TX
 from geoloom.operators.spatial_join import plan_grid, polygon_cells
-from geoloom.functions import geometry as G
 from geoloom.sources import sightings as S
 from geoloom.sources import zones as Z
 
@@ -62,6 +62,7 @@ def start_observations_append(
     max_files: int = 1,
     copy_delay: str = "1 day",
     available_now: bool = True,
+    interval: str = "10 seconds",
 ):
     """Start the stream that keeps the typed observations table current.
 
@@ -91,7 +92,7 @@ def start_observations_append(
         batch.unpersist()
 
     w = typed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
 
 
@@ -116,7 +117,7 @@ def start_country_counts(
     """Start the stream that keeps sightings per country current.
 
     Points are matched to the countries with a stream-static join on grid
-    cells (the country cells are small and broadcast); the running count per
+    cells (broadcast when their size check allows); the running count per
     country is the only aggregation state, one row per country.  Each batch
     writes the complete counts into its own folder; readers take the newest.
     """
@@ -127,7 +128,7 @@ def start_country_counts(
     cells = polygon_cells(countries, "geometry", plan.cell, ["zone_id"])
     c = float(plan.cell)
     keyed = pts.withColumn("gx", F.floor(F.col("longitude") / c)).withColumn("gy", F.floor(F.col("latitude") / c))
-    j = keyed.join(F.broadcast(cells), ["gx", "gy"])
+    j = keyed.join(F.broadcast(cells) if plan.broadcast else cells, ["gx", "gy"])
     loc = F.expr(G.point_location_sql("longitude", "latitude", "band"))
     hits = j.where(F.col("full") | (loc == 1))
     counts = hits.groupBy("zone_id").agg(F.count(F.lit(1)).alias("num"))
