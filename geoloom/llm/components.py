@@ -1,0 +1,42 @@
+"""Connected components of a distributed edge list."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from geoloom.llm.work import stored
+
+
+def _state(edges: DataFrame) -> tuple:
+    """Order-free summary of an edge set, to see whether a round changed it."""
+    return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))"), F.expr("bit_xor(xxhash64(b, a, 1))")).first())
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``edges`` (columns a, b: bigint); root is the smallest node reachable.
+
+    Alternates the large-star and small-star steps: each node hands its
+    neighbours to the smallest node it knows, so paths halve and a component
+    ends as a star round its smallest node.  Only (node, node) rows are
+    shuffled, minima are combined map-side, and each round's edges are stored,
+    so lineage stays short.  Rows with a null end and self-links are ignored;
+    no edges give an empty result.
+    """
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = stored(edges, "edges")
+    before = _state(edges)
+    while before[0]:
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = stored(small.union(least).distinct(), "edges")
+        after = _state(edges)
+        if after == before:
+            break
+        before = after
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+        edges.select("b", "b").distinct()
+    )
