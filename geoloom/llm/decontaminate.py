@@ -27,19 +27,19 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
 
 
-def lowered(word: Column) -> Column:
+def lowered(text: Column) -> Column:
     """Lower-case A-Z only."""
-    return F.translate(word, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def windows(items: DataFrame, size: int = 10, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
-    """Distinct windows (array of lower-cased words) with the ids, as strings, of the items that hold them.
+    """Distinct windows (lower-cased words, space-joined) with the ids, as strings, of the items that hold them.
 
     Items without words have no window; an item without an id is named ``""``.
     """
-    split = items.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("item"), F.transform(words(F.col(text_col)), lowered).alias("w")).where(F.size("w") > 0)
+    split = items.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("item"), words(lowered(F.col(text_col))).alias("w")).where(F.size("w") > 0)
     starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("w") - (size - 1), F.lit(1))))
-    cut = split.select("item", "w", starts.alias("at")).select("item", F.slice("w", F.col("at"), F.lit(size)).alias("window"))
+    cut = split.select("item", "w", starts.alias("at")).select("item", F.array_join(F.slice("w", F.col("at"), F.lit(size)), " ").alias("window"))
     return cut.groupBy("window").agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 
@@ -51,13 +51,16 @@ def placed_words(docs: DataFrame) -> DataFrame:
 
 def anchors(wins: DataFrame, docs: DataFrame) -> DataFrame:
     """Add to each window its word that is rarest in ``docs``, in full lower case, and that word's place."""
-    vocabulary = wins.select(F.explode("window").alias("word")).select(F.lower("word").alias("word")).distinct()
+    wins = wins.withColumn("words", F.split("window", " "))
+    vocabulary = wins.select(F.explode("words").alias("word")).select(F.lower("word").alias("word")).distinct()
     seen = docs.select(F.explode_outer("w").alias("word")).select(F.lower("word").alias("word"))
     counts = seen.join(F.broadcast(vocabulary), "word", "left_semi").groupBy("word").count()
-    each = wins.select("window", "items", F.posexplode("window").alias("anchor_at", "word")).withColumn("word", F.lower("word"))
+    each = wins.select("window", "items", F.size("words").alias("length"), F.posexplode("words").alias("anchor_at", "word")).withColumn("word", F.lower("word"))
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("n"), F.col("word"), F.col("anchor_at"))
-    found = each.join(counts, "word", "left").groupBy("window").agg(F.first("items").alias("items"), F.min(rarity).alias("rarest"))
-    return found.select("window", "items", F.col("rarest.word").alias("anchor"), F.col("rarest.anchor_at").alias("anchor_at"))
+    found = each.join(counts, "word", "left").groupBy("window").agg(
+        F.first("items").alias("items"), F.first("length").alias("length"), F.min(rarity).alias("rarest")
+    )
+    return found.select("window", "items", "length", F.col("rarest.word").alias("anchor"), F.col("rarest.anchor_at").alias("anchor_at"))
 
 
 def occurrences(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
@@ -78,12 +81,12 @@ def occurrences(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
 
     anchored = stored(reduce(DataFrame.union, [anchors(block(wins, k), docs) for k in range(blocks)]), "windows")
     start = F.col("at") - F.col("anchor_at")
-    length = F.size("window")
-    held = F.transform(F.slice("w", F.greatest(start, F.lit(0)) + 1, length), lowered) == F.col("window")
-    inside = (start >= 0) & (start + length <= F.size("w"))
+    inside = (start >= 0) & (start + F.col("length") <= F.size("w"))
+    # Only functions with generated code: the word array then goes by reference, not copied for each word.
+    held = lowered(F.array_join(F.slice("w", F.greatest(start, F.lit(0)) + 1, F.col("length")), " ")) == F.col("window")
     found = [
         placed_words(docs).join(F.broadcast(block(anchored, k)), (F.lower("word") == F.col("anchor")) & inside & held)
-        .select("id", "text_key", start.alias("start"), length.alias("length"), "items")
+        .select("id", "text_key", start.alias("start"), "length", "items")
         for k in range(blocks)
     ]
     return reduce(DataFrame.union, found)
