@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoloom.llm import chunks, decontaminate, language, packing, simhash
+from geoloom.llm import chat, chunks, decontaminate, language, packing, quality, records, simhash, vectors
+from geoloom.session import work_path
 
 SEQUENCE_TOKENS = 4096
 
@@ -63,3 +64,40 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
     model = language.train(docs.where(~held_out))
     return language.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate links and groups of every embedding, within labels."""
+    found = vectors.near_duplicates(table(spark, data_dir, "embeddings"), least=0.98)
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def training_chats(conversations: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text) for training and sum up what reads back from the text."""
+    events = conversations.select("conv_id", "turn", F.col("turn").alias("seq"), F.lit("message").alias("kind"), "role", "text")
+    chats = chat.parsed(chat.formatted(chat.messages(events)))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: chat.unescaped(s["text"])), "")
+    return chats.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"), F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"), F.length("text").cast("long").alias("formatted_chars"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a quarter of them by id is held out of training."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
+    labels = table(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
+    labelled = docs.select("doc_id", "text", "n_chars").join(labels, "doc_id")
+    rated = quality.rate(docs.select("doc_id", "text", "n_chars", held_out.alias("held_out")), quality.train(labelled))
+    return rated.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids as binary records and sum up what reads back from the files."""
+    path = work_path(spark, "llm", "records")
+    records.write(table(spark, data_dir, "documents"), path, tokenizer("byte_bpe_50k.json"), end_id=0, spaces="leading")
+    return records.read(spark, path).select(
+        F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
