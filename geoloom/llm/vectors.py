@@ -15,6 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,7 +98,7 @@ def _joined(label: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
 def _compare(table: pa.Table, least: float) -> pa.Table:
     """Links within one cell: for each home row the copies it links to, and edges that keep its links connected."""
     homes = table.filter(table["home"])
-    others = table.filter(pa.compute.invert(table["home"]))
+    others = table.filter(pc.invert(table["home"]))
     block = table["block"][0].as_py()
     node = np.concatenate([homes["node"].to_numpy(), others["node"].to_numpy()])
     copies = others["copies"].to_numpy()
