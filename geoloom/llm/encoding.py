@@ -50,7 +50,7 @@ class TextEncoder:
     suits any tokenizer.
     """
 
-    def __init__(self, path: str, spaces: str | None = None, limit: int = 800_000):
+    def __init__(self, path: str, spaces: str | None = None, limit: int = 1_500_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.model, self.spaces = self.tokenizer.model, spaces
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
