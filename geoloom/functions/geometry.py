@@ -67,6 +67,16 @@ def _word_sql(w: str) -> str:
     return f"upper(regexp_extract(trim({w}), '^([A-Za-z]+)', 1))"
 
 
+# A number that WKT allows and JSON doesn't: a plus sign, or no digit on one side of the point.
+_LOOSE = r"(^|[\\s(,])[+]|(^|[^0-9])[.]|[.]([^0-9]|$)"
+
+
+def _json_numbers(text: str) -> str:
+    """SQL text that rewrites ``+5``, ``.5`` and ``5.`` as ``5``, ``0.5`` and ``5.0``."""
+    unsigned = rf"regexp_replace({text}, '(^|[\\s(,])[+]', '$1')"
+    return f"regexp_replace(regexp_replace({unsigned}, '(^|[^0-9])[.]([0-9])', '$10.$2'), '[.]([^0-9]|$)', '.0$1')"
+
+
 def _parts_sql(wkt: str) -> str:
     """SQL text of the normalized parts array; null when the text is malformed.
 
@@ -78,7 +88,7 @@ def _parts_sql(wkt: str) -> str:
     w = _q(wkt)
     v = VERTEX
     pair = _PAIR.replace("\\", "\\\\")
-    body = f"trim(regexp_replace(trim({w}), '^[A-Za-z]+', ''))"
+    body = _let(f"trim(regexp_replace(trim({w}), '^[A-Za-z]+', ''))", "raw", f"IF(raw RLIKE '{_LOOSE}', {_json_numbers('raw')}, raw)")
     json = (
         "concat('[', translate(regexp_replace(t.b, '" + pair + "', '{\"x\":$1,\"y\":$2}'), '()', '[]'), ']')"
     )
@@ -314,7 +324,8 @@ def area_centroid(geom: str) -> Column:
 
     Holes subtract, parts add, ring direction does not matter.  Sums run
     relative to the first vertex, which keeps precision for small shapes far
-    from the origin.  Null for empty or non-areal geometries or zero area.
+    from the origin.  A shape without area has area 0 and the
+    middle of its bounds.  Null for empty or non-areal geometries.
     """
     g = _q(geom)
     ox, oy = f"{g}.parts[0][0][0].x", f"{g}.parts[0][0][0].y"
@@ -337,8 +348,10 @@ def area_centroid(geom: str) -> Column:
         'nx', aggregate(rs, 0D, (a, q) -> a + q.s * signum(q.st.c2) * q.st.sx / 6),
         'ny', aggregate(rs, 0D, (a, q) -> a + q.s * signum(q.st.c2) * q.st.sy / 6)))[0]"""
     s = F.expr(sql)
-    ok = F.col(geom).isNotNull() & (F.size(F.col(geom)["parts"]) > 0) & is_areal(F.col(geom)) & (s["area"] != 0)
-    return F.when(
+    g = F.col(geom)
+    ok = g.isNotNull() & (F.size(g["parts"]) > 0) & is_areal(g)
+    middle = F.struct(F.lit(0.0).alias("area"), ((g["xmin"] + g["xmax"]) / 2).alias("cx"), ((g["ymin"] + g["ymax"]) / 2).alias("cy"))
+    return F.when(ok & (s["area"] == 0), middle).when(
         ok,
         F.struct(
             s["area"].alias("area"),

@@ -50,9 +50,6 @@ def _cells_expr(lo: str, hi: str, cell: float) -> Column:
     return F.sequence(F.floor(F.col(lo) / cell), F.floor(F.col(hi) / cell))
 
 
-_PLANS: dict = {}
-
-
 def plan_grid(polys: DataFrame, geom: str = "geometry", target_cells_per_shape: int = 32) -> GridPlan:
     """Choose the cell size and the join strategy from one pass over the shapes.
 
@@ -62,11 +59,8 @@ def plan_grid(polys: DataFrame, geom: str = "geometry", target_cells_per_shape:
     size is bounded in closed form; the smallest power of two keeping it within
     ``target_cells_per_shape`` per shape (plus slack) is used, and the same
     bound and the vertex count decide whether the exploded side may be
-    broadcast.  Plans are remembered per query plan of the shape side.
+    broadcast.
     """
-    key = (polys.sparkSession.sparkContext.applicationId, polys.semanticHash(), geom, target_cells_per_shape)
-    if key in _PLANS:
-        return _PLANS[key]
     g = F.col(geom)
     w = g["xmax"] - g["xmin"]
     h = g["ymax"] - g["ymin"]
@@ -96,7 +90,6 @@ def plan_grid(polys: DataFrame, geom: str = "geometry", target_cells_per_shape:
                 chosen = 2.0**k
                 break
         plan = GridPlan(chosen, cells(chosen) <= BROADCAST_MAX_CELLS and (row["edges"] or 0) <= BROADCAST_MAX_EDGES)
-    _PLANS[key] = plan
     return plan
 
 

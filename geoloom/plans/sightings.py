@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,12 +63,12 @@ def _unit_hash(cols: list, seed: int):
 def sightings_sample(spark: SparkSession, data_dir: str, fraction: float = 0.001, seed: int = 7) -> DataFrame:
     """Seeded Bernoulli sample of raw rows, independent of partitioning.
 
-    A row is kept when a 64-bit hash of its values and the seed, scaled to
-    [0, 1), falls below ``fraction``; the same seed and input always give the
-    same rows, and no row is repeated.
+    A row is kept when a 64-bit hash of its place in the table's files and the
+    seed, scaled to [0, 1), falls below ``fraction``: equal rows are drawn
+    apart, and the same seed and files always give the same rows.
     """
-    raw = S.raw(spark, data_dir)
-    return raw.where(_unit_hash([F.col(c) for c in raw.columns], seed) < F.lit(fraction))
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return S.raw(spark, data_dir).where(_unit_hash(place, seed) < F.lit(fraction))
 
 
 def sightings_in_window(
@@ -149,7 +151,7 @@ def sightings_to_geoparquet(
 
     Rows with bad coordinates go to a quarantine folder; the valid ones, one
     per sighting_id, are written with a WKB point column named in the ``geo``
-    footer (one file by default), overwriting the target.  Returns the file
+    footer (one file by default), into a new or empty folder.  Returns the file
     read back: sighting_id, longitude, latitude, observed_at, common_name,
     scientific_name.
     """
@@ -178,16 +180,18 @@ LITERAL_OBSERVATION = (-73.96969, 40.749244, "marlow’s thrushlet", "Thalimus m
 def observations_table_load(
     spark: SparkSession,
     data_dir: str,
-    table_name: str = "geoloom_observations",
+    table_name: str | None = None,
     literal: tuple[float, float, str, str | None] = LITERAL_OBSERVATION,
 ) -> DataFrame:
     """Create the managed observations table if absent, add one literal row, append all sightings.
 
     Safe to rerun: the literal row and each sighting are inserted only when
-    missing.  Returns the table's rows.
+    missing.  Without a name the table is one for each data folder.  Returns
+    the table's rows.
     """
     from geoloom.sources import tables
 
+    table_name = table_name or f"geoloom_observations_{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
     tables.create_observations(spark, table_name)
     tables.insert_literal_once(spark, table_name, *literal)
     tables.append_new(spark, table_name, S.observations(S.raw(spark, data_dir)))

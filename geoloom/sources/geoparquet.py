@@ -4,7 +4,7 @@ Writing uses a Python data source (``format("geoparquet")``).  Each Spark task
 receives Arrow batches, encodes geometry struct columns to WKB and writes its
 own Parquet file(s) with the ``geo`` key in the footer, giving the encoding,
 geometry types and bounding box of that file.  Files are written under a
-``_temporary`` folder and moved into place when the job commits, so a lost
+staging folder and moved into place when the job commits, so a lost
 executor's retried task leaves no partial file behind.  Paths may be local
 or any URI ``pyarrow.fs`` opens (HDFS, S3, GCS).  A ``partition_by``
 column splits a task's rows into ``key=value`` folders, which Spark's own
@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import json
 import os
-import urllib.parse
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -34,9 +33,11 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterComm
 
 from geoloom.functions import wkb
 from geoloom.session import ship_package
+from geoloom.sources.files import opened, qualified
 
 GEO_VERSION = "1.1.0"
 FORMAT = "geoparquet"
+ROW_GROUP = 100_000  # rows
 
 
 def _is_geometry(dt: T.DataType) -> bool:
@@ -67,31 +68,29 @@ class _Written(WriterCommitMessage):
 
 
 def filesystem(path: str):
-    """(pyarrow filesystem, path within it) for a local path or a URI (hdfs://, s3://, ...)."""
-    if path.startswith("file:") and not path.startswith("file://"):
-        path = path[len("file:"):]
-    if "://" not in path:
-        return pafs.LocalFileSystem(), os.path.abspath(path)
-    fs, inner = pafs.FileSystem.from_uri(path)
-    return fs, inner
+    """(pyarrow filesystem, path within it) for a local path or a URI (hdfs://, s3a://, ...)."""
+    return opened(path) if ":" in path else (pafs.LocalFileSystem(), os.path.abspath(path))
 
 
 def _exists_dir(fs, path: str) -> bool:
     return fs.get_file_info(path).type == pafs.FileType.Directory
 
 
+#: What Spark escapes in the names of partition folders, beside control characters.
+_ESCAPED = "\"#%'*/:=?\\\x7f{[]^"
+
+
 def _escape(v) -> str:
     if v is None:
         return "__HIVE_DEFAULT_PARTITION__"
-    return urllib.parse.quote(str(v), safe="")
+    return "".join(f"%{ord(c):02X}" if c < " " or c in _ESCAPED else c for c in str(v))
 
 
 class GeoParquetWriter(DataSourceArrowWriter):
-    def __init__(self, options: dict, schema: T.StructType, overwrite: bool):
+    def __init__(self, options: dict, schema: T.StructType):
         self.root = options["path"].rstrip("/")
         self.partition_by = options.get("partition_by") or None
         self.primary = options.get("primary_column")
-        self.overwrite = overwrite
         self.geometry_columns = [f.name for f in schema.fields if _is_geometry(f.dataType)]
         if not self.geometry_columns:
             raise ValueError("GeoParquet output needs at least one geometry struct column")
@@ -111,11 +110,12 @@ class GeoParquetWriter(DataSourceArrowWriter):
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
         fs, root = filesystem(self.root)
         attempt = uuid.uuid4().hex
-        tmp_root = f"{root}/_temporary/{self.job}/{attempt}"
+        tmp_root = f"{root}/_temporary-{self.job}/{attempt}"
         streams: dict = {}
         writers: dict = {}
         stats: dict = {}
         paths: dict = {}
+        held: dict = {}
         for batch in iterator:
             groups = self._split(batch)
             for key, part in groups:
@@ -127,8 +127,12 @@ class GeoParquetWriter(DataSourceArrowWriter):
                     streams[key] = fs.open_output_stream(tmp)
                     writers[key] = pq.ParquetWriter(streams[key], table.schema)
                     paths[key] = (tmp, rel)
-                writers[key].write_table(table)
+                held.setdefault(key, []).append(table)
+                if sum(t.num_rows for t in held[key]) >= ROW_GROUP:
+                    writers[key].write_table(pa.concat_tables(held.pop(key)))
         for key, w in writers.items():
+            if key in held:
+                w.write_table(pa.concat_tables(held[key]))
             w.add_key_value_metadata({"geo": self._metadata(stats[key])})
             w.close()
             streams[key].close()
@@ -157,8 +161,6 @@ class GeoParquetWriter(DataSourceArrowWriter):
 
     def commit(self, messages: list[_Written]) -> None:
         fs, root = filesystem(self.root)
-        if self.overwrite and _exists_dir(fs, root):
-            _clear_outputs(fs, root)
         for m in messages:
             if m is None:
                 continue
@@ -173,30 +175,11 @@ class GeoParquetWriter(DataSourceArrowWriter):
         _remove_staging(fs, root, self.job)
 
 
-def _clear_outputs(fs, root: str) -> None:
-    """Remove earlier GeoParquet outputs of this writer before an overwrite."""
-    infos = fs.get_file_info(pafs.FileSelector(root, recursive=True))
-    for info in infos:
-        rel = info.path[len(root):]
-        if "/_temporary" in rel:
-            continue
-        name = info.path.rsplit("/", 1)[-1]
-        if info.type == pafs.FileType.File and name.startswith("part-") and name.endswith(".parquet"):
-            fs.delete_file(info.path)
-    dirs = sorted((i.path for i in infos if i.type == pafs.FileType.Directory and "/_temporary" not in i.path[len(root):]), key=len, reverse=True)
-    for d in dirs:
-        if not fs.get_file_info(pafs.FileSelector(d)):
-            fs.delete_dir(d)
-
-
 def _remove_staging(fs, root: str, job: str) -> None:
-    """Remove the staging folder this job created, and the staging root when empty."""
-    staging = f"{root}/_temporary/{job}"
+    """Remove the staging folder this job created."""
+    staging = f"{root}/_temporary-{job}"
     if _exists_dir(fs, staging):
         fs.delete_dir(staging)
-    parent = f"{root}/_temporary"
-    if _exists_dir(fs, parent) and not fs.get_file_info(pafs.FileSelector(parent)):
-        fs.delete_dir(parent)
 
 
 class GeoParquetDataSource(DataSource):
@@ -207,18 +190,14 @@ class GeoParquetDataSource(DataSource):
         return FORMAT
 
     def writer(self, schema: T.StructType, overwrite: bool) -> GeoParquetWriter:
-        return GeoParquetWriter(self.options, schema, overwrite)
-
-
-_REGISTERED: set[str] = set()
+        return GeoParquetWriter(self.options, schema)
 
 
 def register(spark: SparkSession) -> None:
-    key = spark.sparkContext.applicationId
-    if key not in _REGISTERED:
-        ship_package(spark)
-        spark.dataSource.register(GeoParquetDataSource)
-        _REGISTERED.add(key)
+    """Make the format known to this session and to the thread's active one, whose list Spark looks in."""
+    ship_package(spark)
+    for session in (spark, SparkSession.getActiveSession() or spark):
+        session.dataSource.register(GeoParquetDataSource)
 
 
 def write(
@@ -231,17 +210,20 @@ def write(
 ) -> None:
     """Write a DataFrame with geometry struct columns as GeoParquet.
 
-    ``files=1`` writes one file (one task); ``partition_by`` first hash-partitions
-    by the key so each key's rows land in few files, then writes ``key=value``
-    folders.  Without either, every task writes its own file.
+    ``files=1`` writes one file (one task); ``partition_by`` gathers each
+    key's rows and writes ``key=value`` folders; a key with many rows fills several
+    tasks and files.  Without either, every task writes its own file.
     """
     spark = df.sparkSession
     register(spark)
+    fs, root = filesystem(qualified(spark, path))
+    if mode == "overwrite" and _exists_dir(fs, root) and fs.get_file_info(pafs.FileSelector(root)):
+        raise FileExistsError(f"{path} is not empty; earlier output is never deleted, name a new folder")
     if partition_by:
-        df = df.repartition(files, partition_by) if files else df.repartition(partition_by)
+        df = df.repartition(files, partition_by) if files else df.hint("rebalance", partition_by)
     elif files:
         df = df.repartition(files)
-    w = df.write.format(FORMAT).mode(mode).option("path", path).option("job_id", uuid.uuid4().hex)
+    w = df.write.format(FORMAT).mode(mode).option("path", qualified(spark, path)).option("job_id", uuid.uuid4().hex)
     if partition_by:
         w = w.option("partition_by", partition_by)
     w.save()

@@ -169,13 +169,17 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of every shapefile set under a folder.
 
     Columns: set (folder and stem), record_no, geometry (struct), attributes
-    (map of the .dbf fields, blank fields null).
+    (map of the .dbf fields, blank fields null).  A shape without a record, or a
+    record without a shape, is an error that names the set.
     """
     ship_package(spark)
 
     def listing(glob: str) -> DataFrame:
         return spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(folder)
 
-    shp = listing("*.shp").select("path", "content").mapInArrow(_shp_rows, SHAPE_SCHEMA).withColumn("set", _set_key())
-    dbf = listing("*.dbf").select("path", "content").mapInArrow(_dbf_rows, DBF_SCHEMA).withColumn("set", _set_key())
-    return shp.drop("path").join(dbf.drop("path"), ["set", "record_no"], "inner")
+    shp = listing("*.[sS][hH][pP]").select("path", "content").mapInArrow(_shp_rows, SHAPE_SCHEMA).withColumn("set", _set_key())
+    dbf = listing("*.[dD][bB][fF]").select("path", "content").mapInArrow(_dbf_rows, DBF_SCHEMA).withColumn("set", _set_key())
+    whole = shp.drop("path").withColumn("_shape", F.lit(True)).join(dbf.drop("path").withColumn("_record", F.lit(True)), ["set", "record_no"], "full_outer")
+    torn = F.concat(F.lit("shapefile set without a matching shape or record: "), "set", F.lit(", record "), F.col("record_no").cast("string"))
+    paired = F.when(F.col("_shape") & F.col("_record"), True).otherwise(F.raise_error(torn).cast("boolean"))
+    return whole.where(paired).drop("_shape", "_record")

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions import text as T
-from geoloom.session import spread
 
 RAW_COLUMNS = (
     "sighting_id",
@@ -37,7 +36,7 @@ RAW_SCHEMA = (
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sighting table as delivered, copies included, read with its declared schema."""
-    return spread(spark.read.schema(RAW_SCHEMA).parquet(f"{data_dir.rstrip('/')}/sightings.parquet"))
+    return spark.read.schema(RAW_SCHEMA).parquet(f"{data_dir.rstrip('/')}/sightings.parquet")
 
 
 def with_coordinates(df: DataFrame) -> DataFrame:

@@ -1,12 +1,10 @@
 """Structured Streaming jobs over arriving sighting files.
 
 Arrivals are Parquet files with the raw export's columns, dropped into a
-folder in arrival (``loaded_at``) order; the file source reads them
-``max_files`` at a time.  Re-delivered copies are exact copies, ``loaded_at``
-included, so de-duplication keys on (sighting_id, loaded_at) under a watermark
-on ``loaded_at``: state for an id is kept for ``copy_delay`` after it arrived
-and then dropped, which bounds the state however long the stream runs.  No
-job filters on observation time, so late observations are never dropped.
+folder in any order.  There is no watermark, so no row is dropped for being
+late: the append job skips sightings that its outputs already hold, and the count
+job remembers every counted id in its state store (use the RocksDB store for long
+streams).
 
 Sinks are written from ``foreachBatch`` into one folder per batch id with
 overwrite, so a batch replayed after a restart replaces its own output: with
@@ -39,13 +37,10 @@ RAW_SCHEMA = T.StructType(
 )
 
 
-def arrivals(spark: SparkSession, source_dir: str, max_files: int = 1) -> DataFrame:
-    """The arrival folder as a stream of raw rows."""
-    return spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(source_dir)
-
-
-def _deduplicated(stream: DataFrame, copy_delay: str) -> DataFrame:
-    return stream.withWatermark("loaded_at", copy_delay).dropDuplicatesWithinWatermark(["sighting_id", "loaded_at"])
+def arrivals(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+    """The arrival folder as a stream of raw rows; ``max_files`` bounds a micro-batch."""
+    reader = spark.readStream.schema(RAW_SCHEMA)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(source_dir)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -59,21 +54,28 @@ def start_observations_append(
     quarantine: str,
     checkpoint: str,
     *,
-    max_files: int = 1,
-    copy_delay: str = "1 day",
+    max_files: int | None = None,
     available_now: bool = True,
     interval: str = "10 seconds",
 ):
     """Start the stream that keeps the typed observations table current.
 
     Valid rows go to ``target`` and rows with bad coordinates to
-    ``quarantine``; progress and de-duplication state live in ``checkpoint``.
+    ``quarantine``; progress lives in ``checkpoint``.  A copy of a sighting that
+    another batch stored is skipped; a batch that runs again ignores its own
+    earlier output and replaces it.
     Returns the running ``StreamingQuery``.
     """
-    raw = _deduplicated(arrivals(spark, source_dir, max_files), copy_delay)
-    typed = S.with_coordinates(raw)
+    typed = S.with_coordinates(arrivals(spark, source_dir, max_files))
+    ids = "sighting_id bigint"
+    for path in (target, quarantine):  # so that the first batch has something to compare with
+        _write_batch(spark.createDataFrame([], ids), path, -1)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        for path in (target, quarantine):
+            stored = batch.sparkSession.read.schema(f"{ids}, batch_id bigint").parquet(path)
+            batch = batch.join(stored.where(F.col("batch_id") != batch_id), "sighting_id", "left_anti")
+        batch = batch.dropDuplicates(["sighting_id"])
         batch.persist()
         good = batch.where(F.col("reject_reason").isNull()).select(
             "sighting_id",
@@ -98,9 +100,8 @@ def start_observations_append(
 
 def read_observations(spark: SparkSession, target: str) -> DataFrame:
     """The observations table the stream keeps: one row per valid sighting."""
-    return spark.read.parquet(target).select(
-        "sighting_id", "longitude", "latitude", "observed_at", "common_name", "scientific_name", "loaded_at"
-    )
+    columns = "sighting_id bigint, longitude double, latitude double, observed_at timestamp, common_name string, scientific_name string, loaded_at timestamp"
+    return spark.read.schema(columns).parquet(target)
 
 
 def start_country_counts(
@@ -110,8 +111,7 @@ def start_country_counts(
     sink_path: str,
     checkpoint: str,
     *,
-    max_files: int = 1,
-    copy_delay: str = "1 day",
+    max_files: int | None = None,
     available_now: bool = True,
 ):
     """Start the stream that keeps sightings per country current.
@@ -121,7 +121,7 @@ def start_country_counts(
     country is the only aggregation state, one row per country.  Each batch
     writes the complete counts into its own folder; readers take the newest.
     """
-    raw = _deduplicated(arrivals(spark, source_dir, max_files), copy_delay)
+    raw = arrivals(spark, source_dir, max_files).dropDuplicates(["sighting_id"])
     pts = S.with_coordinates(raw).where(F.col("reject_reason").isNull()).select("sighting_id", "longitude", "latitude")
     countries = Z.countries(zones_df).select("zone_id", "geometry")
     plan = plan_grid(countries)
