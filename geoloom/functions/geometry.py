@@ -260,22 +260,22 @@ def _orient(ax, ay, bx, by, px, py) -> str:
     return f"(({bx} - {ax}) * ({py} - {ay}) - ({px} - {ax}) * ({by} - {ay}))"
 
 
-def point_location_sql(px: str, py: str, edges: str) -> str:
+def point_location_sql(px: str, py: str, edges: str, crossed: str = "0") -> str:
     """SQL text: 1 inside, 0 on the boundary, -1 outside (even-odd over all rings).
 
     Holes and multiple parts come out right because every ring's edges take
-    part in one crossing count.  An edges expression that is not a plain
-    column is evaluated once and bound.
+    part in one crossing count, which starts at ``crossed``.  An edges expression
+    that is not a plain column is evaluated once and bound.
     """
     if not edges.replace("_", "").replace("`", "").replace(".", "").isalnum():
-        return _let(edges, "_es", point_location_sql(px, py, "_es"))
+        return _let(edges, "_es", point_location_sql(px, py, "_es", crossed))
     o = _orient("e.ax", "e.ay", "e.bx", "e.by", px, py)
     on_edge = (
         f"exists({edges}, e -> {o} = 0 AND {px} BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx) "
         f"AND {py} BETWEEN least(e.ay, e.by) AND greatest(e.ay, e.by))"
     )
     crossings = (
-        f"aggregate({edges}, 0, (acc, e) -> acc + IF(((e.ay > {py}) <> (e.by > {py})) "
+        f"aggregate({edges}, {crossed}, (acc, e) -> acc + IF(((e.ay > {py}) <> (e.by > {py})) "
         f"AND ((e.by > e.ay) = ({o} > 0)), 1, 0))"
     )
     return f"(CASE WHEN {on_edge} THEN 0 WHEN {crossings} % 2 = 1 THEN 1 ELSE -1 END)"

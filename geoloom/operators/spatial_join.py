@@ -1,29 +1,29 @@
 """Spatial joins as equi-joins on a regular grid.
 
 Spark has no spatial join strategy: a join on a geometric predicate alone plans
-as a nested loop.  Every join here instead gives both sides integer grid keys
-``(gx, gy)``, lets Catalyst plan an ordinary hash join on them, and runs the
-exact predicate only on the candidates that share a cell.
+as a nested loop.  Every join here instead gives both sides integer grid keys,
+lets Catalyst plan an ordinary hash join on them, and runs the exact predicate
+only on the candidates that share a cell.
+
+Areas are exploded into cells.  A cell keeps only the edges near it, and the
+heights at which the boundary further right turns: with both, a crossing count
+from any point in the cell comes out as it would over the whole boundary.  A cell
+that no edge is near lies wholly inside or outside; outside cells are dropped.
 
 Points in polygons
-    Each polygon is exploded into the cells its bounds cover.  Per cell it keeps
-    only the edges a point in that cell can need (those in the cell's row band
-    that reach its left side).  A cell no edge touches is wholly inside or
-    wholly outside; outside cells are dropped and inside cells are flagged, so
-    points there need no edge test at all.  A point has exactly one cell, so a
-    (point, polygon) pair is produced at most once and no ``distinct`` is
-    needed.
-
-Shapes against shapes
-    Both sides are exploded into the cells their bounds cover.  A pair is tested
-    only in the cell holding the lower-left corner of the intersection of the
-    two bounds, which exists in exactly one shared cell, so each pair is
-    produced once (reference-point duplicate avoidance).
-
-Cell size comes from the polygon side (a power of two, so cell edges fall on
-exact binary fractions).  The polygon side is broadcast only when a stats pass
-proves its exploded size is below a bound; otherwise both sides shuffle on the
-cell key and adaptive execution splits skewed cells.
+    A point has exactly one cell, so a (point, polygon) pair is produced at most
+    once and no ``distinct`` is needed.
+
+Shapes against areas
+    Areas are exploded at several cell sizes, each four times the one before,
+    into boxes of two by two cells.  A shape goes to the smallest size at which
+    it fits such a box, and there to the box that starts where it starts.  So a
+    shape of any extent has exactly one key and sees only the edges near it.
+
+Cell sizes are powers of two, so cell edges fall on exact binary fractions.  One
+aggregate over the areas gives an upper bound for the cells and edges that the
+exploded side will hold.  It is broadcast only within a fixed limit; beyond it both
+sides shuffle on the cell key and adaptive execution splits skewed cells.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
 
-# Largest exploded polygon side (cells x edges kept) that is broadcast.
+# Largest exploded side that is broadcast: cells, and edges over all cells.
 BROADCAST_MAX_CELLS = 200_000
 BROADCAST_MAX_EDGES = 2_000_000
 
@@ -46,88 +46,117 @@ class GridPlan:
     broadcast: bool
 
 
-def _cells_expr(lo: str, hi: str, cell: float) -> Column:
-    return F.sequence(F.floor(F.col(lo) / cell), F.floor(F.col(hi) / cell))
+@dataclass(frozen=True)
+class _Boxes:
+    """Number of boxes and the sums of their w * h and w + h."""
 
+    n: int
+    wh: float
+    wph: float
 
-def plan_grid(polys: DataFrame, geom: str = "geometry", target_cells_per_shape: int = 32) -> GridPlan:
-    """Choose the cell size and the join strategy from one pass over the shapes.
+    def cells(self, sizes: list[float], reach: int) -> float:
+        """Upper bound for the cells, ``reach`` cells wide, that the boxes meet: (w/c + reach + 1)(h/c + reach + 1) each."""
+        k = reach + 1
+        return sum(self.wh / (c * c) + k * self.wph / c + k * k * self.n for c in sizes)
 
-    One aggregate gives n, the sums of w*h and w+h of the shapes' bounds and
-    their vertex count.  A shape of size w x h covers at most
-    (w/c + 2)(h/c + 2) cells of size c, so the cell count of every candidate
-    size is bounded in closed form; the smallest power of two keeping it within
-    ``target_cells_per_shape`` per shape (plus slack) is used, and the same
-    bound and the vertex count decide whether the exploded side may be
-    broadcast.
-    """
+
+@dataclass(frozen=True)
+class _Extent:
+    """What one pass over the areas tells: their boxes, their edges' boxes, the bounds of all."""
+
+    shapes: _Boxes
+    edges: _Boxes
+    bounds: tuple[float, float, float, float]
+
+    def cell(self, per_shape: int = 32) -> float:
+        """The smallest power of two that keeps the cells within ``per_shape`` for each shape, plus slack."""
+        sizes = (2.0**k for k in range(-12, 9))
+        return next((c for c in sizes if self.shapes.cells([c], 1) <= per_shape * self.shapes.n + 1024), 2.0**8)
+
+    def sizes(self, cell: float) -> list[float]:
+        """Cell sizes from ``cell`` up to one that spans the bounds."""
+        xmin, ymin, xmax, ymax = self.bounds
+        sizes = [cell]
+        while sizes[-1] < 1.001 * max(xmax - xmin, ymax - ymin):
+            sizes.append(4 * sizes[-1])
+        return sizes
+
+    def fits(self, sizes: list[float], reach: int) -> bool:
+        return self.shapes.cells(sizes, reach) <= BROADCAST_MAX_CELLS and self.edges.cells(sizes, reach) <= BROADCAST_MAX_EDGES
+
+
+def _extent(areas: DataFrame, geom: str) -> _Extent:
     g = F.col(geom)
-    w = g["xmax"] - g["xmin"]
-    h = g["ymax"] - g["ymin"]
-    row = (
-        polys.where(g["xmin"].isNotNull())
-        .select(w.alias("w"), h.alias("h"), G.vertex_count(g).alias("v"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.col("w") * F.col("h")).alias("wh"),
-            F.sum(F.col("w") + F.col("h")).alias("wph"),
-            F.sum("v").alias("edges"),
-        )
-        .first()
-    )
-    n = row["n"] or 0
-    if n == 0:
-        plan = GridPlan(1.0, True)
-    else:
-        budget = target_cells_per_shape * n + 1024
+    edges = G.materialize(areas.where(g["xmin"].isNotNull()).select(geom), {"_edges": F.expr(G.edges_sql(f"{geom}.parts"))})
 
-        def cells(c: float) -> float:
-            return (row["wh"] or 0.0) / (c * c) + 2 * (row["wph"] or 0.0) / c + 4 * n
+    def total(size: str) -> Column:
+        return F.sum(F.expr(f"aggregate(_edges, 0D, (a, e) -> a + {size})"))
 
-        chosen = 2.0**8
-        for k in range(-12, 9):
-            if cells(2.0**k) <= budget:
-                chosen = 2.0**k
-                break
-        plan = GridPlan(chosen, cells(chosen) <= BROADCAST_MAX_CELLS and (row["edges"] or 0) <= BROADCAST_MAX_EDGES)
-    return plan
+    w, h, dx, dy = g["xmax"] - g["xmin"], g["ymax"] - g["ymin"], "abs(e.bx - e.ax)", "abs(e.by - e.ay)"
+    row = edges.agg(
+        F.count(F.lit(1)), F.sum(w * h), F.sum(w + h), F.sum(F.size("_edges")), total(f"{dx} * {dy}"), total(f"({dx} + {dy})"),
+        F.min(g["xmin"]), F.min(g["ymin"]), F.max(g["xmax"]), F.max(g["ymax"]),
+    ).first()
+    v = [x or 0 for x in row]
+    return _Extent(_Boxes(*v[:3]), _Boxes(*v[3:6]), tuple(v[6:]))
 
 
-def polygon_cells(polys: DataFrame, geom: str, cell: float, keep: list[str]) -> DataFrame:
-    """Explode areal shapes into grid cells with the edges each cell needs.
+def plan_grid(polys: DataFrame, geom: str = "geometry") -> GridPlan:
+    """Choose the cell size and the join strategy for points from one pass over the shapes."""
+    extent = _extent(polys, geom)
+    cell = extent.cell()
+    return GridPlan(cell, extent.fits([cell], 1))
+
+
+def _area_cells(areas: DataFrame, geom: str, keep: list[str], sizes: list[float], reach: int) -> DataFrame:
+    """Explode areal shapes into boxes ``reach`` cells wide, at every size.
 
-    Output columns: ``keep`` + ``gx``, ``gy``, ``full`` (the closed cell lies
-    wholly inside the shape) and ``band`` (edges a point test in the cell
-    needs; empty when ``full``).  Cells wholly outside are dropped.
+    Output columns: ``keep``; ``level``, ``gx``, ``gy``: the box; ``_x0`` to
+    ``_y1``: its bounds; ``full``: it lies wholly inside the shape; ``edges``: those
+    whose bounds meet it; ``turns``: see below; ``firsts``: first vertices of the
+    shape's parts in it.  Boxes wholly outside are dropped.
+
+    A chain of edges right of the box crosses a ray to the right an odd number of
+    times exactly if one of its two ends is above the ray.  So of all edges there
+    only those heights count that occur an odd number of times (``turns``), and
+    those above the box are alike.
     """
-    c = float(cell)
     g = F.col(geom)
-    df = polys.where(G.is_areal(g) & G.is_nonempty(g)).select(
-        *keep,
-        g["xmin"].alias("_xmin"),
-        g["xmax"].alias("_xmax"),
-        g["ymin"].alias("_ymin"),
-        g["ymax"].alias("_ymax"),
-        g["parts"].alias("_parts"),
-    )
-    df = G.materialize(df, {"_edges": F.expr(G.edges_sql("_parts"))}).drop("_parts")
-    df = df.withColumn("gx", F.explode(_cells_expr("_xmin", "_xmax", c))).withColumn(
-        "gy", F.explode(_cells_expr("_ymin", "_ymax", c))
-    )
-    box = dict(xmin=f"(gx * {c!r}D)", xmax=f"((gx + 1) * {c!r}D)", ymin=f"(gy * {c!r}D)", ymax=f"((gy + 1) * {c!r}D)")
-    touching = f"filter(_edges, e -> {G.edges_touch_box_sql('e', **box)})"
-    band = (
-        f"filter(_edges, e -> greatest(e.ay, e.by) >= {box['ymin']} AND least(e.ay, e.by) <= {box['ymax']}"
-        f" AND greatest(e.ax, e.bx) >= {box['xmin']})"
+    df = areas.where(G.is_areal(g) & G.is_nonempty(g)).select(*keep, *[g[b].alias(f"_{b}") for b in ("xmin", "ymin", "xmax", "ymax")], g["parts"].alias("_parts"))
+    df = G.materialize(df, {"_edges": F.expr(G.edges_sql("_parts")), "_firsts": F.expr(G.part_firsts_sql("_parts"))}).drop("_parts")
+    df = df.select("*", F.posexplode(F.array(*map(F.lit, sizes))).alias("level", "_c"))
+    for key, lo, hi in (("gx", "_xmin", "_xmax"), ("gy", "_ymin", "_ymax")):
+        df = df.withColumn(key, F.explode(F.sequence(F.floor(F.col(lo) / F.col("_c")) - (reach - 1), F.floor(F.col(hi) / F.col("_c")))))
+    df = G.materialize(df, {"_x0": F.expr("gx * _c"), "_y0": F.expr("gy * _c"), "_x1": F.expr(f"(gx + {reach}) * _c"), "_y1": F.expr(f"(gy + {reach}) * _c")})
+    right = "filter(_edges, e -> least(e.ax, e.bx) > _x1 AND greatest(e.ay, e.by) >= _y0 AND least(e.ay, e.by) <= _y1)"
+    heights = f"filter(flatten(transform({right}, e -> array(e.ay, e.by))), y -> y > _y0)"
+    heights = f"array_sort(transform({heights}, y -> IF(y > _y1, double('Infinity'), y)))"
+    odd = f"aggregate({heights}, cast(array() AS array<double>), (a, y) -> IF(get(a, size(a) - 1) <=> y, slice(a, 1, size(a) - 1), concat(a, array(y))))"
+    df = G.materialize(
+        df,
+        {
+            "edges": F.expr(f"filter(_edges, e -> {G.edges_touch_box_sql('e', '_x0', '_y0', '_x1', '_y1')})"),
+            "turns": F.expr(odd),
+            "firsts": F.expr("filter(_firsts, v -> v.x BETWEEN _x0 AND _x1 AND v.y BETWEEN _y0 AND _y1)"),
+        },
     )
-    cx = f"((gx + 0.5D) * {c!r}D)"
-    cy = f"((gy + 0.5D) * {c!r}D)"
-    touch = F.expr(f"size({touching}) > 0")
-    full = F.when(touch, F.lit(False)).otherwise(F.expr(G.point_location_sql(cx, cy, "_edges")) == 1)
-    df = G.materialize(df, {"_touch": touch, "full": full})
-    df = df.where(F.col("_touch") | F.col("full"))
-    df = df.withColumn("band", F.when(F.col("full"), F.array().cast(f"array<{G.EDGE}>")).otherwise(F.expr(band)))
-    return df.select(*keep, "gx", "gy", "full", "band")
+    df = df.withColumn("full", F.expr("size(edges) = 0 AND size(filter(turns, y -> y > (_y0 + _y1) / 2)) % 2 = 1"))
+    return df.where(F.col("full") | (F.size("edges") > 0)).select(*keep, "level", "gx", "gy", "_x0", "_y0", "_x1", "_y1", "full", "edges", "turns", "firsts")
+
+
+def _location_sql(x: str, y: str) -> str:
+    """SQL text: where a point in a cell lies; 1 inside, 0 on the boundary, -1 outside the cell's shape."""
+    return G.point_location_sql(x, y, "edges", crossed=f"size(filter(turns, _turn -> _turn > {y}))")
+
+
+def polygon_cells(polys: DataFrame, geom: str, cell: float, keep: list[str]) -> DataFrame:
+    """Areal shapes by grid cell, for joins with points on ``gx``, ``gy``; :func:`in_polygon` tests the pairs."""
+    return _area_cells(polys, geom, keep, [float(cell)], 1).select(*keep, "gx", "gy", "full", "edges", "turns")
+
+
+def in_polygon(x: str, y: str, boundary: bool = False) -> Column:
+    """Whether a point joined with a row of :func:`polygon_cells` lies inside the shape (or on its boundary)."""
+    return F.col("full") | (F.expr(_location_sql(f"`{x}`", f"`{y}`")) >= (0 if boundary else 1))
 
 
 def points_in_polygons(
@@ -158,20 +187,22 @@ def points_in_polygons(
         "gx", F.floor(F.col(x) / c)
     ).withColumn("gy", F.floor(F.col(y) / c))
     j = pts.join(cells, ["gx", "gy"], "inner")
-    loc = F.expr(G.point_location_sql(f"`{x}`", f"`{y}`", "band"))
-    ok = F.col("full") | ((loc >= 0) if boundary else (loc == 1))
-    return j.where(ok).drop("gx", "gy", "full", "band")
+    return j.where(in_polygon(x, y, boundary)).drop("gx", "gy", "full", "edges", "turns")
 
 
-def shape_cells(df: DataFrame, geom: str, cell: float) -> DataFrame:
-    """Explode shapes into the grid cells their bounds cover (columns gx, gy)."""
-    c = float(cell)
-    g = F.col(geom)
-    return (
-        df.where(G.is_nonempty(g))
-        .withColumn("gx", F.explode(F.sequence(F.floor(g["xmin"] / c), F.floor(g["xmax"] / c))))
-        .withColumn("gy", F.explode(F.sequence(F.floor(g["ymin"] / c), F.floor(g["ymax"] / c))))
-    )
+def _keyed(shapes: DataFrame, geom: str, sizes: list[float], bounds: tuple[float, float, float, float]) -> DataFrame:
+    """Shapes that reach into ``bounds``, each with the one box (level, gx, gy) that holds its part in them."""
+    g, (xmin, ymin, xmax, ymax) = F.col(geom), bounds
+    near = G.is_nonempty(g) & (g["xmin"] <= xmax) & (g["xmax"] >= xmin) & (g["ymin"] <= ymax) & (g["ymax"] >= ymin)
+    x0, y0 = F.greatest(g["xmin"], F.lit(float(xmin))), F.greatest(g["ymin"], F.lit(float(ymin)))
+    x1, y1 = F.least(g["xmax"], F.lit(float(xmax))), F.least(g["ymax"], F.lit(float(ymax)))
+    level = F.lit(len(sizes) - 1)
+    for k, c in reversed(list(enumerate(sizes[:-1]))):
+        fits = (F.floor(x1 / c) - F.floor(x0 / c) <= 1) & (F.floor(y1 / c) - F.floor(y0 / c) <= 1)
+        level = F.when(fits, k).otherwise(level)
+    keyed = G.materialize(shapes.where(near), {"level": level})
+    size = F.element_at(F.array(*map(F.lit, sizes)), F.col("level") + 1)
+    return G.materialize(keyed, {"gx": F.floor(x0 / size), "gy": F.floor(y0 / size)})
 
 
 def shapes_intersecting(
@@ -188,77 +219,23 @@ def shapes_intersecting(
     A pair is kept when the two closed shapes share at least one point, so a
     line crossing an area with no vertex inside it still matches, and a shape
     wholly inside an area's hole does not.  Returns the shape columns plus
-    ``keep`` from the areas.
-
-    Each area cell carries the area's edges that touch it and those in its row
-    band, and a flag for cells wholly inside the area.  A shape whose bounds
-    fit in its reference cell is decided from that cell alone (no edge test at
-    all in an inside cell), so the work per pair does not grow with the length
-    of the area's boundary; larger shapes use all of the area's edges.
+    ``keep`` from the areas.  The work for a pair grows with the boundary near
+    the shape, not with the area's whole boundary.
     """
-    plan = plan or plan_grid(areas, area_geom)
-    c = float(plan.cell)
-    a = areas.where(G.is_nonempty(F.col(area_geom))).select(*keep, F.col(area_geom))
-    a = G.materialize(
-        a,
-        {
-            "_a_edges": F.expr(G.edges_sql(f"{area_geom}.parts", closed=True)),
-            "_a_firsts": F.expr(G.part_firsts_sql(f"{area_geom}.parts")),
-        },
-    )
-    a = shape_cells(a, area_geom, c)
-    box = dict(xmin=f"(gx * {c!r}D)", xmax=f"((gx + 1) * {c!r}D)", ymin=f"(gy * {c!r}D)", ymax=f"((gy + 1) * {c!r}D)")
-    local = f"filter(_a_edges, e -> {G.edges_touch_box_sql('e', **box)})"
-    band = (
-        f"filter(_a_edges, e -> greatest(e.ay, e.by) >= {box['ymin']} AND least(e.ay, e.by) <= {box['ymax']}"
-        f" AND greatest(e.ax, e.bx) >= {box['xmin']})"
-    )
-    centre = G.point_location_sql(f"((gx + 0.5D) * {c!r}D)", f"((gy + 0.5D) * {c!r}D)", "_a_edges")
-    a = G.materialize(a, {"_local": F.expr(local), "_band": F.expr(band)})
-    a = G.materialize(a, {"_inside": F.when(F.size("_local") > 0, F.lit(False)).otherwise(F.expr(centre) == 1)})
-    if plan.broadcast:
-        a = F.broadcast(a)
-    s = shape_cells(shapes, geom, c)
-    j = s.join(a, ["gx", "gy"], "inner")
-    sg, ag = F.col(geom), F.col(area_geom)
-    overlap = (sg["xmin"] <= ag["xmax"]) & (sg["xmax"] >= ag["xmin"]) & (sg["ymin"] <= ag["ymax"]) & (sg["ymax"] >= ag["ymin"])
-    ref_x = F.greatest(sg["xmin"], ag["xmin"])
-    ref_y = F.greatest(sg["ymin"], ag["ymin"])
-    in_ref_cell = (F.floor(ref_x / c) == F.col("gx")) & (F.floor(ref_y / c) == F.col("gy"))
-    j = j.where(overlap & in_ref_cell)
-    # a shape inside the closed cell box can only meet area edges touching the
-    # box, and its vertices only need the cell's row-band edges
-    in_cell = (
-        (sg["xmin"] >= F.col("gx") * c) & (sg["xmax"] <= (F.col("gx") + 1) * c)
-        & (sg["ymin"] >= F.col("gy") * c) & (sg["ymax"] <= (F.col("gy") + 1) * c)
-    )
-    closed = G.is_areal(sg)
-    s_edges = F.when(closed, F.expr(G.edges_sql(f"`{geom}`.parts", closed=True))).otherwise(
-        F.expr(G.edges_sql(f"`{geom}`.parts", closed=False))
-    )
-    j = G.materialize(
-        j,
-        {
-            "_s_edges": s_edges,
-            "_s_firsts": F.expr(G.part_firsts_sql(f"`{geom}`.parts")),
-            "_in_cell": in_cell,
-            "_closed": closed,
-        },
-    )
-    j = G.materialize(
-        j,
-        {
-            "_touch_e": F.when(F.col("_in_cell"), F.col("_local")).otherwise(F.col("_a_edges")),
-            "_pip_e": F.when(F.col("_in_cell"), F.col("_band")).otherwise(F.col("_a_edges")),
-        },
-    )
+    extent = _extent(areas, area_geom)
+    sizes = extent.sizes(plan.cell if plan else extent.cell())
+    cells = _area_cells(areas, area_geom, keep, sizes, 2)
+    if plan.broadcast if plan else extent.fits(sizes, 2):
+        cells = F.broadcast(cells)
+    j = _keyed(shapes, geom, sizes, extent.bounds).join(cells, ["level", "gx", "gy"])
+    closed = G.is_areal(F.col(geom))
+    s_edges = F.when(closed, F.expr(G.edges_sql(f"`{geom}`.parts", closed=True))).otherwise(F.expr(G.edges_sql(f"`{geom}`.parts", closed=False)))
+    j = G.materialize(j, {"_s_edges": s_edges, "_s_firsts": F.expr(G.part_firsts_sql(f"`{geom}`.parts")), "_closed": closed})
+    in_box = "v.x BETWEEN _x0 AND _x1 AND v.y BETWEEN _y0 AND _y1"
     test = (
-        (F.col("_in_cell") & F.col("_inside"))
-        | F.expr(
-            f"""exists(_s_edges, s -> exists(_touch_e, e -> {G.segments_touch_sql('s', 'e')}))
-            OR exists(_s_firsts, v -> {G.point_location_sql('v.x', 'v.y', '_pip_e')} >= 0)"""
-        )
-        | (F.col("_closed") & F.expr(f"exists(_a_firsts, v -> {G.point_location_sql('v.x', 'v.y', '_s_edges')} >= 0)"))
+        F.col("full")
+        | F.expr(f"exists(_s_edges, s -> exists(edges, e -> {G.segments_touch_sql('s', 'e')}))")
+        | F.expr(f"exists(_s_firsts, v -> {in_box} AND {_location_sql('v.x', 'v.y')} >= 0)")
+        | (F.col("_closed") & F.expr(f"exists(firsts, v -> {G.point_location_sql('v.x', 'v.y', '_s_edges')} >= 0)"))
     )
-    drop = ["gx", "gy", "_s_edges", "_s_firsts", "_a_edges", "_a_firsts", "_local", "_band", "_inside", "_in_cell", "_closed", "_touch_e", "_pip_e", area_geom]
-    return j.where(test).drop(*drop)
+    return j.where(test).drop("level", "gx", "gy", "_x0", "_y0", "_x1", "_y1", "full", "edges", "turns", "firsts", "_s_edges", "_s_firsts", "_closed")

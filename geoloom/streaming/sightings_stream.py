@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geoloom.functions import geometry as G
 from geoloom.functions import text as TX
-from geoloom.operators.spatial_join import plan_grid, polygon_cells
+from geoloom.operators.spatial_join import in_polygon, plan_grid, polygon_cells
 from geoloom.sources import sightings as S
 from geoloom.sources import zones as Z
 
@@ -129,8 +128,7 @@ def start_country_counts(
     c = float(plan.cell)
     keyed = pts.withColumn("gx", F.floor(F.col("longitude") / c)).withColumn("gy", F.floor(F.col("latitude") / c))
     j = keyed.join(F.broadcast(cells) if plan.broadcast else cells, ["gx", "gy"])
-    loc = F.expr(G.point_location_sql("longitude", "latitude", "band"))
-    hits = j.where(F.col("full") | (loc == 1))
+    hits = j.where(in_polygon("longitude", "latitude"))
     counts = hits.groupBy("zone_id").agg(F.count(F.lit(1)).alias("num"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
