@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from fractions import Fraction
 
 import pandas as pd
 import pytest
@@ -292,11 +293,11 @@ def test_basin_sightings_match_brute_force(spark, sf_small):
 
 def _centroid(wkt):
     parts = re.findall(r"\(\(.*?\)\)", wkt) if wkt.startswith("MULTI") else [wkt[wkt.index("("):]]
-    area = nx = ny = 0.0
+    area = nx = ny = 0  # exact, as footprints are tiny beside their coordinates
     for part in parts:
         for k, ring in enumerate(re.findall(r"\(([^()]+)\)", part)):
-            pts = [tuple(map(float, p.split())) for p in ring.split(",")]
-            a = sx = sy = 0.0
+            pts = [tuple(map(Fraction, p.split())) for p in ring.split(",")]
+            a = sx = sy = 0
             for (x0, y0), (x1, y1) in zip(pts, pts[1:]):
                 c = x0 * y1 - x1 * y0
                 a, sx, sy = a + c, sx + (x0 + x1) * c, sy + (y0 + y1) * c
@@ -304,7 +305,7 @@ def _centroid(wkt):
             area += sign * abs(a) / 2
             nx += sign * turn * sx / 6
             ny += sign * turn * sy / 6
-    return area, nx / area, ny / area
+    return float(area), float(nx / area), float(ny / area)
 
 
 def test_buildings_per_region_match_brute_force(spark, sf_small):
