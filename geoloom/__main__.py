@@ -2,6 +2,7 @@
 
     python -m geoloom observations_per_country /data/tables --out /shared/ranking
     python -m geoloom road_risk /data/tables --show 20
+    python -m geoloom import_sightings /data/tables --source /exports/sightings.csv
 
 The default job is the country ranking.  The session comes from
 ``SparkSession.builder.getOrCreate()``, so ``spark-submit`` settings apply;
@@ -16,9 +17,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from geoloom.plans import basins, layouts, observations, rasters, road_risk, routes, sightings, species, zones
+from geoloom.plans import basins, imports, layouts, observations, rasters, road_risk, routes, sightings, species, zones
 
-MODULES = (observations, sightings, species, zones, basins, routes, rasters, road_risk, layouts)
+MODULES = (observations, sightings, species, zones, basins, routes, rasters, road_risk, layouts, imports)
 
 # Building blocks with the job signature that are not jobs of their own.
 HELPERS = {"basin_docs", "typed_points", "located_in"}
@@ -42,6 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("job", nargs="?", default="observations_per_country", help="job name (default: the country ranking)")
     ap.add_argument("data_dir", nargs="?", help="folder holding the tables")
     ap.add_argument("--out", help="output path for jobs that write one")
+    ap.add_argument("--source", help="delivered files, for jobs that import them")
     ap.add_argument("--show", type=int, default=20, help="rows to print")
     ap.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = ap.parse_args(argv)
@@ -51,7 +53,8 @@ def main(argv: list[str] | None = None) -> None:
         return
     fn = table[args.job]
     spark = SparkSession.builder.appName(f"geoloom-{args.job}").getOrCreate()
-    kwargs = {"out": args.out} if args.out and "out" in inspect.signature(fn).parameters else {}
+    given = {"out": args.out, "source": args.source}
+    kwargs = {k: v for k, v in given.items() if v and k in inspect.signature(fn).parameters}
     fn(spark, args.data_dir, **kwargs).show(args.show, truncate=80)
 
 

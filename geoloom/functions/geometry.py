@@ -316,6 +316,15 @@ def part_firsts_sql(parts: str) -> str:
     return f"transform(filter({_q(parts)}, p -> size(p) > 0 AND size(p[0]) > 0), p -> p[0][0])"
 
 
+def areal_wkt(geom: str) -> Column:
+    """A geometry of polygons as MULTIPOLYGON text; null for null and other kinds."""
+    ring = "concat('(', array_join(transform(r, v -> concat(v.x, ' ', v.y)), ', '), ')')"
+    part = f"concat('(', array_join(transform(p, r -> {ring}), ', '), ')')"
+    g = F.col(geom)
+    text = F.expr(f"concat('MULTIPOLYGON (', array_join(transform({_q(geom)}.parts, p -> {part}), ', '), ')')")
+    return F.when(is_areal(g), F.when(is_nonempty(g), text).otherwise("MULTIPOLYGON EMPTY"))
+
+
 # ---------------------------------------------------------------- area, centroid
 
 

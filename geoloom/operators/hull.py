@@ -24,6 +24,18 @@ from pyspark.sql import functions as F
 from geoloom.session import ship_package
 
 
+def _outer(pts: np.ndarray) -> np.ndarray:
+    """Points that are not clearly inside the quadrilateral of the outermost ones, in the order given."""
+    x, y = pts.T
+    corners = pts[[x.argmin(), y.argmin(), x.argmax(), y.argmax()]]
+    margin = 1e-9 * (np.ptp(x) + np.ptp(y)) ** 2  # far above rounding, so no vertex is lost
+    inside = np.ones(len(pts), bool)
+    for a, b in zip(corners, np.roll(corners, -1, axis=0)):
+        if (a != b).any():
+            inside &= (b[0] - a[0]) * (y - a[1]) - (x - a[0]) * (b[1] - a[1]) > margin
+    return pts[~inside]
+
+
 def hull_vertices(xy: np.ndarray) -> np.ndarray:
     """Hull of 2-D points, counter-clockwise from the lowest (then leftmost) vertex.
 
@@ -48,7 +60,7 @@ def hull_vertices(xy: np.ndarray) -> np.ndarray:
                 out.append(p)
             return out
 
-        lst = [tuple(p) for p in pts]
+        lst = [tuple(p) for p in _outer(pts)]
         lower = half(lst)
         upper = half(reversed(lst))
         h = np.array(lower[:-1] + upper[:-1])

@@ -51,11 +51,14 @@ def write_text_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
-def read_text_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read headered CSV files with every column declared as text."""
+def read_text_table(spark: SparkSession, path: str, columns: list[str], line_breaks: bool = True) -> DataFrame:
+    """Read headered CSV files with every column declared as text.
+
+    Without ``line_breaks`` in values, large files are split over tasks.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return (
         spark.read.schema(schema)
-        .options(**_OPTIONS, multiLine="true", nullValue=NULL_MARK, emptyValue="", enforceSchema="false", mode="FAILFAST")
+        .options(**_OPTIONS, multiLine=str(line_breaks).lower(), nullValue=NULL_MARK, emptyValue="", enforceSchema="false", mode="FAILFAST")
         .csv(path)
     )

@@ -10,7 +10,11 @@ or any URI ``pyarrow.fs`` opens (HDFS, S3, GCS).  A ``partition_by``
 column splits a task's rows into ``key=value`` folders, which Spark's own
 Parquet reader turns back into a column.
 
-Reading is Spark's Parquet scan plus an Arrow UDF that decodes WKB points.
+Beside each geometry a ``<name>_bbox`` column holds its bounds, so that Spark's
+Parquet scan skips row groups outside a window.
+
+Reading is Spark's Parquet scan.  Points come from their bounds; only files
+without them, and other shapes, have their WKB decoded in Arrow batches.
 """
 
 from __future__ import annotations
@@ -44,6 +48,14 @@ def _is_geometry(dt: T.DataType) -> bool:
     return isinstance(dt, T.StructType) and {"kind", "parts", "xmin", "ymin", "xmax", "ymax"} <= set(dt.fieldNames())
 
 
+BOX = ("xmin", "ymin", "xmax", "ymax")
+
+
+def _box(geometry: str) -> str:
+    """Name of the column with a geometry's bounds."""
+    return f"{geometry}_bbox"
+
+
 @dataclass
 class _FileStats:
     types: set = field(default_factory=set)
@@ -101,7 +113,8 @@ class GeoParquetWriter(DataSourceArrowWriter):
     def _metadata(self, stats: dict[str, _FileStats]) -> bytes:
         cols = {}
         for name, st in stats.items():
-            meta = {"encoding": "WKB", "geometry_types": sorted(st.types)}
+            covering = {"bbox": {side: [_box(name), side] for side in BOX}}
+            meta = {"encoding": "WKB", "geometry_types": sorted(st.types), "covering": covering}
             if st.bbox is not None:
                 meta["bbox"] = st.bbox
             cols[name] = meta
@@ -154,6 +167,8 @@ class GeoParquetWriter(DataSourceArrowWriter):
         for name, arr in zip(batch.schema.names, batch.columns):
             if name in self.geometry_columns:
                 stats[name].update(arr)
+                arrays.append(pa.StructArray.from_arrays([pc.struct_field(arr, side) for side in BOX], BOX))
+                names.append(_box(name))
                 arr = wkb.encode_array(arr)
             arrays.append(arr)
             names.append(name)
@@ -194,10 +209,10 @@ class GeoParquetDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
-    """Make the format known to this session and to the thread's active one, whose list Spark looks in."""
+    """Make the format known to this session."""
     ship_package(spark)
-    for session in (spark, SparkSession.getActiveSession() or spark):
-        session.dataSource.register(GeoParquetDataSource)
+    spark.createDataFrame([], "id int")  # makes this the thread's active session, where Spark looks formats up
+    spark.dataSource.register(GeoParquetDataSource)
 
 
 def write(
@@ -265,23 +280,33 @@ def read_points(
     if base_path:
         reader = reader.option("basePath", base_path)
     probe = reader.parquet(*paths)
-    if partition_types is not None or any(f.name not in _file_columns(probe) for f in probe.schema.fields):
+    in_files = _file_columns(probe)
+    if partition_types is not None or any(f.name not in in_files for f in probe.schema.fields):
         fields = []
         for f in probe.schema.fields:
             t = (partition_types or {}).get(f.name)
-            if t is None and f.name not in _file_columns(probe):
+            if t is None and f.name not in in_files:
                 t = "string"
             fields.append(f"`{f.name}` {t or f.dataType.simpleString()}")
         probe = reader.schema(", ".join(fields)).parquet(*paths)
     df = probe
     extra = [F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size")] if with_file else []
+    cols = [c for c in df.columns if c not in (geometry, _box(geometry))]
+    if _has_box(df, geometry):
+        box = F.col(_box(geometry))
+        return df.select(*cols, *extra, box["xmin"].alias("longitude"), box["ymin"].alias("latitude"))
     xy = point_xy(geometry)
-    cols = [c for c in df.columns if c != geometry]
     return df.select(*cols, *extra, xy.alias("_xy")).select(
         *cols, *(["file_path", "file_size"] if with_file else []), F.col("_xy.x").alias("longitude"), F.col("_xy.y").alias("latitude")
     )
 
 
+def _has_box(df: DataFrame, geometry: str) -> bool:
+    """Whether a table has the exact bounds that this writer adds."""
+    box = dict(df.dtypes).get(_box(geometry))
+    return box == f"struct<{','.join(f'{side}:double' for side in BOX)}>"
+
+
 def _file_columns(df: DataFrame) -> set[str]:
     """Columns stored in the files themselves (not partition folders)."""
     files = df.inputFiles()[:1]
@@ -339,17 +364,28 @@ def _decode_geometries(column: str):
     return run
 
 
-def read(spark: SparkSession, path, geometry: str = "geometry") -> DataFrame:
+def read(spark: SparkSession, path, geometry: str = "geometry", window: tuple[float, float, float, float] | None = None) -> DataFrame:
     """Read GeoParquet with any geometry kind, decoding WKB back into the geometry struct.
 
-    Decoding runs per Arrow batch in the tasks that scan the files.
+    Decoding runs per Arrow batch in the tasks that scan the files.  With a
+    ``window`` (xmin, ymin, xmax, ymax) only shapes whose bounds meet it come
+    back; where files hold bounds, the scan skips what lies outside.
     """
     ship_package(spark)
     paths = [path] if isinstance(path, str) else list(path)
     df = spark.read.parquet(*paths)
-    others = [f for f in df.schema.fields if f.name != geometry]
+    boxed = _has_box(df, geometry)
+    if window and boxed:
+        df = df.where(_meets(F.col(_box(geometry)), window))
+    others = [f for f in df.schema.fields if f.name != geometry and not (boxed and f.name == _box(geometry))]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others) + (", " if others else "") + f"`{geometry}` {_GEOMETRY_DDL}"
-    return df.select(*[f.name for f in others], geometry).mapInArrow(_decode_geometries(geometry), schema)
+    shapes = df.select(*[f.name for f in others], geometry).mapInArrow(_decode_geometries(geometry), schema)
+    return shapes.where(_meets(F.col(geometry), window)) if window and not boxed else shapes
+
+
+def _meets(bounds: Column, window: tuple[float, float, float, float]) -> Column:
+    xmin, ymin, xmax, ymax = window
+    return (bounds["xmin"] <= xmax) & (bounds["xmax"] >= xmin) & (bounds["ymin"] <= ymax) & (bounds["ymax"] >= ymin)
 
 
 # ------------------------------------------------------------------- inventory

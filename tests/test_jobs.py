@@ -83,6 +83,18 @@ def test_hull_degenerate_cases():
     assert hull_vertices(sq).tolist() == [[0, 0], [1, 0], [1, 1], [0, 1]]
 
 
+def test_hull_of_many_points_equals_the_plain_chain():
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    for pts in (rng.normal(size=(3000, 2)), rng.integers(0, 30, (3000, 2)).astype(float), np.array([[k, 2 * k] for k in range(99)], float)):
+        h = [tuple(p) for p in hull_vertices(pts)]
+        turns = [(b[0] - a[0]) * (c[1] - b[1]) - (b[1] - a[1]) * (c[0] - b[0]) for a, b, c in zip(h, h[1:] + h[:1], h[2:] + h[:2])]
+        assert len(h) == 2 or min(turns) > 0
+        for (ax, ay), (bx, by) in zip(h, h[1:] + h[:1]):
+            assert ((bx - ax) * (pts[:, 1] - ay) - (pts[:, 0] - ax) * (by - ay) >= -1e-12).all()
+
+
 def test_geohash_and_s2_known_values(spark):
     df = spark.createDataFrame([(0.0, 0.0), (-0.1276, 51.5072), (-122.4194, 37.7749), (180.0, 90.0)], "lon double, lat double")
     got = [r["g"] for r in df.select(grids.geohash("lon", "lat", 2).alias("g")).collect()]
