@@ -15,10 +15,9 @@ Points in polygons
     once and no ``distinct`` is needed.
 
 Shapes against areas
-    Areas are exploded at several cell sizes, each four times the one before,
-    into boxes of two by two cells.  A shape goes to the smallest size at which
-    it fits such a box, and there to the box that starts where it starts.  So a
-    shape of any extent has exactly one key and sees only the edges near it.
+    Both sides are exploded into the cells their bounds cover.  A pair is tested
+    only in the cell holding the lower-left corner of the intersection of the
+    two bounds, so each pair is produced once.
 
 Cell sizes are powers of two, so cell edges fall on exact binary fractions.  One
 aggregate over the areas gives an upper bound for the cells and edges that the
@@ -73,14 +72,6 @@ class _Extent:
         sizes = (2.0**k for k in range(-12, 9))
         return next((c for c in sizes if self.shapes.cells([c], 1) <= per_shape * self.shapes.n + 1024), 2.0**8)
 
-    def sizes(self, cell: float) -> list[float]:
-        """Cell sizes from ``cell`` up to one that spans the bounds."""
-        xmin, ymin, xmax, ymax = self.bounds
-        sizes = [cell]
-        while sizes[-1] < 1.001 * max(xmax - xmin, ymax - ymin):
-            sizes.append(4 * sizes[-1])
-        return sizes
-
     def fits(self, sizes: list[float], reach: int) -> bool:
         return self.shapes.cells(sizes, reach) <= BROADCAST_MAX_CELLS and self.edges.cells(sizes, reach) <= BROADCAST_MAX_EDGES
 
@@ -190,19 +181,15 @@ def points_in_polygons(
     return j.where(in_polygon(x, y, boundary)).drop("gx", "gy", "full", "edges", "turns")
 
 
-def _keyed(shapes: DataFrame, geom: str, sizes: list[float], bounds: tuple[float, float, float, float]) -> DataFrame:
-    """Shapes that reach into ``bounds``, each with the one box (level, gx, gy) that holds its part in them."""
-    g, (xmin, ymin, xmax, ymax) = F.col(geom), bounds
-    near = G.is_nonempty(g) & (g["xmin"] <= xmax) & (g["xmax"] >= xmin) & (g["ymin"] <= ymax) & (g["ymax"] >= ymin)
-    x0, y0 = F.greatest(g["xmin"], F.lit(float(xmin))), F.greatest(g["ymin"], F.lit(float(ymin)))
-    x1, y1 = F.least(g["xmax"], F.lit(float(xmax))), F.least(g["ymax"], F.lit(float(ymax)))
-    level = F.lit(len(sizes) - 1)
-    for k, c in reversed(list(enumerate(sizes[:-1]))):
-        fits = (F.floor(x1 / c) - F.floor(x0 / c) <= 1) & (F.floor(y1 / c) - F.floor(y0 / c) <= 1)
-        level = F.when(fits, k).otherwise(level)
-    keyed = G.materialize(shapes.where(near), {"level": level})
-    size = F.element_at(F.array(*map(F.lit, sizes)), F.col("level") + 1)
-    return G.materialize(keyed, {"gx": F.floor(x0 / size), "gy": F.floor(y0 / size)})
+def shape_cells(df: DataFrame, geom: str, cell: float) -> DataFrame:
+    """Explode shapes into the grid cells their bounds cover (columns gx, gy)."""
+    c = float(cell)
+    g = F.col(geom)
+    return (
+        df.where(G.is_nonempty(g))
+        .withColumn("gx", F.explode(F.sequence(F.floor(g["xmin"] / c), F.floor(g["xmax"] / c))))
+        .withColumn("gy", F.explode(F.sequence(F.floor(g["ymin"] / c), F.floor(g["ymax"] / c))))
+    )
 
 
 def shapes_intersecting(
@@ -219,23 +206,81 @@ def shapes_intersecting(
     A pair is kept when the two closed shapes share at least one point, so a
     line crossing an area with no vertex inside it still matches, and a shape
     wholly inside an area's hole does not.  Returns the shape columns plus
-    ``keep`` from the areas.  The work for a pair grows with the boundary near
-    the shape, not with the area's whole boundary.
+    ``keep`` from the areas.
+
+    Each area cell carries the area's edges that touch it and those in its row
+    band, and a flag for cells wholly inside the area.  A shape whose bounds
+    fit in its reference cell is decided from that cell alone (no edge test at
+    all in an inside cell), so the work per pair does not grow with the length
+    of the area's boundary; larger shapes use all of the area's edges.
     """
-    extent = _extent(areas, area_geom)
-    sizes = extent.sizes(plan.cell if plan else extent.cell())
-    cells = _area_cells(areas, area_geom, keep, sizes, 2)
-    if plan.broadcast if plan else extent.fits(sizes, 2):
-        cells = F.broadcast(cells)
-    j = _keyed(shapes, geom, sizes, extent.bounds).join(cells, ["level", "gx", "gy"])
-    closed = G.is_areal(F.col(geom))
-    s_edges = F.when(closed, F.expr(G.edges_sql(f"`{geom}`.parts", closed=True))).otherwise(F.expr(G.edges_sql(f"`{geom}`.parts", closed=False)))
-    j = G.materialize(j, {"_s_edges": s_edges, "_s_firsts": F.expr(G.part_firsts_sql(f"`{geom}`.parts")), "_closed": closed})
-    in_box = "v.x BETWEEN _x0 AND _x1 AND v.y BETWEEN _y0 AND _y1"
+    if plan is None:
+        extent = _extent(areas, area_geom)
+        cell = extent.cell()
+        # every cell of an area carries all of its edges
+        plan = GridPlan(cell, extent.shapes.cells([cell], 1) * extent.edges.n <= BROADCAST_MAX_EDGES)
+    c = float(plan.cell)
+    a = areas.where(G.is_nonempty(F.col(area_geom))).select(*keep, F.col(area_geom))
+    a = G.materialize(
+        a,
+        {
+            "_a_edges": F.expr(G.edges_sql(f"{area_geom}.parts", closed=True)),
+            "_a_firsts": F.expr(G.part_firsts_sql(f"{area_geom}.parts")),
+        },
+    )
+    a = shape_cells(a, area_geom, c)
+    box = dict(xmin=f"(gx * {c!r}D)", xmax=f"((gx + 1) * {c!r}D)", ymin=f"(gy * {c!r}D)", ymax=f"((gy + 1) * {c!r}D)")
+    local = f"filter(_a_edges, e -> {G.edges_touch_box_sql('e', **box)})"
+    band = (
+        f"filter(_a_edges, e -> greatest(e.ay, e.by) >= {box['ymin']} AND least(e.ay, e.by) <= {box['ymax']}"
+        f" AND greatest(e.ax, e.bx) >= {box['xmin']})"
+    )
+    centre = G.point_location_sql(f"((gx + 0.5D) * {c!r}D)", f"((gy + 0.5D) * {c!r}D)", "_a_edges")
+    a = G.materialize(a, {"_local": F.expr(local), "_band": F.expr(band)})
+    a = G.materialize(a, {"_inside": F.when(F.size("_local") > 0, F.lit(False)).otherwise(F.expr(centre) == 1)})
+    if plan.broadcast:
+        a = F.broadcast(a)
+    s = shape_cells(shapes, geom, c)
+    j = s.join(a, ["gx", "gy"], "inner")
+    sg, ag = F.col(geom), F.col(area_geom)
+    overlap = (sg["xmin"] <= ag["xmax"]) & (sg["xmax"] >= ag["xmin"]) & (sg["ymin"] <= ag["ymax"]) & (sg["ymax"] >= ag["ymin"])
+    ref_x = F.greatest(sg["xmin"], ag["xmin"])
+    ref_y = F.greatest(sg["ymin"], ag["ymin"])
+    in_ref_cell = (F.floor(ref_x / c) == F.col("gx")) & (F.floor(ref_y / c) == F.col("gy"))
+    j = j.where(overlap & in_ref_cell)
+    # a shape inside the closed cell box can only meet area edges touching the
+    # box, and its vertices only need the cell's row-band edges
+    in_cell = (
+        (sg["xmin"] >= F.col("gx") * c) & (sg["xmax"] <= (F.col("gx") + 1) * c)
+        & (sg["ymin"] >= F.col("gy") * c) & (sg["ymax"] <= (F.col("gy") + 1) * c)
+    )
+    closed = G.is_areal(sg)
+    s_edges = F.when(closed, F.expr(G.edges_sql(f"`{geom}`.parts", closed=True))).otherwise(
+        F.expr(G.edges_sql(f"`{geom}`.parts", closed=False))
+    )
+    j = G.materialize(
+        j,
+        {
+            "_s_edges": s_edges,
+            "_s_firsts": F.expr(G.part_firsts_sql(f"`{geom}`.parts")),
+            "_in_cell": in_cell,
+            "_closed": closed,
+        },
+    )
+    j = G.materialize(
+        j,
+        {
+            "_touch_e": F.when(F.col("_in_cell"), F.col("_local")).otherwise(F.col("_a_edges")),
+            "_pip_e": F.when(F.col("_in_cell"), F.col("_band")).otherwise(F.col("_a_edges")),
+        },
+    )
     test = (
-        F.col("full")
-        | F.expr(f"exists(_s_edges, s -> exists(edges, e -> {G.segments_touch_sql('s', 'e')}))")
-        | F.expr(f"exists(_s_firsts, v -> {in_box} AND {_location_sql('v.x', 'v.y')} >= 0)")
-        | (F.col("_closed") & F.expr(f"exists(firsts, v -> {G.point_location_sql('v.x', 'v.y', '_s_edges')} >= 0)"))
+        (F.col("_in_cell") & F.col("_inside"))
+        | F.expr(
+            f"""exists(_s_edges, s -> exists(_touch_e, e -> {G.segments_touch_sql('s', 'e')}))
+            OR exists(_s_firsts, v -> {G.point_location_sql('v.x', 'v.y', '_pip_e')} >= 0)"""
+        )
+        | (F.col("_closed") & F.expr(f"exists(_a_firsts, v -> {G.point_location_sql('v.x', 'v.y', '_s_edges')} >= 0)"))
     )
-    return j.where(test).drop("level", "gx", "gy", "_x0", "_y0", "_x1", "_y1", "full", "edges", "turns", "firsts", "_s_edges", "_s_firsts", "_closed")
+    drop = ["gx", "gy", "_s_edges", "_s_firsts", "_a_edges", "_a_firsts", "_local", "_band", "_inside", "_in_cell", "_closed", "_touch_e", "_pip_e", area_geom]
+    return j.where(test).drop(*drop)
