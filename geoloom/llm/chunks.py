@@ -2,9 +2,10 @@
 
 A gear hash rolls over the last 16 bytes; where it is small at white space, a
 chunk ends.  Chunk ends depend on the text round them alone, so an insertion
-moves no later end and a passage is cut alike wherever it stands.  Chunks are
-compared by digest: the first occurrence stays, and a later run of repeated
-chunks is removed if it holds enough words.
+moves no later end and a passage is cut alike wherever it stands.  A few common
+words in a row repeat by chance in any large corpus, so each digest covers a
+stretch: a chunk and those after it until they hold enough words.  The first
+occurrence of a stretch stays, later ones are removed.
 """
 
 from __future__ import annotations
@@ -48,8 +49,22 @@ def chunk_ends(bodies: list[bytes], chunk_words: int = CHUNK_WORDS) -> list[np.n
     return [np.append(cuts[i:j] - s, n) if n else cuts[:0] for i, j, s, n in zip(first, last, starts, sizes, strict=True)]
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per chunk: where it stands, its digest, and whether an earlier one in the same slice has that digest.
+def stretches(body: bytes, ends: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Chunk limits as byte offsets (from 0), and for each chunk the number of the limit that ends its stretch.
+
+    A stretch is the shortest row of chunks with at least ``min_words`` words;
+    the last chunks of a text, which have too few words after them, start none.
+    """
+    space = _SPACE[np.frombuffer(body, np.uint8)]
+    word_starts = np.flatnonzero(~space & np.append(True, space[:-1])[: len(space)])
+    limits = np.append(0, ends)
+    words = np.searchsorted(word_starts, limits)
+    until = np.searchsorted(words, words[:-1] + min_words)
+    return limits, until[until < len(limits)]
+
+
+def _occurrences(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """A row per stretch: where it starts, its digest, and whether an earlier one in the same slice has that digest.
 
     Only one row per digest and slice still has to be compared with other
     slices, so a passage that is everywhere gathers few rows under its digest.
@@ -58,12 +73,12 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for b in slices(whole, "body"):
             bodies = [x or b"" for x in b.column("body").to_pylist()]
-            ends = chunk_ends(bodies)
-            counts = np.array([len(e) for e in ends])
+            found = [stretches(t, e, min_words) for t, e in zip(bodies, chunk_ends(bodies), strict=True)]
+            counts = np.array([len(until) for _, until in found])
             if not counts.sum():
                 continue
-            values = [digest(t[i:j].strip()) for t, e in zip(bodies, ends, strict=True) if len(e) for i, j in zip([0, *e[:-1].tolist()], e.tolist(), strict=True)]
-            digests = np.array(values, np.uint64).view(np.int64)
+            spans = ((t, zip(limits.tolist(), limits[until].tolist())) for t, (limits, until) in zip(bodies, found, strict=True))
+            digests = np.array([digest(t[i:j].strip()) for t, span in spans for i, j in span], np.uint64).view(np.int64)
             row = np.repeat(np.arange(len(bodies)), counts)
             at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
             no_id = b.column("id").is_null().to_numpy(zero_copy_only=False)
@@ -80,14 +95,14 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """id, text_key and the numbers (from 0) of the chunks that repeat an earlier one, for documents that have any.
+def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """id, text_key and the numbers (from 0) of the chunks whose stretches repeat an earlier one, for documents that have any.
 
     Earlier means a smaller id (null last), then text key, then place.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text_key(F.col(text_col)).alias("text_key"), F.col(text_col).cast("binary").alias("body"))
-    found = rows.mapInArrow(_occurrences, "id long, text_key long, at int, digest long, repeated boolean")
+    found = rows.mapInArrow(lambda b: _occurrences(b, min_words), "id long, text_key long, at int, digest long, repeated boolean")
     # Rows already known to repeat are dealt by place, not by digest: no digest is a hot key.
     dealt = found.withColumn("by", F.when(F.col("repeated"), F.xxhash64("id", "at")).otherwise(F.col("digest")))
     order = Window.partitionBy("by", "repeated").orderBy(F.col("id").asc_nulls_last(), "text_key", "at")
@@ -96,7 +111,7 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Cut long runs of repeated chunks out of ``__body``; adds the number of bytes and words removed."""
+    """Cut repeated stretches out of ``__body``; adds the number of words removed."""
     for whole in batches:
         for b in slices(whole, "__body"):
             bodies, texts, lost = b.column("__body").to_pylist(), [], []
@@ -104,16 +119,12 @@ def _cleaned(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.R
             for body, cuts, chunks in zip(bodies, ends, b.column("__chunks").to_pylist(), strict=True):
                 parts, kept_to, words = [], 0, 0
                 if chunks:
-                    marks = np.zeros(len(cuts) + 2, np.int8)
-                    marks[np.array(chunks) + 1] = 1
-                    turns = np.flatnonzero(np.diff(marks))
-                    limits = np.append(0, cuts)
-                    for first, last in zip(turns[::2], turns[1::2], strict=True):
-                        i, j = int(limits[first]), int(limits[last])
-                        n = len(body[i:j].split())
-                        if n >= min_words:
-                            parts.append(body[kept_to:i])
-                            kept_to, words = j, words + n
+                    limits, until = stretches(body, cuts, min_words)
+                    last = 0
+                    for first in sorted(chunks):  # stretches may overlap
+                        i, j = int(limits[max(first, last)]), int(limits[until[first]])
+                        parts.append(body[kept_to:i])
+                        kept_to, last, words = j, until[first], words + len(body[i:j].split())
                 texts.append(None if body is None else b"".join([*parts, body[kept_to:]]))
                 lost.append(words)
             names = [n for n in b.schema.names if n not in ("__body", "__chunks")]
@@ -123,7 +134,7 @@ def _cleaned(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.R
 
 def _without_repeats(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
     """``docs`` with its text as __body, repeats cut out, and the number of words removed as __words."""
-    chunks = repeated_chunks(docs, id_col, text_col).select(F.col("id").alias("__id"), F.col("text_key").alias("__key"), F.col("chunks").alias("__chunks"))
+    chunks = repeated_stretches(docs, id_col, text_col, min_words).select(F.col("id").alias("__id"), F.col("text_key").alias("__key"), F.col("chunks").alias("__chunks"))
     same = F.col(id_col).cast("long").eqNullSafe(F.col("__id")) & (text_key(F.col(text_col)) == F.col("__key"))
     others = [c for c in docs.columns if c != text_col]
     rows = docs.join(chunks, same, "left").select(*others, F.col(text_col).cast("binary").alias("__body"), "__chunks")

@@ -52,6 +52,15 @@ def test_repeated_passages(docs, none):
     assert left.columns == docs.columns and left.count() == docs.count() and chunks.drop_repeats(none).count() == 0
 
 
+def test_common_phrases_stay(spark):
+    """Phrases that all occur before, each ending a chunk, but never two in the same order: no passage repeats."""
+    phrases = [p for p in (prose(100 + k, 8) for k in range(250)) if len(p) + 1 in chunks.chunk_ends([f"{p} and".encode()])[0]][:31]
+    assert len(phrases) == 31
+    texts = [" ".join(phrases[i * step % 31] for i in range(31)) for step in range(1, 31)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert chunks.remove_repeats(rows).where("n_removed_words > 0").count() == 0
+
+
 def test_chunks_resist_insertions():
     text = prose(9, 400).encode()
     (before,), (after,) = chunks.chunk_ends([text]), chunks.chunk_ends([b"one more " + text])
