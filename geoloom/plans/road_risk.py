@@ -156,13 +156,18 @@ def motorways_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("segment_id", G.vertex_count(F.col("geometry")).alias("vertex_count"), "max_speed")
 
 
-def _residential_in_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = table(spark, data_dir, "buildings").where(F.col("class").isin(*RESIDENTIAL_CLASSES))
-    b = Z.with_geometry(b)
+def _footprints_in_area(spark: SparkSession, data_dir: str, buildings: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the buildings that share a point with the study area, with area and centroid."""
+    b = Z.with_geometry(buildings)
     g = F.col("geometry")
-    b = b.where(G.is_areal(g) & G.is_nonempty(g)).select("building_id", "class", "geometry")
+    b = b.where(G.is_areal(g) & G.is_nonempty(g)).select(*columns, "geometry")
     hits = shapes_intersecting(b, _area_polygon(spark, data_dir), keep=[])
-    return _with_centroid(hits).select("building_id", "class", "area", "cx", "cy")
+    return _with_centroid(hits).select(*columns, "area", "cx", "cy")
+
+
+def _residential_in_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = table(spark, data_dir, "buildings").where(F.col("class").isin(*RESIDENTIAL_CLASSES))
+    return _footprints_in_area(spark, data_dir, b, "building_id", "class")
 
 
 def _with_centroid(df: DataFrame) -> DataFrame:
@@ -275,6 +280,30 @@ def cell_residential_building_counts(spark: SparkSession, data_dir: str, grid: H
     return _cell_counts(road_cells(spark, data_dir, grid), b, "cx", "cy", "res_building", grid)
 
 
+def cell_building_height_profile(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
+    """Buildings of any class with a height, their mean and their greatest height, per road cell."""
+    b = table(spark, data_dir, "buildings").where(F.abs("height") < float("inf"))  # NaN counts as larger
+    b = _footprints_in_area(spark, data_dir, b, "height").where(F.col("cx").isNotNull())
+    heights = _points_in_cells(b, "cx", "cy", grid).groupBy("q", "r").agg(
+        F.count("height").alias("n"), F.avg("height").alias("mean_height"), F.max("height").alias("max_height")
+    )
+    return road_cells(spark, data_dir, grid).join(heights, ["q", "r"], "left").select(
+        "q", "r", F.coalesce("n", F.lit(0)).alias("num_heights"), "mean_height", "max_height"
+    )
+
+
+def footprints_in_window(spark: SparkSession, path: str, window: tuple[float, float, float, float] = (3.4, 50.1, 3.7, 50.3)) -> DataFrame:
+    """Footprints of a polygon GeoParquet copy that share a point with a window, with bounds and centre.
+
+    The stored bounds are compared in the Parquet scan, so row groups outside
+    the window (xmin, ymin, xmax, ymax) are not read.
+    """
+    view = spark.range(1).select(G.box_geometry(*map(F.lit, window)).alias("area_geometry"))
+    hits = shapes_intersecting(geoparquet.read(spark, path, window=window), view, keep=[])
+    bounds = [F.col("geometry")[side].alias(side) for side in ("xmin", "ymin", "xmax", "ymax")]
+    return _with_centroid(hits).select("building_id", "class", *bounds, "cx", "cy")
+
+
 def places_per_cell_category(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
     """Places of every primary category strictly inside each road cell."""
     p = places_in_region(spark, data_dir).where(F.col("primary").isNotNull())

@@ -1,4 +1,4 @@
-"""Survey routes: ordered stops joined into lines, and buffers round stops."""
+"""Survey routes: ordered stops joined into lines, buffers round stops, and what was sighted near them."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions import buffers
+from geoloom.operators.proximity import within_distance
 from geoloom.session import table
+from geoloom.sources import sightings as S
 
 
 def _stops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +46,22 @@ def stop_buffers_metres(spark: SparkSession, data_dir: str, metres: float = 1000
     return s.select("route_id", "recorded_at", buffers.geodesic_ring("longitude", "latitude", metres, sides).alias("ring"))
 
 
+def sightings_per_route_buffer(spark: SparkSession, data_dir: str, metres: float = 1000.0) -> DataFrame:
+    """Valid sightings within ``metres`` on the ground of any stop, for every route that has a stop.
+
+    Sightings at one place are joined as one row that carries their number, so
+    a much-watched feeder is compared with each stop once.
+    """
+    stops = table(spark, data_dir, "waypoints").where("longitude IS NOT NULL AND latitude IS NOT NULL")
+    stops = stops.select("route_id", F.col("longitude").alias("centre_longitude"), F.col("latitude").alias("centre_latitude")).distinct()
+    places = S.valid_points(S.raw(spark, data_dir)).groupBy("longitude", "latitude").agg(F.count(F.lit(1)).alias("here"))
+    near = within_distance(places, stops, metres).groupBy("route_id", "longitude", "latitude").agg(F.first("here").alias("here"))
+    counts = near.groupBy(F.col("route_id").alias("near_id")).agg(F.sum("here").alias("num"))
+    return stops.select("route_id").distinct().join(counts, F.col("route_id").eqNullSafe(F.col("near_id")), "left").select(
+        "route_id", F.coalesce("num", F.lit(0)).alias("num")
+    )
+
+
 # Reference SQL (DuckDB dialect) for the route lines.
 ROUTE_LINES_SQL = """
 WITH s AS (

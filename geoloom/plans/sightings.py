@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,6 +105,27 @@ def sightings_near_point(
     return pts.where(box).where(test).dropDuplicates(["sighting_id"])
 
 
+def sightings_map_tiles(spark: SparkSession, data_dir: str, max_zoom: int = 12) -> DataFrame:
+    """Valid sightings per Web Mercator tile at zooms 0 to ``max_zoom``, with their mean position.
+
+    Points are counted once, at the deepest zoom; a tile's ancestors follow from
+    its numbers, so the other zooms add up tiles, not points.
+    """
+    side = 1 << max_zoom
+    across = (F.col("longitude") + 180) / 360
+    lat = F.radians("latitude")  # by size and sign, as asinh loses digits below zero
+    down = (1 - F.signum("latitude") * F.asinh(F.tan(F.abs(lat))) / math.pi) / 2
+    x, y = (F.least(F.greatest(F.floor(side * v), F.lit(0)), F.lit(side - 1)).cast("int") for v in (across, down))
+    deepest = S.valid_points(S.raw(spark, data_dir)).groupBy(x.alias("x"), y.alias("y")).agg(
+        F.count(F.lit(1)).alias("num"), F.sum("longitude").alias("east"), F.sum("latitude").alias("north")
+    )
+    zooms = deepest.select(F.explode(F.sequence(F.lit(0), F.lit(max_zoom))).alias("zoom"), "*")
+    up = f"{max_zoom} - zoom"
+    tiles = zooms.groupBy("zoom", F.expr(f"shiftright(x, {up})").alias("x"), F.expr(f"shiftright(y, {up})").alias("y"))
+    sums = tiles.agg(F.sum("num").alias("num"), F.sum("east").alias("east"), F.sum("north").alias("north"))
+    return sums.select("zoom", "x", "y", "num", (F.col("east") / F.col("num")).alias("mean_longitude"), (F.col("north") / F.col("num")).alias("mean_latitude"))
+
+
 def _species_rows(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ()) -> DataFrame:
     """One row per sighting_id (coordinates not checked) with a non-null species."""
     raw = S.raw(spark, data_dir).select("sighting_id", "common_name", *columns).dropDuplicates(["sighting_id"])
