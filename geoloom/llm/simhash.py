@@ -115,6 +115,6 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def one_of_each(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Drop rows that repeat both id and text; only such rows are shuffled with their text."""
+    """Drop rows that repeat both id and text; rows are shuffled whole."""
     keyed = docs.withColumn("__key", text_key(F.col(text_col)))
     return keyed.dropDuplicates([id_col, "__key"]).drop("__key")
