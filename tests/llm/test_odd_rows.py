@@ -153,6 +153,58 @@ def test_licences(spark):
                     "a/b/g/COPYING.txt": ("GPL-3.0", None), "a/b/g/h/i": ("GPL-3.0", "a/b/g")}
 
 
+MIT_FILE = """MIT License
+
+Copyright (c) 2024 Jane Doe
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+GPL_HEADER = """# Copyright (C) 2024 Jane Doe
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+
+import os
+"""
+
+
+def test_licence_texts_and_wrapped_headers(spark):
+    """Files as they stand in source trees; the holder is made up for the test."""
+    reserved = "Copyright (c) 2024, Jane Doe. All rights reserved.\n"
+    want = {name: (f"{name}/LICENSE", f"{reserved}\n{text}") for name, (text,) in licenses.licence_texts().items()}
+    files = [(path, text, name) for name, (path, text) in want.items()] + [
+        ("mit/LICENSE", MIT_FILE, "MIT"),
+        ("mit/src/a.c", "int x;", "MIT"),
+        ("b.c", "".join(f" * {line}\n" for line in MIT_FILE.split("\n")) + "int main() { return 0; }\n" * 50, "MIT"),
+        ("c.py", GPL_HEADER.format(3), "GPL-3.0"),
+        ("d.py", GPL_HEADER.format(2), "GPL-2.0"),
+        ("e.py", "Copyright 2024 Jane Doe. Licensed under the MIT License.", "MIT"),
+        ("f.c", "// SPDX-License-Identifier: Zlib", "Zlib"),
+        ("g.c", reserved, "LicenseRef-proprietary"),
+        ("h.txt", "The parser is not licensed under the MIT License.", None),
+    ]
+    rows = licenses.scan(spark.createDataFrame([f[:2] for f in files], "path string, text string")).collect()
+    assert {r["path"]: r["license"] for r in rows} == {path: name for path, _, name in files}
+
+
 def test_empty_vectors(spark):
     assert vectors.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
