@@ -22,7 +22,7 @@ from geoloom.llm.work import slices, text_key
 from geoloom.session import ship_package
 
 ROLL = 16
-CHUNK_WORDS = 4
+CHUNK_WORDS = 2
 MIN_WORDS = 20
 
 _GEAR = np.random.default_rng(16).integers(0, 1 << 16, 256, np.uint16)

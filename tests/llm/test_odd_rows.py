@@ -52,6 +52,14 @@ def test_repeated_passages(docs, none):
     assert left.columns == docs.columns and left.count() == docs.count() and chunks.drop_repeats(none).count() == 0
 
 
+def test_passages_of_51_words_never_stay(spark):
+    words = prose(50, 51 * 800).split()
+    passages = [" ".join(words[i : i + 51]) for i in range(0, len(words), 51)]
+    texts = [*passages, *(f"{prose(51, 9)} {p} {prose(52, 9)}" for p in passages)]
+    rows = chunks.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("id >= 800").collect()
+    assert len(rows) == 800 and min(r["n_removed_words"] for r in rows) > 25
+
+
 def test_common_phrases_stay(spark):
     """Phrases that all occur before, each ending a chunk, but never two in the same order: no passage repeats."""
     phrases = [p for p in (prose(100 + k, 8) for k in range(250)) if len(p) + 1 in chunks.chunk_ends([f"{p} and".encode()])[0]][:31]
