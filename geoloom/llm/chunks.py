@@ -5,7 +5,9 @@ chunk ends.  Chunk ends depend on the text round them alone, so an insertion
 moves no later end and a passage is cut alike wherever it stands.  A few common
 words in a row repeat by chance in any large corpus, so each digest covers a
 stretch: a chunk and those after it until they hold enough words.  The first
-occurrence of a stretch stays, later ones are removed.
+occurrence of a stretch stays, later ones are removed.  In scripts written without
+spaces, such as Chinese, Japanese and Thai, a chunk can end after any character,
+and two characters count as a word.
 """
 
 from __future__ import annotations
@@ -28,13 +30,27 @@ MIN_WORDS = 20
 _GEAR = np.random.default_rng(16).integers(0, 1 << 16, 256, np.uint16)
 _GEAR[0] = 0  # padding between texts leaves no trace
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+#: Scripts without spaces: Thai, Lao, Tibetan; Burmese; Khmer; kana and ideographs with their compatibility and wide forms.
+_SCRIPTS = ((0xE00, 0x1000), (0x1000, 0x1080), (0x1780, 0x1800), (0x3000, 0xA000), (0xF900, 0xFB00), (0xFF00, 0xFFC0), (0x20000, 0x32000))
+_UNSPACED = np.zeros(1 << 16, bool)  # by a character's first two bytes, which 64 characters in a row share
+for _low, _high in _SCRIPTS:
+    for _code in range(_low, _high, 64):
+        _UNSPACED[int.from_bytes(chr(_code).encode()[:2], "big")] = True
+_LEAD = _UNSPACED.reshape(256, 256).any(axis=1)
+
+
+def unspaced_ends(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts without spaces end: the places of their last bytes."""
+    at = np.flatnonzero(_LEAD[data[:-1]])
+    at = at[_UNSPACED[data[at].astype(np.uint16) << 8 | data[at + 1]]]
+    return at + np.where(data[at] >= 0xF0, 3, 2)
 
 
 def chunk_ends(bodies: list[bytes], chunk_words: int = CHUNK_WORDS) -> list[np.ndarray]:
     """Where each text's chunks end, as byte offsets; an empty text has none.
 
-    Chunks hold ``chunk_words`` words on average and end with white space or
-    with the text.
+    Chunks hold ``chunk_words`` words on average and end with white space, with
+    a character of a script without spaces, or with the text.
     """
     gap = bytes(ROLL)
     data = np.frombuffer(gap + gap.join(bodies), np.uint8)
@@ -43,6 +59,9 @@ def chunk_ends(bodies: list[bytes], chunk_words: int = CHUNK_WORDS) -> list[np.n
         rolled[reach:] += rolled[:-reach] << reach
         reach *= 2
     cuts = np.flatnonzero(_SPACE[data] & (rolled < (1 << 16) // chunk_words)) + 1
+    others = unspaced_ends(data)
+    if len(others):
+        cuts = np.union1d(cuts, others[rolled[others] < (1 << 16) // (2 * chunk_words)] + 1)
     sizes = np.array([len(b) for b in bodies], np.int64)
     starts = np.cumsum(sizes + ROLL) - sizes
     first, last = np.searchsorted(cuts, starts, "right"), np.searchsorted(cuts, starts + sizes, "left")
@@ -55,11 +74,12 @@ def stretches(body: bytes, ends: np.ndarray, min_words: int) -> tuple[np.ndarray
     A stretch is the shortest row of chunks with at least ``min_words`` words;
     the last chunks of a text, which have too few words after them, start none.
     """
-    space = _SPACE[np.frombuffer(body, np.uint8)]
+    data = np.frombuffer(body, np.uint8)
+    space = _SPACE[data]
     word_starts = np.flatnonzero(~space & np.append(True, space[:-1])[: len(space)])
     limits = np.append(0, ends)
-    words = np.searchsorted(word_starts, limits)
-    until = np.searchsorted(words, words[:-1] + min_words)
+    halves = 2 * np.searchsorted(word_starts, limits) + np.searchsorted(unspaced_ends(data), limits)
+    until = np.searchsorted(halves, halves[:-1] + 2 * min_words)
     return limits, until[until < len(limits)]
 
 
@@ -144,8 +164,9 @@ def _without_repeats(docs: DataFrame, id_col: str, text_col: str, min_words: int
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """One row per document: id, text (without passages an earlier document has), n_removed_words.
 
-    A passage of over 50 words that an earlier document holds loses all but a
-    few words at its ends.  Null and empty texts stay; a text that was all
+    A passage of over 50 words (100 characters in scripts without spaces) that an
+    earlier document holds loses all but a few words at its ends; removed words are
+    counted by white space.  Null and empty texts stay; a text that was all
     repeats becomes empty; rows that repeat id and text count as one document
     and are cleaned alike.
     """

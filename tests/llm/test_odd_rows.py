@@ -60,6 +60,20 @@ def test_passages_of_51_words_never_stay(spark):
     assert len(rows) == 800 and min(r["n_removed_words"] for r in rows) > 25
 
 
+def test_passages_without_spaces(spark):
+    """Random characters of each script, made up for the test."""
+    rng = np.random.default_rng(53)
+    rows = []
+    for low, high in ((0x4E00, 0x9FFF), (0x3041, 0x3096), (0xE01, 0xE2E), (0x20000, 0x2A000)):
+        first, passage, before, after = ("".join(map(chr, rng.integers(low, high, n))) for n in (150, 200, 170, 130))
+        rows += [(len(rows), first + passage), (len(rows) + 1, before + passage + after)]
+    found = {r["id"]: r["text"] for r in chunks.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i in range(0, len(rows), 2):
+        assert found[i] == rows[i][1]
+        text = found[i + 1]
+        assert text.startswith(rows[i + 1][1][:170]) and text.endswith(rows[i + 1][1][-130:]) and len(text) < 350
+
+
 def test_common_phrases_stay(spark):
     """Phrases that all occur before, each ending a chunk, but never two in the same order: no passage repeats."""
     phrases = [p for p in (prose(100 + k, 8) for k in range(250)) if len(p) + 1 in chunks.chunk_ends([f"{p} and".encode()])[0]][:31]
