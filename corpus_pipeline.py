@@ -2,7 +2,7 @@
 
 Each stage reads what the one before it wrote:
 
-1. language: documents without a recognisable language go;
+1. language: documents without any letter go;
 2. near duplicates: one document of each SimHash group stays;
 3. repeated passages: text that an earlier document has is cut out;
 4. benchmark passages: documents that hold one go;
@@ -22,7 +22,11 @@ from geoloom.llm.work import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language the model, trained on the labelled ones, can tell."""
+    """Drop documents whose text is null or has no letter.
+
+    The model, trained on the labelled documents, gives every other text a
+    language, so random letters or hex dumps stay.
+    """
     rated = language.identify(docs, language.train(docs))
     return rated.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
