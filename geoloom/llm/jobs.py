@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoloom.llm import chat, chunks, decontaminate, language, packing, quality, records, simhash, vectors
+from geoloom.llm import centroids, chat, chunks, decontaminate, exact, infill, language, packing, quality, records, simhash, vectors
 from geoloom.session import work_path
 
 SEQUENCE_TOKENS = 4096
@@ -101,3 +101,28 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.read(spark, path).select(
         F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding of 64 components, with squared distances and each final centroid's digest."""
+    start = F.sha2(F.concat(F.lit("3:"), F.col("id")), 256)
+    assigned, ends = centroids.clusters(table(spark, data_dir, "embeddings"), k=8, rounds=10, start_order=start, dims=64)
+    ends = ends.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    return assigned.withColumnRenamed("id", "vec_id").join(F.broadcast(ends), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of equal texts, and which of them stays."""
+    found = exact.duplicates(table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, summed up with the original rebuilt from it."""
+    return infill.fill_in_middle(table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"), F.sha2(infill.restored(), 256).alias("restored_sha256"),
+    )
