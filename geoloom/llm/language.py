@@ -90,16 +90,16 @@ def fit(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs: i
     return Model(languages, {w: params[w] for w in WIDTHS}, params["dense"], params["bias"])
 
 
-def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", per_language: int = 1000, windows: int = 3) -> Model:
+def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", per_language: int = 1000, windows: int = 3) -> Model | None:
     """Fit a model on about ``per_language`` documents of each language, ``windows`` windows from anywhere in each.
 
-    Rows without a language or text are no examples.  Documents are picked by a
-    hash of their id; what reaches Spark's driver is bounded by the parameters.
+    Rows without a language or text are no examples; without any example there is
+    no model.  Documents are picked by a hash of their id; what reaches Spark's driver is bounded by the parameters.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).cast("binary").alias("body"))
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn from")
+        return None
     rates = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, per_language / n)])
     picked = rows.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) / 1e6 < rates[F.col("lang")])
     spare = F.greatest(F.length("body") - WINDOW, F.lit(0)) + 1
@@ -126,14 +126,17 @@ def scores(model: Model, tables: tuple[np.ndarray, np.ndarray], bodies: list[byt
     return _softmax(sums / counts[:, None])
 
 
-def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: Model | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with lang_pred and score added, replacing columns of those names.
 
     Texts that are null or have no letter get ``und`` and score 0.  Every byte
-    of every other text is read.
+    of every other text is read.  Without a model these get null and score 0.
     """
     ship_package(docs.sparkSession)
     names = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    if model is None:
+        lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+        return docs.select(*names, F.when(~lettered, UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     rows = docs.select(*names, F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col).cast("binary")).alias("__body"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -89,12 +89,15 @@ def _rows(docs: DataFrame, text_col: str, length_col: str, *others) -> DataFrame
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", length_col: str = "n_chars", label_col: str = "quality", sample: int = 6000) -> Model:
-    """Fit on about ``sample`` labelled documents, picked by a hash of their id; null labels are left out."""
+    """Fit on about ``sample`` labelled documents, picked by a hash of their id.
+
+    Null labels are left out; without any label the model scores every text 0.5.
+    """
     ship_package(labelled.sparkSession)
     labelled = labelled.where(F.col(label_col).isNotNull())
     total = labelled.count()
     if not total:
-        raise ValueError("no labelled text to learn from")
+        return Model(np.zeros(FEATURES), np.ones(FEATURES), 0.0, np.zeros(FEATURES), np.zeros((FEATURES, FACTORS)))
     picked = labelled.where(F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1_000_000)) < sample / total * 1e6).limit(2 * sample)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

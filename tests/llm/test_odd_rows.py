@@ -234,6 +234,18 @@ def test_empty_vectors(spark):
 def test_pipeline_on_odd_rows(spark, docs):
     folder = work_path(spark, "tables")
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
-    # Document 4 loses the passage but for words at its ends, which still hold a benchmark window.
-    assert {r["doc_id"] for r in corpus_pipeline.run(spark, folder).collect()} == {6, 7, None}
+    spark.createDataFrame([(1, PASSAGE), (2, prose(5, 30))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    # Documents 1 and 6 hold benchmark passages; 4 loses its copy of the passage in document 1 before that is checked.
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, folder).collect()} == {4, 7, None}
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "Some words.", None, "x", None), (2, "12", None, None, 2), (3, None, None, None, None)]])
+def test_jobs_without_labels(spark, rows):
+    folder = work_path(spark, "tables")
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    found = {(r["doc_id"], r["lang_pred"], r["score"]) for r in jobs.document_languages(spark, folder).collect()}
+    assert found == ({(1, None, 0.0), (2, "und", 0.0), (3, "und", 0.0)} if rows else set())
+    assert [r["score"] for r in jobs.document_quality(spark, folder).collect()] == [0.5] * len(rows)
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, folder).collect()} == ({1} if rows else set())
