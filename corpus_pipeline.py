@@ -25,25 +25,30 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Drop documents whose text is null or has no letter.
 
     The model, trained on the labelled documents, gives every other text a
-    language, so random letters or hex dumps stay.
+    language, so random letters or hex dumps stay.  So does every text with a
+    letter if no document is labelled.
     """
     rated = language.identify(docs, language.train(docs))
-    return rated.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    return rated.where(~F.col("lang_pred").eqNullSafe(language.UNKNOWN)).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each SimHash group; texts without words form one group."""
     return simhash.drop_near_duplicates(docs, words=3, max_bits=3)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cut out passages that a document with a smaller id has; documents that were nothing else go."""
     return chunks.drop_repeats(docs)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark passage; null and empty texts hold none, an empty benchmark drops nothing."""
     return decontaminate.drop_contaminated(docs, jobs.table(spark, data_dir, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Where each piece of every document stands in the sequences; a null text is an end token alone."""
     return jobs.pack_documents(docs)
 
 
