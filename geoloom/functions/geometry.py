@@ -311,6 +311,20 @@ def edges_touch_box_sql(e: str, xmin: str, ymin: str, xmax: str, ymax: str) -> s
     )
 
 
+def turned_edges_sql(parts: str) -> str:
+    """SQL text: ring edges (ax, ay, bx, by) and ``side``: 1 with the shape on their right, going from a to b, -1 on their left.
+
+    Ring direction does not matter: a part's first ring bounds it from outside, the others are holes.
+    """
+    p = _q(parts)
+    nxt = "r[(i + 1) % size(r)]"
+    cross = f"(r[i].x - r[0].x) * ({nxt}.y - r[0].y) - ({nxt}.x - r[0].x) * (r[i].y - r[0].y)"
+    side = f"-signum(aggregate(sequence(0, size(r) - 1), 0D, (s, i) -> s + {cross})) * IF(k = 0, 1D, -1D)"
+    edges = f"transform(sequence(0, size(r) - 1), i -> named_struct('ax', r[i].x, 'ay', r[i].y, 'bx', {nxt}.x, 'by', {nxt}.y, 'side', _side))"
+    ring = _let("part[k]", "r", _let(side, "_side", edges))
+    return f"flatten(flatten(transform(filter({p}, part -> size(part) > 0), part -> transform(filter(sequence(0, size(part) - 1), k -> size(part[k]) > 0), k -> {ring}))))"
+
+
 def part_firsts_sql(parts: str) -> str:
     """SQL text: first vertex of every part's first ring or line."""
     return f"transform(filter({_q(parts)}, p -> size(p) > 0 AND size(p[0]) > 0), p -> p[0][0])"

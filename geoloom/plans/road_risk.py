@@ -76,9 +76,9 @@ SCORE_TERMS = (
     ("service_stations", 0.0, 59.0, 0.5, True),
     ("speed_limit", 30.0, 130.0, 0.3, False),
     ("max_landslide_class", 1.0, 5.0, 0.6, False),
-    ("ten_year", 0.0, 4.0, 0.4, False),
-    ("fifty", 0.0, 4.0, 0.09, False),
-    ("one_hundred", 0.0, 4.0, 0.07, False),
+    ("ten_year_tiles", 0.0, 4.0, 0.4, False),
+    ("fifty_tiles", 0.0, 4.0, 0.09, False),
+    ("one_hundred_tiles", 0.0, 4.0, 0.07, False),
 )
 
 PROFILE_FEATURES = (
@@ -189,12 +189,16 @@ def building_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_centroid(b).select("building_id", "area", "cx", "cy")
 
 
+def residential_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """building_id, area, cx, cy of every residential footprint, wherever it lies."""
+    b = Z.with_geometry(table(spark, data_dir, "buildings").where(F.col("class").isin(*RESIDENTIAL_CLASSES)))
+    g = F.col("geometry")
+    return _with_centroid(b.where(G.is_areal(g) & G.is_nonempty(g))).select("building_id", "area", "cx", "cy")
+
+
 def buildings_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residential buildings per study-area region, by centroid strictly inside."""
-    b = table(spark, data_dir, "buildings").where(F.col("class").isin(*RESIDENTIAL_CLASSES))
-    b = Z.with_geometry(b)
-    g = F.col("geometry")
-    cents = _with_centroid(b.where(G.is_areal(g) & G.is_nonempty(g))).select("building_id", "area", "cx", "cy")
+    cents = residential_centroids(spark, data_dir)
     regions = Z.regions(Z.zones(spark, data_dir)).select("zone_id", "name", "geometry")
     hits = points_in_polygons(cents.where(F.col("cx").isNotNull()), regions.select("zone_id", "geometry"), keep=["zone_id"], x="cx", y="cy", boundary=False)
     agg = hits.groupBy("zone_id").agg(F.count(F.lit(1)).alias("res_building"), F.sum("area").alias("total_area"))
@@ -344,10 +348,12 @@ def cell_feature_table(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAU
 # ----------------------------------------------------------- raster features
 
 
-def _flood_files(spark: SparkSession, data_dir: str, periods: tuple[int, ...]) -> DataFrame:
+def flood_files(spark: SparkSession, data_dir: str, periods: tuple[int, ...] | None = None) -> DataFrame:
+    """Flood rasters with their return period, of the given periods or of any."""
     c = R.tif_only(R.catalog(spark, data_dir))
     c = c.where(F.col("path").startswith("hazard/flood/") | F.col("path").contains("/hazard/flood/"))
-    return c.withColumn("return_period", R.return_period()).where(F.col("return_period").isin(*periods))
+    chosen = F.col("return_period").isin(*periods) if periods else F.col("return_period").isNotNull()
+    return c.withColumn("return_period", R.return_period()).where(chosen)
 
 
 def _landslide_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,7 +387,7 @@ def cell_flood_counts(
     A road cell with no pixel centre of a kept period gets one row with a null
     period and zero counts.
     """
-    px = _pixel_cells(_flood_files(spark, data_dir, periods), grid, keep=("return_period",))
+    px = _pixel_cells(flood_files(spark, data_dir, periods), grid, keep=("return_period",))
     per_tile = px.groupBy("q", "r", "return_period", "path", "tile_x", "tile_y").agg(
         F.sum(F.col("valid").cast("long")).alias("n")
     )
@@ -396,11 +402,17 @@ def cell_flood_counts(
     return hit.select("q", "r", F.col("return_period").cast("int"), "flood_pixels", "flood_tiles").unionByName(empty)
 
 
-def cell_flood_pivot(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID, cells: DataFrame | None = None) -> DataFrame:
-    """One column of valid flood pixels per scored return period, per road cell."""
+def _flood_features(spark: SparkSession, data_dir: str, grid: HexGrid, cells: DataFrame | None = None) -> DataFrame:
+    """Valid flood pixels and the tiles that hold them, as columns per scored return period."""
     counts = cell_flood_counts(spark, data_dir, grid, cells=cells)
-    wide = counts.groupBy("q", "r").pivot("return_period", [p for p, _ in FLOOD_PERIODS]).agg(F.sum("flood_pixels"))
-    return wide.select("q", "r", *[F.col(str(p)).cast("bigint").alias(name) for p, name in FLOOD_PERIODS])
+    wide = counts.groupBy("q", "r").pivot("return_period", [p for p, _ in FLOOD_PERIODS]).agg(F.sum("flood_pixels").alias("pixels"), F.sum("flood_tiles").alias("tiles"))
+    features = [F.col(f"{p}_{kind}").cast("bigint").alias(name + end) for kind, end in (("pixels", ""), ("tiles", "_tiles")) for p, name in FLOOD_PERIODS]
+    return wide.select("q", "r", *features)
+
+
+def cell_flood_pivot(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
+    """One column of valid flood pixels per scored return period, per road cell."""
+    return _flood_features(spark, data_dir, grid).select("q", "r", *[name for _, name in FLOOD_PERIODS])
 
 
 # ------------------------------------------------------------------ scoring
@@ -412,7 +424,7 @@ def cell_features(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GR
     return (
         cell_feature_table(spark, data_dir, grid, cells)
         .join(cell_landslide_max(spark, data_dir, grid, cells), ["q", "r"], "left")
-        .join(cell_flood_pivot(spark, data_dir, grid, cells), ["q", "r"], "left")
+        .join(_flood_features(spark, data_dir, grid, cells), ["q", "r"], "left")
     )
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoloom.functions import buffers
 from geoloom.functions import geometry as G
 from geoloom.functions import text as T_text
+from geoloom.operators.density import density_clusters
 from geoloom.session import work_path
 from geoloom.sources import csv as csv_io
 from geoloom.sources import geoparquet
@@ -21,6 +22,9 @@ WINDOW = (-112.473156, 33.179649, -111.502991, 33.868652)
 NEAR_CENTRE = (-73.96969, 40.749244)
 NEAR_RADIUS = 0.25
 
+# Size of a species sketch, as a power of two: its estimates are off by 1.6 % as a rule, and near exact below some hundred species.
+SKETCH_BITS = 12
+
 
 def sightings_global_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """raw_rows (copies included), distinct_ids and num (valid sightings).
@@ -55,20 +59,24 @@ def sightings_quarantine(spark: SparkSession, data_dir: str, out: str | None = N
     return spark.read.parquet(out)
 
 
-def _unit_hash(cols: list, seed: int):
-    h = F.xxhash64(*cols, F.lit(seed))
+def _unit_hash(*cols) -> Column:
+    h = F.xxhash64(*cols)
     return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
 
 
 def sightings_sample(spark: SparkSession, data_dir: str, fraction: float = 0.001, seed: int = 7) -> DataFrame:
-    """Seeded Bernoulli sample of raw rows, independent of partitioning.
+    """Seeded Bernoulli sample of raw rows: the same rows however the table is stored.
 
-    A row is kept when a 64-bit hash of its place in the table's files and the
-    seed, scaled to [0, 1), falls below ``fraction``: equal rows are drawn
-    apart, and the same seed and files always give the same rows.
+    Copies of a sighting are drawn apart: the k-th one stays when a hash of the
+    id, k and the seed, scaled to [0, 1), falls below ``fraction``.  How many stay
+    is settled on ids alone; only rows with a chosen id are then numbered.
     """
-    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
-    return S.raw(spark, data_dir).where(_unit_hash(place, seed) < F.lit(fraction))
+    raw = S.raw(spark, data_dir)
+    drawn = F.filter(F.sequence(F.lit(1).cast("long"), "count"), lambda k: _unit_hash("sighting_id", k, F.lit(seed)) < fraction)
+    chosen = raw.groupBy("sighting_id").count().select("sighting_id", drawn.alias("_drawn")).where(F.size("_drawn") > 0)
+    copies = Window.partitionBy("sighting_id").orderBy(F.xxhash64(*raw.columns))
+    rows = raw.join(chosen, "sighting_id").withColumn("_copy", F.row_number().over(copies).cast("long"))
+    return rows.where(F.array_contains("_drawn", F.col("_copy"))).select(raw.columns)
 
 
 def sightings_in_window(
@@ -105,17 +113,22 @@ def sightings_near_point(
     return pts.where(box).where(test).dropDuplicates(["sighting_id"])
 
 
+def _map_tile(zoom: int) -> tuple[Column, Column]:
+    """Numbers across and down of the Web Mercator tile that holds a position."""
+    side = 1 << zoom
+    across = (F.col("longitude") + 180) / 360
+    lat = F.radians("latitude")  # by size and sign, as asinh loses digits below zero
+    down = (1 - F.signum("latitude") * F.asinh(F.tan(F.abs(lat))) / math.pi) / 2
+    return tuple(F.least(F.greatest(F.floor(side * v), F.lit(0)), F.lit(side - 1)).cast("int") for v in (across, down))
+
+
 def sightings_map_tiles(spark: SparkSession, data_dir: str, max_zoom: int = 12) -> DataFrame:
     """Valid sightings per Web Mercator tile at zooms 0 to ``max_zoom``, with their mean position.
 
     Points are counted once, at the deepest zoom; a tile's ancestors follow from
     its numbers, so the other zooms add up tiles, not points.
     """
-    side = 1 << max_zoom
-    across = (F.col("longitude") + 180) / 360
-    lat = F.radians("latitude")  # by size and sign, as asinh loses digits below zero
-    down = (1 - F.signum("latitude") * F.asinh(F.tan(F.abs(lat))) / math.pi) / 2
-    x, y = (F.least(F.greatest(F.floor(side * v), F.lit(0)), F.lit(side - 1)).cast("int") for v in (across, down))
+    x, y = _map_tile(max_zoom)
     deepest = S.valid_points(S.raw(spark, data_dir)).groupBy(x.alias("x"), y.alias("y")).agg(
         F.count(F.lit(1)).alias("num"), F.sum("longitude").alias("east"), F.sum("latitude").alias("north")
     )
@@ -126,6 +139,30 @@ def sightings_map_tiles(spark: SparkSession, data_dir: str, max_zoom: int = 12)
     return sums.select("zoom", "x", "y", "num", (F.col("east") / F.col("num")).alias("mean_longitude"), (F.col("north") / F.col("num")).alias("mean_latitude"))
 
 
+def map_tile_species_richness(spark: SparkSession, data_dir: str, max_zoom: int = 12, out: str | None = None) -> DataFrame:
+    """Estimated number of species per Web Mercator tile at zooms 0 to ``max_zoom``.
+
+    One sketch per tile of the deepest zoom goes to the folder ``out``, beside those
+    of earlier deliveries, and all sketches there are united, upwards as well.  So a
+    new delivery updates the map without a look at earlier sightings, and rows
+    that come again change nothing.  Use one folder for one ``max_zoom``.
+    """
+    out = out or work_path(spark, "tile_species")
+    x, y = _map_tile(max_zoom)
+    seen = S.with_species(S.located(S.raw(spark, data_dir), ["common_name"])).where("species is not null")
+    seen.groupBy(x.alias("x"), y.alias("y")).agg(F.hll_sketch_agg("species", SKETCH_BITS).alias("sketch")).write.mode("append").parquet(out)
+    zooms = spark.read.parquet(out).select(F.explode(F.sequence(F.lit(0), F.lit(max_zoom))).alias("zoom"), "*")
+    up = f"{max_zoom} - zoom"
+    tiles = zooms.groupBy("zoom", F.expr(f"shiftright(x, {up})").alias("x"), F.expr(f"shiftright(y, {up})").alias("y"))
+    return tiles.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("num_species"))
+
+
+def sighting_clusters(spark: SparkSession, data_dir: str, metres: float = 5000.0, minimum: int = 10) -> DataFrame:
+    """Where sightings concentrate: a cluster for every sighting that has ``minimum`` others near, or lies at such a one."""
+    found = density_clusters(S.valid_points(S.raw(spark, data_dir)), metres, minimum, "sighting_id")
+    return found.withColumnRenamed("id", "sighting_id")
+
+
 def _species_rows(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ()) -> DataFrame:
     """One row per sighting_id (coordinates not checked) with a non-null species."""
     raw = S.raw(spark, data_dir).select("sighting_id", "common_name", *columns).dropDuplicates(["sighting_id"])

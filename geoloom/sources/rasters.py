@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
+from geoloom.operators.spatial_join import points_in_polygons
 from geoloom.session import table
 
 TILE = 256
@@ -99,6 +100,43 @@ def tiles(df: DataFrame, size: int = TILE, band: int = 0, keep: tuple[str, ...]
     )
 
 
+def tile_boxes(heads: DataFrame, size: int = TILE) -> DataFrame:
+    """The tiles of :func:`tiles` by header alone: path, tile_x, tile_y and footprint, without pixels."""
+    for axis, cells in (("tile_x", "width"), ("tile_y", "height")):
+        heads = heads.where(F.col(cells) > 0).withColumn(axis, F.explode(F.sequence(F.lit(0), F.floor((F.col(cells) - 1) / size).cast("int"))))
+    left, top = F.col("tile_x") * size, F.col("tile_y") * size
+    return heads.select(
+        "path", "tile_x", "tile_y",
+        (F.col("x0") + left * F.col("pixel_width")).alias("xmin"), (F.col("y0") - F.least(top + size, "height") * F.col("pixel_height")).alias("ymin"),
+        (F.col("x0") + F.least(left + size, "width") * F.col("pixel_width")).alias("xmax"), (F.col("y0") - top * F.col("pixel_height")).alias("ymax"),
+    )
+
+
+def _pixel_at(offset: Column, size: Column) -> Column:
+    """Number of the pixel that holds an offset from the raster's edge; a pixel has its near edge and not its far one."""
+    n = F.floor(offset / size)  # may round to a neighbour
+    return n + F.when(offset < n * size, -1).when(offset >= (n + 1) * size, 1).otherwise(0)
+
+
+def values_at(points: DataFrame, files: DataFrame, at: tuple[str, str] = ("longitude", "latitude"), keep: tuple[str, ...] = (), size: int = TILE) -> DataFrame:
+    """Inner join of points with the pixels that hold them: adds path, ``keep``, nodata and value (of band 0).
+
+    A point is matched with the rasters whose ground rectangle holds it, its pixel
+    follows by arithmetic, and an equi-join on the tile picks the value, so no
+    pixel becomes a row.  Pixels include their west and north edges.
+    """
+    heads = footprint_geometry(files.select("path", *keep, "width", "height", "x0", "y0", "pixel_width", "pixel_height"))
+    header = ["path", *keep, "width", "height", "x0", "y0", "pixel_width", "pixel_height"]
+    hits = points_in_polygons(points, heads, keep=header, x=at[0], y=at[1], boundary=True)
+    hits = hits.withColumn("_i", _pixel_at(F.col(at[0]) - F.col("x0"), F.col("pixel_width"))).withColumn("_j", _pixel_at(F.col("y0") - F.col(at[1]), F.col("pixel_height")))
+    hits = hits.where((F.col("_i") >= 0) & (F.col("_j") >= 0) & (F.col("_i") < F.col("width")) & (F.col("_j") < F.col("height")))
+    hits = hits.select(*points.columns, "path", *keep, "_i", "_j", F.floor(F.col("_i") / size).cast("int").alias("tile_x"), F.floor(F.col("_j") / size).cast("int").alias("tile_y"))
+    pixels = tiles(files, size=size).select("path", "tile_x", "tile_y", "tile_w", "nodata", "pixels")
+    place = (F.col("_j") - F.col("tile_y") * size) * F.col("tile_w") + F.col("_i") - F.col("tile_x") * size
+    found = hits.join(pixels, ["path", "tile_x", "tile_y"])
+    return found.select(*points.columns, "path", *keep, "nodata", F.get("pixels", place.cast("int")).alias("value"))
+
+
 def valid_pixel(v: Column, nodata: Column, zero_is_nodata: bool = False) -> Column:
     """A pixel value is valid when not null, not the declared no-data value (and not 0)."""
     ok = v.isNotNull() & (nodata.isNull() | (v != nodata))

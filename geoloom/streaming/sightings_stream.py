@@ -2,9 +2,8 @@
 
 Arrivals are Parquet files with the raw export's columns, dropped into a
 folder in any order.  There is no watermark, so no row is dropped for being
-late: the append job skips sightings that its outputs already hold, and the count
-job remembers every counted id in its state store (use the RocksDB store for long
-streams).
+late: both jobs remember every id in their state store (use the RocksDB store for
+long streams), and drop copies that arrive later.
 
 Sinks are written from ``foreachBatch`` into one folder per batch id with
 overwrite, so a batch replayed after a restart replaces its own output: with
@@ -60,21 +59,14 @@ def start_observations_append(
     """Start the stream that keeps the typed observations table current.
 
     Valid rows go to ``target`` and rows with bad coordinates to
-    ``quarantine``; progress lives in ``checkpoint``.  A copy of a sighting that
-    another batch stored is skipped; a batch that runs again ignores its own
-    earlier output and replaces it.
+    ``quarantine``; progress lives in ``checkpoint``.  The state store remembers every
+    id, so a copy that arrives in a later batch is dropped without reading the
+    outputs; a batch that runs again replaces its own earlier output.
     Returns the running ``StreamingQuery``.
     """
-    typed = S.with_coordinates(arrivals(spark, source_dir, max_files))
-    ids = "sighting_id bigint"
-    for path in (target, quarantine):  # so that the first batch has something to compare with
-        _write_batch(spark.createDataFrame([], ids), path, -1)
+    typed = S.with_coordinates(arrivals(spark, source_dir, max_files).dropDuplicates(["sighting_id"]))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        for path in (target, quarantine):
-            stored = batch.sparkSession.read.schema(f"{ids}, batch_id bigint").parquet(path)
-            batch = batch.join(stored.where(F.col("batch_id") != batch_id), "sighting_id", "left_anti")
-        batch = batch.dropDuplicates(["sighting_id"])
         batch.persist()
         good = batch.where(F.col("reject_reason").isNull()).select(
             "sighting_id",
@@ -100,7 +92,8 @@ def start_observations_append(
 def read_observations(spark: SparkSession, target: str) -> DataFrame:
     """The observations table the stream keeps: one row per valid sighting."""
     columns = "sighting_id bigint, longitude double, latitude double, observed_at timestamp, common_name string, scientific_name string, loaded_at timestamp"
-    return spark.read.schema(columns).parquet(target)
+    rows = spark.read.schema(columns).parquet(target)
+    return rows.drop("batch_id")  # the folders' key
 
 
 def start_country_counts(

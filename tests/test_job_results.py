@@ -198,7 +198,20 @@ def test_risk_scores_follow_from_the_features(spark, sf_small):
     for name in road_risk.PROFILE_FEATURES:
         v = rows[name].dropna().astype(float)
         assert (profile[f"min_{name}"], profile[f"max_{name}"]) == ((v.min(), v.max()) if len(v) else (None, None))
-    score = sum((1 - w * n if inverted else w * n) for name, lo, hi, w, inverted in road_risk.SCORE_TERMS for n in [((rows[name].astype(float) - lo) / (hi - lo)).fillna(0)])
+    tiles = {(r["q"], r["r"], r["return_period"]): r["flood_tiles"] for r in road_risk.cell_flood_counts(spark, sf_small).collect()}
+
+    def part(value, low, high):
+        return 0.0 if value is None or value != value else (float(value) - low) / (high - low)
+
+    score = []
+    for r in rows.itertuples():
+        t10, t50, t100 = (tiles.get((r.q, r.r, p)) for p in (10, 50, 100))
+        score.append(
+            0.3 * part(r.res_building, 0, 21042) + 1 - 0.5 * part(r.emergency_services, 0, 113) + 1 - 0.5 * part(r.service_stations, 0, 59)
+            + 0.3 * part(r.speed_limit, 30, 130) + 0.6 * part(r.max_landslide_class, 1, 5)
+            + 0.4 * part(t10, 0, 4) + 0.09 * part(t50, 0, 4) + 0.07 * part(t100, 0, 4)
+        )
+    assert any(tiles.values())
     got = {(r["q"], r["r"]): r["risk_score"] for r in road_risk.weighted_risk_score(spark, sf_small).collect()}
     assert got == {(q, r): pytest.approx(s) for q, r, s in zip(rows.q, rows.r, score)}
     per_category = Counter()
