@@ -17,10 +17,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoloom.llm.work import slices, text_key
+from geoloom.llm.work import slices
 from geoloom.session import ship_package
 
 ROLL = 16
@@ -84,10 +84,11 @@ def stretches(body: bytes, ends: np.ndarray, min_words: int) -> tuple[np.ndarray
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """A row per stretch: where it starts, its digest, and whether an earlier one in the same slice has that digest.
+    """A row per stretch: the number of its first chunk, and its digest.
 
-    Only one row per digest and slice still has to be compared with other
-    slices, so a passage that is everywhere gathers few rows under its digest.
+    The number is inverted (so negative) if an earlier stretch in the same slice
+    has that digest.  Only one row per digest and slice still has to be compared
+    with other slices, so a passage that is everywhere gathers few rows.
     """
     digest = xxhash.xxh64_intdigest
     for whole in batches:
@@ -99,35 +100,47 @@ def _occurrences(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[
                 continue
             spans = ((t, zip(limits.tolist(), limits[until].tolist())) for t, (limits, until) in zip(bodies, found, strict=True))
             digests = np.array([digest(t[i:j].strip()) for t, span in spans for i, j in span], np.uint64).view(np.int64)
-            row = np.repeat(np.arange(len(bodies)), counts)
-            at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-            no_id = b.column("id").is_null().to_numpy(zero_copy_only=False)
-            ids, keys = b.column("id").fill_null(0).to_numpy(), b.column("text_key").to_numpy()
-            chunks = np.stack([digests, no_id[row], ids[row], keys[row], at])
-            order = np.lexsort(chunks[::-1])
-            chunks, row = chunks[:, order], row[order]
-            new = np.append(True, (chunks[:, 1:] != chunks[:, :-1]).any(axis=0))  # rows that repeat a document add nothing
-            chunks, row = chunks[:, new], row[new]
-            repeated = np.append(False, chunks[0, 1:] == chunks[0, :-1])
-            yield pa.RecordBatch.from_arrays(
-                [b.column("id").take(pa.array(row)), pa.array(chunks[3]), pa.array(chunks[4], pa.int32()), pa.array(chunks[0]), pa.array(repeated)],
-                ["id", "text_key", "at", "digest", "repeated"],
-            )
+            row = np.repeat(np.arange(len(bodies), dtype=np.int32), counts)
+            at = (np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.int32)
+            no_id, ids = b.column("id").is_null().to_numpy(zero_copy_only=False)[row], b.column("id").fill_null(0).to_numpy()[row]
+            order = np.lexsort([at, ids, no_id, digests])
+            found = [c[order] for c in (digests, no_id, ids, at)]
+            same = [c[1:] == c[:-1] for c in found]
+            new = np.append(True, ~np.all(same, axis=0))  # rows that repeat a document add nothing
+            digests, no_id, ids, at = (c[new] for c in found)
+            at = np.where(np.append(False, same[0])[new], ~at, at)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, mask=no_id), pa.array(at), pa.array(digests)], ["id", "at", "digest"])
+
+
+def _key(id_col: str) -> list[Column]:
+    """The id as two columns without nulls, so that grouping and joining by them need one shuffle."""
+    return [F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("__id"), F.col(id_col).isNull().alias("__no_id")]
 
 
 def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """id, text_key and the numbers (from 0) of the chunks whose stretches repeat an earlier one, for documents that have any.
+    """Stretches that repeat an earlier one, by document: __id, __no_id (see ``_key``) and __repeats.
 
-    Earlier means a smaller id (null last), then text key, then place.
+    A repeat is a number: the upper half of the digest, then the first chunk (from 0)
+    in 32 bits.  Earlier means a smaller id (null last), then place.  Rows of one id
+    count as one document here; digests tell which of their texts has the stretch.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), text_key(F.col(text_col)).alias("text_key"), F.col(text_col).cast("binary").alias("body"))
-    found = rows.mapInArrow(lambda b: _occurrences(b, min_words), "id long, text_key long, at int, digest long, repeated boolean")
-    # Rows already known to repeat are dealt by place, not by digest: no digest is a hot key.
-    dealt = found.withColumn("by", F.when(F.col("repeated"), F.xxhash64("id", "at")).otherwise(F.col("digest")))
-    order = Window.partitionBy("by", "repeated").orderBy(F.col("id").asc_nulls_last(), "text_key", "at")
-    marked = dealt.withColumn("place", F.rank().over(order)).where(F.col("repeated") | (F.col("place") > 1))
-    return marked.groupBy("id", "text_key").agg(F.collect_set("at").alias("chunks"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("body"))
+    found = rows.mapInArrow(lambda b: _occurrences(b, min_words), "id long, at int, digest long")
+    # What already counts as repeated needs no company: mixing in its id and place keeps any digest from being a hot key.
+    # Doing so again restores the digest.
+    mixed = F.when(F.col("at") < 0, F.col("digest").bitwiseXOR(F.xxhash64("id", "at"))).otherwise(F.col("digest"))
+    order = Window.partitionBy("digest").orderBy(F.col("id").asc_nulls_last(), "at")
+    marked = found.withColumn("digest", mixed).withColumn("place", F.rank().over(order)).where("at < 0 or place > 1")
+    first = F.when(F.col("at") < 0, F.bitwise_not("at")).otherwise(F.col("at"))
+    repeat = mixed.bitwiseAND(F.lit(-1 << 32)).bitwiseOR(first.cast("long"))
+    return marked.groupBy(*_key("id")).agg(F.collect_set(repeat).alias("__repeats"))
+
+
+def _is_at(repeat: int, body: bytes, limits: np.ndarray, until: np.ndarray) -> bool:
+    """Whether ``body`` has the stretch that a number of ``repeated_stretches`` names."""
+    at = repeat & 0xFFFFFFFF
+    return at < len(until) and xxhash.xxh64_intdigest(body[limits[at] : limits[until[at]]].strip()) >> 32 == repeat >> 32 & 0xFFFFFFFF
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
@@ -136,28 +149,28 @@ def _cleaned(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.R
         for b in slices(whole, "__body"):
             bodies, texts, lost = b.column("__body").to_pylist(), [], []
             ends = chunk_ends([x or b"" for x in bodies])
-            for body, cuts, chunks in zip(bodies, ends, b.column("__chunks").to_pylist(), strict=True):
+            for body, cuts, repeats in zip(bodies, ends, b.column("__repeats").to_pylist(), strict=True):
                 parts, kept_to, words = [], 0, 0
-                if chunks:
+                if repeats and body:
                     limits, until = stretches(body, cuts, min_words)
                     last = 0
-                    for first in sorted(chunks):  # stretches may overlap
+                    for first in sorted(r & 0xFFFFFFFF for r in repeats if _is_at(r, body, limits, until)):  # stretches may overlap
                         i, j = int(limits[max(first, last)]), int(limits[until[first]])
                         parts.append(body[kept_to:i])
                         kept_to, last, words = j, until[first], words + len(body[i:j].split())
                 texts.append(None if body is None else b"".join([*parts, body[kept_to:]]))
                 lost.append(words)
-            names = [n for n in b.schema.names if n not in ("__body", "__chunks")]
+            names = [n for n in b.schema.names if n not in ("__body", "__repeats")]
             columns = [b.column(n) for n in names] + [pa.array(texts, pa.binary()), pa.array(lost, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, [*names, "__body", "__words"])
 
 
 def _without_repeats(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
     """``docs`` with its text as __body, repeats cut out, and the number of words removed as __words."""
-    chunks = repeated_stretches(docs, id_col, text_col, min_words).select(F.col("id").alias("__id"), F.col("text_key").alias("__key"), F.col("chunks").alias("__chunks"))
-    same = F.col(id_col).cast("long").eqNullSafe(F.col("__id")) & (text_key(F.col(text_col)) == F.col("__key"))
+    repeats = repeated_stretches(docs, id_col, text_col, min_words)
+    same = [mine == F.col(theirs) for mine, theirs in zip(_key(id_col), ("__id", "__no_id"), strict=True)]
     others = [c for c in docs.columns if c != text_col]
-    rows = docs.join(chunks, same, "left").select(*others, F.col(text_col).cast("binary").alias("__body"), "__chunks")
+    rows = docs.join(repeats, same, "left").select(*others, F.col(text_col).cast("binary").alias("__body"), "__repeats")
     return rows.mapInArrow(lambda b: _cleaned(b, min_words), docs.select(others).schema.add("__body", "binary").add("__words", "long"))
 
 
@@ -167,8 +180,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A passage of over 50 words (100 characters in scripts without spaces) that an
     earlier document holds loses all but a few words at its ends; removed words are
     counted by white space.  Null and empty texts stay; a text that was all
-    repeats becomes empty; rows that repeat id and text count as one document
-    and are cleaned alike.
+    repeats becomes empty; rows that repeat an id count as one document: they are
+    cleaned alike, and what only they share stays.
     """
     cleaned = _without_repeats(docs.select(id_col, text_col), id_col, text_col, min_words)
     return cleaned.select(F.col(id_col).cast("long").alias("id"), F.col("__body").cast("string").alias("text"), F.col("__words").alias("n_removed_words"))
