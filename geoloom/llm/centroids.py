@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoloom.llm.work import stored
-from geoloom.session import ship_package
+from geoloom.session import ship_package, stored
 
 #: Integer components stay below this size, so that squared distances fit into 64 bits.
 LARGEST = 1 << 26

@@ -26,8 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoloom.llm.work import slices, stored
-from geoloom.session import ship_package, work_path
+from geoloom.llm.work import slices
+from geoloom.session import ship_package, stored, work_path
 from geoloom.sources.files import opened, qualified
 
 #: Fingerprints that one owner compares at once, on average.

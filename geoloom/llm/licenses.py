@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoloom.llm.work import slices, stored
-from geoloom.session import ship_package
+from geoloom.llm.work import slices
+from geoloom.session import ship_package, stored
 
 RESERVED = "LicenseRef-proprietary"
 _GNU = {"GPL": ("General", ("2.0", "3.0")), "LGPL": ("Lesser General", ("2.1", "3.0")), "AGPL": ("Affero General", ("3.0",))}

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoloom.llm.encoding import encoder
-from geoloom.llm.work import slices, stored
-from geoloom.session import ship_package
+from geoloom.llm.work import slices
+from geoloom.session import ship_package, stored
 
 PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 RANKED_TOGETHER = 500_000  # pieces of one length numbered in one task, about

@@ -19,9 +19,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoloom.llm.components import components
-from geoloom.llm.work import stored, text_key
-from geoloom.session import ship_package
+from geoloom.operators.components import components
+from geoloom.llm.work import text_key
+from geoloom.session import ship_package, stored
 
 SEED = 42
 

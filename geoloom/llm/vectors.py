@@ -19,9 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoloom.llm.components import components
-from geoloom.llm.work import stored
-from geoloom.session import ship_package
+from geoloom.operators.components import components
+from geoloom.session import ship_package, stored
 
 BLOCK_DIMS = 8
 CELL_DIMS = 6  # dimensions of a block whose signs make its cells

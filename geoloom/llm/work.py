@@ -1,4 +1,4 @@
-"""Helpers the operators share: stored intermediate tables, row keys and text batches."""
+"""Helpers the operators share: row keys and text batches."""
 
 from __future__ import annotations
 
@@ -6,23 +6,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from geoloom.session import work_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the cluster's shared folder and read it back.
-
-    Cuts the lineage: a lost executor costs a re-read, not the work behind
-    ``df``, and expensive Python stages run once however often they are used.
-    """
-    spark = df.sparkSession
-    path = work_path(spark, "llm", name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
 
 def text_key(text: Column) -> Column:
     """64-bit content key; with the document id it tells apart rows that repeat an id."""
