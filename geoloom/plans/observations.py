@@ -61,8 +61,8 @@ def observations_per_country(spark: SparkSession, data_dir: str, out: str | None
 
     A point on a border counts for no country, and a point in a hole counts for
     the country filling the hole.  The ranking, with each country's shape, is
-    written as one GeoParquet file to ``out`` (a new or empty folder), and the written
-    file is what is returned, ordered by count descending, then zone_id.
+    written as one GeoParquet file to ``out``, in place of an earlier run's, and the
+    written file is what is returned, ordered by count descending, then zone_id.
     """
     out = out or work_path(spark, "observations_per_country")
     ranked = country_counts(spark, data_dir).withColumn("geometry", G.parse_wkt("geometry_wkt"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from geoloom.functions import geometry as G
 from geoloom.functions.hexgrid import DEFAULT_GRID, HexGrid
 from geoloom.operators.spatial_join import points_in_polygons, shapes_intersecting
-from geoloom.session import table, work_path
+from geoloom.session import dealt_out, table, work_path
 from geoloom.sources import geoparquet
 from geoloom.sources import rasters as R
 from geoloom.sources import zones as Z
@@ -102,7 +102,7 @@ def _area_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def places_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places whose point lies in the study area (boundary in, hole out)."""
-    p = Z.with_geometry(table(spark, data_dir, "places"))
+    p = Z.with_geometry(dealt_out(table(spark, data_dir, "places").select("place_id", "categories", "geometry_wkt")))
     g = F.col("geometry")
     pts = p.where((g["kind"] == "POINT") & G.is_nonempty(g)).select(
         "place_id", F.col("categories.primary").alias("primary"), g["xmin"].alias("longitude"), g["ymin"].alias("latitude")
@@ -140,7 +140,7 @@ def road_max_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _motorways(spark: SparkSession, data_dir: str) -> DataFrame:
     r = table(spark, data_dir, "road_segments").where(F.col("class") == "motorway")
-    r = Z.with_geometry(r)
+    r = Z.with_geometry(dealt_out(r.select("segment_id", "geometry_wkt", "speed_limits")))
     g = F.col("geometry")
     r = r.where(g["kind"].isin("LINESTRING", "MULTILINESTRING") & G.is_nonempty(g))
     return r.select("segment_id", "geometry", max_speed().alias("max_speed"))
@@ -158,7 +158,7 @@ def motorways_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _footprints_in_area(spark: SparkSession, data_dir: str, buildings: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of the buildings that share a point with the study area, with area and centroid."""
-    b = Z.with_geometry(buildings)
+    b = Z.with_geometry(dealt_out(buildings.select(*columns, "geometry_wkt")))
     g = F.col("geometry")
     b = b.where(G.is_areal(g) & G.is_nonempty(g)).select(*columns, "geometry")
     hits = shapes_intersecting(b, _area_polygon(spark, data_dir), keep=[])
@@ -191,7 +191,8 @@ def building_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residential_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """building_id, area, cx, cy of every residential footprint, wherever it lies."""
-    b = Z.with_geometry(table(spark, data_dir, "buildings").where(F.col("class").isin(*RESIDENTIAL_CLASSES)))
+    b = table(spark, data_dir, "buildings").where(F.col("class").isin(*RESIDENTIAL_CLASSES))
+    b = Z.with_geometry(dealt_out(b.select("building_id", "geometry_wkt")))
     g = F.col("geometry")
     return _with_centroid(b.where(G.is_areal(g) & G.is_nonempty(g))).select("building_id", "area", "cx", "cy")
 

@@ -209,7 +209,7 @@ def sightings_to_geoparquet(
 
     Rows with bad coordinates go to a quarantine folder; the valid ones, one
     per sighting_id, are written with a WKB point column named in the ``geo``
-    footer (one file by default), into a new or empty folder.  Returns the file
+    footer, as one file by default, which takes the place of an earlier run's.  Returns the file
     read back: sighting_id, longitude, latitude, observed_at, common_name,
     scientific_name.
     """

@@ -53,6 +53,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def dealt_out(scan: DataFrame) -> DataFrame:
+    """Rows of a table scan, shared out if it has tasks for less than a quarter of the cores.
+
+    For work that costs far more per row than sending it.  A large table's scan has
+    enough tasks, and is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 4 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per Spark context).
 

@@ -24,6 +24,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from geoloom.functions import wkb
 from geoloom.session import ship_package
@@ -88,6 +90,9 @@ def _exists_dir(fs, path: str) -> bool:
     return fs.get_file_info(path).type == pafs.FileType.Directory
 
 
+#: Name of the file in folders that hold one.
+SINGLE_FILE = "data.parquet"
+
 #: What Spark escapes in the names of partition folders, beside control characters.
 _ESCAPED = "\"#%'*/:=?\\\x7f{[]^"
 
@@ -109,6 +114,8 @@ class GeoParquetWriter(DataSourceArrowWriter):
         if self.primary is None:
             self.primary = self.geometry_columns[0]
         self.job = options.get("job_id") or uuid.uuid4().hex
+        self.file_name = options.get("file_name")
+        self.schema = schema
 
     def _metadata(self, stats: dict[str, _FileStats]) -> bytes:
         cols = {}
@@ -129,12 +136,15 @@ class GeoParquetWriter(DataSourceArrowWriter):
         stats: dict = {}
         paths: dict = {}
         held: dict = {}
-        for batch in iterator:
+        batches = list(islice(iterator, 1))
+        if not batches and self.file_name:  # no rows: a file without rows takes the earlier one's place
+            batches = [pa.RecordBatch.from_pylist([], to_arrow_schema(self.schema))]
+        for batch in chain(batches, iterator):
             groups = self._split(batch)
             for key, part in groups:
                 table = self._encode(part, stats.setdefault(key, {c: _FileStats() for c in self.geometry_columns}))
                 if key not in writers:
-                    rel = (f"{self.partition_by}={_escape(key)}/" if self.partition_by else "") + f"part-{attempt}.parquet"
+                    rel = (f"{self.partition_by}={_escape(key)}/" if self.partition_by else "") + (self.file_name or f"part-{attempt}.parquet")
                     tmp = f"{tmp_root}/{rel}"
                     fs.create_dir(tmp.rsplit("/", 1)[0], recursive=True)
                     streams[key] = fs.open_output_stream(tmp)
@@ -225,15 +235,18 @@ def write(
 ) -> None:
     """Write a DataFrame with geometry struct columns as GeoParquet.
 
-    ``files=1`` writes one file (one task); ``partition_by`` gathers each
+    ``files=1`` writes one file, and a rerun replaces it.  All other output needs a new
+    or empty folder, as files of an earlier run are not deleted.  ``partition_by`` gathers each
     key's rows and writes ``key=value`` folders; a key with many rows fills several
     tasks and files.  Without either, every task writes its own file.
     """
     spark = df.sparkSession
     register(spark)
     fs, root = filesystem(qualified(spark, path))
-    if mode == "overwrite" and _exists_dir(fs, root) and fs.get_file_info(pafs.FileSelector(root)):
-        raise FileExistsError(f"{path} is not empty; earlier output is never deleted, name a new folder")
+    single = files == 1 and not partition_by and mode == "overwrite"
+    if mode == "overwrite" and _exists_dir(fs, root):
+        if {f.base_name for f in fs.get_file_info(pafs.FileSelector(root))} - ({SINGLE_FILE} if single else set()):
+            raise FileExistsError(f"{path} holds other files; they are never deleted, name a new folder")
     if partition_by:
         df = df.repartition(files, partition_by) if files else df.hint("rebalance", partition_by)
     elif files:
@@ -241,6 +254,8 @@ def write(
     w = df.write.format(FORMAT).mode(mode).option("path", qualified(spark, path)).option("job_id", uuid.uuid4().hex)
     if partition_by:
         w = w.option("partition_by", partition_by)
+    if single:
+        w = w.option("file_name", SINGLE_FILE)
     w.save()
 
 
