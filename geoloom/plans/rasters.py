@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoloom.functions import geometry as G
 from geoloom.operators.spatial_join import shapes_intersecting
+from geoloom.session import stored, work_path
+from geoloom.sources import geotiff
 from geoloom.sources import rasters as R
 from geoloom.sources import zones as Z
+from geoloom.sources.files import qualified
 
 DEFAULT_FLOOD_PERIODS = (10, 50, 100)
 
@@ -96,6 +100,28 @@ def landslide_raster_tiles(spark: SparkSession, data_dir: str, size: int = R.TIL
     )
 
 
+def raster_tiles_from_files(spark: SparkSession, data_dir: str, source: str, size: int = R.TILE, unread: str | None = None) -> DataFrame:
+    """Tiles of the GeoTIFFs under the folder ``source`` that touch the study area, with the range of their values, per band.
+
+    Files and tiles are chosen by headers; then only chosen tiles are read.  ``.tif``
+    files that can't be read are listed, with the reason, in the folder ``unread``.
+    """
+    heads = stored(geotiff.headers(spark, source), "raster-headers")
+    heads.where("error is not null").select("path", "error").write.parquet(unread or work_path(spark, "unread_rasters"))
+    boxes = R.tile_boxes(heads.where("error is null"), size).withColumn("geometry", G.box_geometry("xmin", "ymin", "xmax", "ymax"))
+    chosen = stored(shapes_intersecting(boxes, Z.study_area(Z.zones(spark, data_dir)), keep=[]).drop("geometry"), "raster-tiles")
+    values = geotiff.tile_values(chosen.repartition("path", "tile_x", "tile_y"), size).join(chosen, ["path", "tile_x", "tile_y"]).join(heads.select("path", "nodata"), "path")
+    valid = F.filter("pixels", lambda v: ~F.isnan(v) & ~v.eqNullSafe(F.col("nodata")))
+    values = G.materialize(values, {"valid": valid})
+    total = F.aggregate("valid", F.lit(0.0), lambda a, v: a + v)
+    n = F.size("valid")
+    root = qualified(spark, source).rstrip("/")
+    return values.select(
+        F.expr(f"substring(path, {len(root) + 2})").alias("path"), "band", "tile_x", "tile_y", "xmin", "ymin", "xmax", "ymax", n.cast("long").alias("valid_pixels"),
+        F.array_min("valid").alias("min_value"), F.array_max("valid").alias("max_value"), F.when(n > 0, total / n).alias("mean_value"),
+    )
+
+
 def band_index(b0: str = "b0", b1: str = "b1", nodata: str = "nodata"):
     """(b1 - b0) / (b1 + b0); null for missing or no-data values or a zero sum."""
     v0, v1, nd = F.col(b0), F.col(b1), F.col(nodata)
