@@ -18,7 +18,7 @@ from geoloom.functions import geometry as G
 from geoloom.functions import grids
 from geoloom.operators import layout as L
 from geoloom.plans.sightings import WINDOW
-from geoloom.session import work_path
+from geoloom.session import stored, work_path
 from geoloom.sources import csv as csv_io
 from geoloom.sources import geoparquet
 from geoloom.sources import sightings as S
@@ -46,9 +46,13 @@ def write_s2_layout(pts: DataFrame, out: str, level: int = 2) -> None:
 
 
 def write_hilbert_layout(pts: DataFrame, out: str, order: int = 10, files: int | None = None) -> None:
-    """Hilbert-ordered copy: range partitions on the curve position, sorted within files."""
+    """Hilbert-ordered copy: range partitions on the curve position, sorted within files.
+
+    Without ``files`` there are at least eight, of up to about a million rows each;
+    ``pts`` is then read once more to count it.
+    """
     spark = pts.sparkSession
-    files = files or spark.sparkContext.defaultParallelism
+    files = files or max(8, -(-pts.count() // 1_000_000))
     ordered = L.hilbert_order(pts, order=order).repartitionByRange(files, "hilbert").sortWithinPartitions("hilbert")
     geoparquet.write(_as_geometry(ordered.drop("hilbert")), out)
     L.record_file_bounds(spark, out)
@@ -73,7 +77,7 @@ def s2_partitioned_copy(spark: SparkSession, data_dir: str, out: str | None = No
 def hilbert_clustered_copy(spark: SparkSession, data_dir: str, out: str | None = None, order: int = 10) -> DataFrame:
     """Rewrite the typed sightings in Hilbert order to a new location and read it back."""
     out = out or work_path(spark, "hilbert_layout")
-    write_hilbert_layout(typed_points(spark, data_dir), out, order)
+    write_hilbert_layout(stored(typed_points(spark, data_dir), "typed_points"), out, order)
     return geoparquet.read_points(spark, out).select("sighting_id", "longitude", "latitude", "common_name")
 
 
@@ -122,7 +126,7 @@ def window_count_by_layout(
     took are written beside the layouts in ``timings``.
     """
     root = out or work_path(spark, "layouts")
-    pts = typed_points(spark, data_dir)
+    pts = stored(typed_points(spark, data_dir), "typed_points")
     xmin, ymin, xmax, ymax = window
     inside = (F.col("longitude") > xmin) & (F.col("longitude") < xmax) & (F.col("latitude") > ymin) & (F.col("latitude") < ymax)
 
