@@ -3,8 +3,9 @@
 Unit vectors with cosine c lie at squared distance 2 - 2c.  A fixed rotation
 spreads that distance evenly over blocks of dimensions, so two linked vectors
 are within their share of it in at least one block.  Each block is range-joined
-on its own: a vector goes to the cell it lies in and to every cell within reach,
-and what meets in a cell is compared in the block first and exactly after that.
+on its own: a vector goes to the cell it lies in and to every cell with a smaller
+number within reach, so two cells meet in one place.  What meets in a cell is
+compared in the block first and exactly after that.
 Pairs are counted where they meet and never written out.
 """
 
@@ -24,7 +25,7 @@ from geoloom.session import ship_package, stored
 
 BLOCK_DIMS = 8
 CELL_DIMS = 6  # dimensions of a block whose signs make its cells
-CELL_ROWS = 2048  # rows of a cell compared in one task; larger cells are dealt out in squares
+CELL_ROWS = 2048  # rows of a cell compared in one task; larger cells are cut into shares
 _TILE = 128
 
 
@@ -37,8 +38,9 @@ def _blocks(dims: int) -> list[slice]:
     return [slice(i, min(i + BLOCK_DIMS, dims)) for i in range(0, dims, BLOCK_DIMS)]
 
 
-def _units(vectors: list[bytes]) -> np.ndarray:
-    x = np.frombuffer(b"".join(vectors), "<f8").reshape(len(vectors), -1)
+def _units(vectors: list[bytes], dims: int) -> np.ndarray:
+    """Unit vectors from their stored components, of 4 or 8 bytes each."""
+    x = np.frombuffer(b"".join(vectors), f"<f{len(vectors[0]) // dims}").astype(np.float64).reshape(len(vectors), dims)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
@@ -48,7 +50,7 @@ def _budgets(dims: int, least: float) -> np.ndarray:
 
 
 def cells(units: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray, np.ndarray, bool]]:
-    """For each block: (block, row numbers, cells, home): the cell a row lies in, then those within reach."""
+    """For each block: (block, row numbers, cells, home): the cell a row lies in, then smaller ones within reach."""
     turned, budgets = units @ _rotation(units.shape[1]), _budgets(units.shape[1], least)
     for k, (block, budget) in enumerate(zip(_blocks(units.shape[1]), budgets, strict=True)):
         part = turned[:, block][:, :CELL_DIMS]
@@ -56,7 +58,7 @@ def cells(units: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray, np
         home = (part > 0) @ powers
         for flip in range(1 << part.shape[1]):  # crossing these borders costs the square of each coordinate
             crossed = (flip & powers) > 0
-            rows = np.flatnonzero((part[:, crossed] ** 2).sum(axis=1) <= budget + 1e-8)
+            rows = np.flatnonzero(((part[:, crossed] ** 2).sum(axis=1) <= budget + 1e-8) & (home ^ flip <= home))
             if len(rows):
                 yield k, rows, home[rows] ^ flip, flip == 0
 
@@ -95,23 +97,29 @@ def _joined(label: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
 
 
 def _compare(table: pa.Table, least: float) -> pa.Table:
-    """Links within one cell: for each home row the copies it links to, and edges that keep its links connected."""
-    homes = table.filter(table["home"])
-    others = table.filter(pc.invert(table["home"]))
-    block = table["block"][0].as_py()
-    node = np.concatenate([homes["node"].to_numpy(), others["node"].to_numpy()])
-    copies = others["copies"].to_numpy()
+    """Links within one cell, or one square of a large one: how many each row has, and edges that keep them connected.
+
+    Pairs without a home row are left to the cells where one of them is at home.
+    """
+    node, copies, home, low = (table[c].to_numpy() for c in ("node", "copies", "home", "low"))
+    units, block = _units(table["vector"].to_pylist(), table["dims"][0].as_py()), table["block"][0].as_py()
+    if table["across"][0] == table["down"][0]:
+        meetings = [(home, home), (home, ~home)]
+    else:
+        meetings = [(home & low, ~low), (~home & low, home & ~low)]
     links, label = np.zeros(len(node), np.int64), np.arange(len(node))
-    if len(homes) and len(others):
-        a, b = _units(homes["vector"].to_pylist()), _units(others["vector"].to_pylist())
-        own, other = node[: len(a)], node[len(a) :]
-        for at in range(0, len(a), _TILE):
-            i, j = _links(a[at : at + _TILE], b, block, least)
-            i = i + at
-            different = own[i] != other[j]
-            i, j = i[different], j[different]
+    for mine, other in meetings:
+        a, b = np.flatnonzero(mine), np.flatnonzero(other)
+        those = units[b]
+        for at in range(0, len(a) if len(b) else 0, _TILE):
+            seen = at if mine is other else 0  # within one set, each pair once
+            i, j = _links(units[a[at : at + _TILE]], those[seen:], block, least)
+            i, j = a[i + at], b[j + seen]
+            if mine is other:
+                i, j = i[i < j], j[i < j]
             np.add.at(links, i, copies[j])
-            label = _joined(label, i, j + len(a))
+            np.add.at(links, j, copies[i])
+            label = _joined(label, i, j)
     told = np.flatnonzero((links > 0) | (label != np.arange(len(node))))
     return pa.table({"a": node[told], "b": node[label[told]], "links": links[told]})
 
@@ -136,6 +144,7 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         F.count("*").alias("copies"), F.min("id").alias("first_id"), F.first("label").alias("label"), F.first("v").alias("v")
     )
     classes = stored(classes, "vector-classes")
+    component = "<f4" if vectors.schema[vector_col].dataType.elementType.typeName() == "float" else "<f8"  # as given
 
     def deal(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,15 +153,14 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
             for n in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == n))
                 raw = part.column("v").flatten().to_numpy().reshape(-1, n)
-                bodies = pa.array([r.tobytes() for r in raw], pa.binary())
+                bodies = pa.array([r.tobytes() for r in raw.astype(component)], pa.binary())
                 for block, at, cell, home in cells(raw / np.linalg.norm(raw, axis=1, keepdims=True), least):
-                    for as_home in (True, False) if home else (False,):
-                        take = pa.array(at)
-                        columns = {"group": part.column("group").take(take), "dims": pa.array(np.full(len(at), n, np.int32)), "block": pa.array(np.full(len(at), block, np.int32)),
-                                   "cell": pa.array(cell.astype(np.int32)), "home": pa.array(np.full(len(at), as_home))}
-                        if whole:
-                            columns |= {"node": part.column("node").take(take), "copies": part.column("copies").take(take), "vector": bodies.take(take)}
-                        yield pa.RecordBatch.from_pydict(columns)
+                    take = pa.array(at)
+                    columns = {"group": part.column("group").take(take), "dims": pa.array(np.full(len(at), n, np.int32)), "block": pa.array(np.full(len(at), block, np.int32)),
+                               "cell": pa.array(cell.astype(np.int32)), "home": pa.array(np.full(len(at), home))}
+                    if whole:
+                        columns |= {"node": part.column("node").take(take), "copies": part.column("copies").take(take), "vector": bodies.take(take)}
+                    yield pa.RecordBatch.from_pydict(columns)
 
     keys = "group long, dims int, block int, cell int, home boolean"
     source = classes.select(F.xxhash64("label").alias("group"), "node", "copies", "v")
@@ -160,12 +168,11 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     counts = source.mapInArrow(lambda b: deal(b, False), keys).groupBy(*cell).count()
     large = stored(counts.where(F.col("count") > CELL_ROWS).select(*cell, F.ceil(F.col("count") / CELL_ROWS).cast("int").alias("cuts")), "large-cells")
     dealt = source.mapInArrow(lambda b: deal(b, True), f"{keys}, node long, copies long, vector binary").join(large, cell, "left")
-    # Of a large cell, each row takes one line of a square of tasks: home rows a row of it, the others a column.
+    # Rows of a large cell are dealt into numbered shares, and each two shares meet in one task.
     cuts = F.coalesce("cuts", F.lit(1))
-    mine, every = F.pmod(F.xxhash64("node"), cuts).cast("int"), F.explode(F.sequence(F.lit(0), cuts - 1))
-    dealt = dealt.select("*", mine.alias("mine"), every.alias("each"))
-    dealt = dealt.withColumn("across", F.when(F.col("home"), F.col("mine")).otherwise(F.col("each"))).withColumn("down", F.when(F.col("home"), F.col("each")).otherwise(F.col("mine")))
-    found = dealt.select(*cell, "across", "down", "home", "node", "copies", "vector").groupBy(*cell, "across", "down").applyInArrow(
+    dealt = dealt.select("*", F.pmod(F.xxhash64("node"), cuts).cast("int").alias("share"), F.explode(F.sequence(F.lit(0), cuts - 1)).alias("each"))
+    dealt = dealt.select(*cell, F.least("share", "each").alias("across"), F.greatest("share", "each").alias("down"), (F.col("share") <= F.col("each")).alias("low"), "home", "node", "copies", "vector")
+    found = dealt.groupBy(*cell, "across", "down").applyInArrow(
         lambda t: _compare(t, least), "a long, b long, links long"
     )
     found = stored(found.groupBy("a", "b").agg(F.sum("links").alias("links")), "vector-links")
