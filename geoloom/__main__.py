@@ -17,9 +17,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from geoloom.plans import basins, homes, imports, layouts, observations, overlays, rasters, road_risk, routes, sightings, species, zones
+from geoloom.plans import basins, footprints, homes, imports, layouts, observations, overlays, rasters, road_risk, routes, sightings, species, zones
 
-MODULES = (observations, sightings, species, zones, basins, routes, rasters, road_risk, homes, overlays, layouts, imports)
+MODULES = (observations, sightings, species, zones, basins, routes, rasters, road_risk, homes, footprints, overlays, layouts, imports)
 
 # Building blocks with the job signature that are not jobs of their own.
 HELPERS = {"basin_docs", "typed_points", "located_in"}

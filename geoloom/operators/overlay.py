@@ -4,8 +4,8 @@ Common area of two shapes
     A vertical line is inside a shape below each edge that bounds it from above, and
     no longer inside below each edge that bounds it from below.  So the common area is
     a signed sum, over pairs of edges, of the area under the lower one of both.  Edges
-    are cut into columns and joined there: no shape is copied whole, and no
-    polygon has to be clipped or rebuilt.
+    are cut into columns, dealt to the rows that their shape's bounds meet, and
+    joined there: no shape is copied whole, and no polygon has to be clipped or rebuilt.
 
 Shares of hexagons
     An edge covers what lies to its right: part of the cells it crosses, and all
@@ -59,14 +59,17 @@ def common_areas(left: DataFrame, right: DataFrame, left_key: str, right_key: st
     errors near 1e-13 times the squared size of the shapes.
     """
     a, b = _edges(left, [left_key], geom), _edges(right, [right_key], geom)
-    n, total = a.select("ax", "bx").union(b.select("ax", "bx")).agg(F.count("*"), F.sum(F.abs(F.col("bx") - F.col("ax")))).first()
-    width = 2.0 ** math.ceil(math.log2(total / n)) if total else 1.0  # about one more row for each edge
-    a, b = _columns(a, width).alias("a"), _columns(b, width).alias("b")
+    sizes = [e.select(F.abs(F.col("bx") - F.col("ax")).alias("w"), (F.col("ymax") - F.col("ymin")).alias("h")) for e in (a, b)]
+    means = sizes[0].union(sizes[1]).agg(F.avg("w"), F.avg("h")).first()
+    width, height = (2.0 ** math.ceil(math.log2(m)) if m else 1.0 for m in means)  # about one more cell each way for each edge
+    rows = F.explode(F.sequence(F.floor(F.col("ymin") / height), F.floor(F.col("ymax") / height)))
+    a, b = (_columns(e, width).withColumn("row", rows).alias(name) for e, name in ((a, "a"), (b, "b")))
     meet = " and ".join(f"a.{v}min <= b.{v}max and b.{v}min <= a.{v}max" for v in "xy")
     start = F.greatest("a.x0", "b.x0", F.col("a.column") * width)
     end = F.least("a.x1", "b.x1", (F.col("a.column") + 1) * width)
-    pairs = a.join(b, (F.col("a.column") == F.col("b.column")) & F.expr(meet)).where(start < end)
     floor = F.greatest("a.ymin", "b.ymin")  # any height gives the same sum; a near one loses no digits
+    same = (F.col("a.column") == F.col("b.column")) & (F.col("a.row") == F.col("b.row"))
+    pairs = a.join(b, same & F.expr(meet)).where((start < end) & (F.col("a.row") == F.floor(floor / height)))  # two shapes meet in one row
     mine = [_height("a", x) - floor for x in (start, end)]
     above = [m - (_height("b", x) - floor) for m, x in zip(mine, (start, end), strict=True)]
     under = (mine[0] + mine[1]) / 2 - _positive(*above)

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
 from geoloom.session import table
-from geoloom.sources import csv as csv_io
-from geoloom.sources import shapefile
+from geoloom.sources import geojson, shapefile
 from geoloom.sources import sightings as S
 
 
@@ -26,9 +25,7 @@ def import_sightings(spark: SparkSession, data_dir: str, source: str, line_break
 
     Set ``line_breaks`` if values hold line breaks: each file is then one task.
     """
-    text = csv_io.read_text_table(spark, source, list(S.RAW_COLUMNS), line_breaks)
-    typed = text.withColumn("sighting_id", F.col("sighting_id").try_cast("bigint")).withColumn("loaded_at", F.col("loaded_at").try_cast("timestamp"))
-    return _saved(spark, typed, data_dir, "sightings")
+    return _saved(spark, S.exported(spark, source, line_breaks), data_dir, "sightings")
 
 
 def import_zones(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
@@ -43,6 +40,4 @@ def import_zones(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
 
 def import_basins(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """Watershed documents from a folder of GeoJSON files, one document a file; its id is a hash of its path."""
-    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*json").text(source, wholetext=True)
-    path = F.col("_metadata.file_path")
-    return _saved(spark, files.select(F.xxhash64(path).alias("doc_id"), path.alias("source_path"), F.col("value").alias("body")), data_dir, "basin_docs")
+    return _saved(spark, geojson.read_files(spark, source), data_dir, "basin_docs")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions import text as T
+from geoloom.sources import csv as csv_io
 
 RAW_COLUMNS = (
     "sighting_id",
@@ -39,6 +40,15 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(f"{data_dir.rstrip('/')}/sightings.parquet")
 
 
+def exported(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Sightings from headered CSV exports; text stays as delivered, the id and arrival time are typed.
+
+    Without ``line_breaks`` in values, large files are split over tasks.
+    """
+    text = csv_io.read_text_table(spark, path, list(RAW_COLUMNS), line_breaks)
+    return text.withColumn("sighting_id", F.col("sighting_id").try_cast("bigint")).withColumn("loaded_at", F.col("loaded_at").try_cast("timestamp"))
+
+
 def with_coordinates(df: DataFrame) -> DataFrame:
     """Add ``longitude``, ``latitude`` and ``reject_reason`` (null when valid)."""
     reason = T.coordinate_reject_reason("anonymized_longitude", "anonymized_latitude")

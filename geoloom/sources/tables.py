@@ -1,16 +1,16 @@
-"""Managed observation tables in the session catalog.
+"""Managed tables of observations and map features in the session catalog.
 
-The table is declared once with a fixed schema (geometry kept as plain
-longitude/latitude doubles), and loads are idempotent: a row is inserted only
-when it is not already there, so a rerun or a restart after a stop leaves
-every row exactly once.  Each insert is one Spark job whose files are
-committed together at its end.
+A table is declared once with a fixed schema (observations as plain
+longitude/latitude doubles, features with a geometry column), and loads are
+idempotent: a row is inserted only when it is not already there, so a rerun or a
+restart after a stop leaves every row exactly once.  Each insert is one Spark
+job whose files are committed together at its end.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OBSERVATIONS_DDL = (
@@ -18,9 +18,19 @@ OBSERVATIONS_DDL = (
     "common_name STRING, scientific_name STRING"
 )
 
+FEATURES_DDL = (
+    "layer STRING, id BIGINT, class STRING, updated_at TIMESTAMP, kind STRING, "
+    "geometry ARRAY<ARRAY<ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>>>"  # parts, rings, vertices
+)
+
 
 def create_observations(spark: SparkSession, name: str) -> None:
-    """Create the observations table with its declared schema if it does not exist.
+    """Create the observations table if it does not exist."""
+    create(spark, name, OBSERVATIONS_DDL)
+
+
+def create(spark: SparkSession, name: str, columns: str) -> None:
+    """Create a managed table with declared columns if it does not exist.
 
     With a session-scoped catalog a managed table's folder outlives the
     session that made it; when the catalog has no such table but its folder
@@ -30,12 +40,12 @@ def create_observations(spark: SparkSession, name: str) -> None:
     if spark.catalog.tableExists(name):
         return
     try:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({OBSERVATIONS_DDL}) USING parquet")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet")
     except PySparkException as err:
         if err.getCondition() != "LOCATION_ALREADY_EXISTS":
             raise
         location = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name.split('.')[-1]}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({OBSERVATIONS_DDL}) USING parquet LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{location}'")
 
 
 def drop(spark: SparkSession, name: str) -> None:
@@ -79,3 +89,26 @@ def append_new(spark: SparkSession, name: str, rows: DataFrame) -> None:
         "sighting_id", "longitude", "latitude", "observed_at", "common_name", "scientific_name"
     )
     new.write.insertInto(name)
+
+
+def _version() -> Column:
+    """Orders the versions of a feature: by time, then by a hash of the content."""
+    return F.struct("updated_at", F.xxhash64("class", "kind", "geometry").alias("content"))
+
+
+def append_newer(spark: SparkSession, name: str, rows: DataFrame) -> None:
+    """Append the versions of features that are newer than those the table ``name`` holds.
+
+    Older ones stay in the table's files, so nothing is rewritten; :func:`newest` reads past them.
+    """
+    key = ["layer", "id"]
+    have = spark.table(name).groupBy(*key).agg(F.max(_version()).alias("_have"))
+    new = rows.withColumn("_version", _version()).join(have, key, "left").where(F.col("_have").isNull() | (F.col("_version") > F.col("_have")))
+    new.select(spark.table(name).columns).write.insertInto(name)
+
+
+def newest(spark: SparkSession, name: str) -> DataFrame:
+    """Every feature's newest version in the table ``name``."""
+    rows = spark.table(name)
+    best = rows.groupBy("layer", "id").agg(F.max_by(F.struct("class", "updated_at", "kind", "geometry"), _version()).alias("_row"))
+    return best.select("layer", "id", "_row.*")
