@@ -81,8 +81,3 @@ def load_features(spark: SparkSession, name: str, delivery: DataFrame, quarantin
     rows = typed.where(readable).select("layer", "id", "class", "updated_at", F.upper(g["kind"]).alias("kind"), g["parts"].alias("geometry"))
     tables.append_newer(spark, name, rows)
     return tables.newest(spark, name)
-
-
-def map_feature_table(spark: SparkSession, data_dir: str, table_name: str) -> DataFrame:
-    """Load places, roads and buildings of a data folder into the managed table ``table_name``; returns its features."""
-    return load_features(spark, table_name, map_features(spark, data_dir))
