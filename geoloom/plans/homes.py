@@ -28,9 +28,8 @@ def region_flood_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     depths = depths.where(R.valid_pixel(F.col("value"), F.col("nodata")) & (F.col("value") > 0) & ~F.isnan("value"))
     depths = depths.groupBy("zone_id", "building_id", "return_period").agg(F.max("value").alias("depth"))
     flooded = depths.groupBy("zone_id", "return_period").agg(F.count("*").alias("flooded"), F.avg("depth").alias("mean_depth"), F.max("depth").alias("max_depth"))
-    periods = files.agg(F.collect_set("return_period").alias("periods"))  # one row
     counts = homes.groupBy("zone_id").agg(F.count("*").alias("homes"))
-    every = regions.select("zone_id", "name").crossJoin(F.broadcast(periods)).select("zone_id", "name", F.explode("periods").alias("return_period"))
+    every = road_risk.in_every_period(regions.select("zone_id", "name"), files)
     return every.join(counts, "zone_id", "left").join(flooded, ["zone_id", "return_period"], "left").select(
         "zone_id", "return_period", "name", F.coalesce("homes", F.lit(0)).alias("homes"), F.coalesce("flooded", F.lit(0)).alias("flooded"), "mean_depth", "max_depth"
     )

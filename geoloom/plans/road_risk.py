@@ -146,13 +146,14 @@ def _motorways(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select("segment_id", "geometry", max_speed().alias("max_speed"))
 
 
-def _motorways_in_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def motorway_lines_in_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """segment_id, geometry and max_speed of the motorway segments that share a point with the study area."""
     return shapes_intersecting(_motorways(spark, data_dir), _area_polygon(spark, data_dir), keep=[])
 
 
 def motorways_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Motorway segments sharing a point with the study area."""
-    m = _motorways_in_area(spark, data_dir)
+    m = motorway_lines_in_area(spark, data_dir)
     return m.select("segment_id", G.vertex_count(F.col("geometry")).alias("vertex_count"), "max_speed")
 
 
@@ -216,7 +217,7 @@ def buildings_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _road_cell_speeds(spark: SparkSession, data_dir: str, grid: HexGrid) -> DataFrame:
     """(q, r, speed_limit) for every cell a motorway in the area touches."""
-    m = _motorways_in_area(spark, data_dir)
+    m = motorway_lines_in_area(spark, data_dir)
     segs = m.select("max_speed", F.explode(F.expr(G.edges_sql("geometry.parts", closed=False))).alias("seg"))
     cand = segs.select("max_speed", "seg", F.explode(F.expr(grid.segment_cells_sql("seg"))).alias("cell"))
     cand = cand.select("max_speed", "seg", F.col("cell.q").alias("q"), F.col("cell.r").alias("r"))
@@ -357,6 +358,12 @@ def flood_files(spark: SparkSession, data_dir: str, periods: tuple[int, ...] | N
     return c.withColumn("return_period", R.return_period()).where(chosen)
 
 
+def in_every_period(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Each row once for every return period among the rasters."""
+    periods = files.agg(F.collect_set("return_period").alias("_periods"))  # one row
+    return rows.crossJoin(F.broadcast(periods)).select(*rows.columns, F.explode("_periods").alias("return_period"))
+
+
 def _landslide_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.tif_only(R.catalog(spark, data_dir)).where(F.col("path").contains("/landslide/"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
-from geoloom.operators.spatial_join import points_in_polygons
+from geoloom.operators.spatial_join import plan_grid, points_in_polygons, shape_cells
 from geoloom.session import table
 
 TILE = 256
@@ -137,6 +137,48 @@ def values_at(points: DataFrame, files: DataFrame, at: tuple[str, str] = ("longi
     return found.select(*points.columns, "path", *keep, "nodata", F.get("pixels", place.cast("int")).alias("value"))
 
 
+def _crossings(start: Column, end: Column, size: Column, count: Column) -> Column:
+    """How far along, from 0 to 1, an edge passes the borders of ``count`` pixels; it runs from one offset to another."""
+    first = F.greatest(F.ceil(F.least(start, end) / size), F.lit(0))
+    last = F.least(F.floor(F.greatest(start, end) / size), count)
+    borders = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+    along = F.transform(borders, lambda k: (k * size - start) / F.nullif(end - start, F.lit(0.0)))
+    return F.filter(along, lambda t: (t > 0) & (t < 1))
+
+
+def stretches(lines: DataFrame, files: DataFrame, key: str, geom: str = "geometry") -> DataFrame:
+    """Edges of lines, cut wherever they pass from one pixel of a raster to the next.
+
+    Returns ``key``, ``edge`` and ``stretch`` (numbers), the edge's ends ax, ay, bx, by
+    (smaller one first, so a line's direction doesn't matter), ``part`` (the share of the
+    edge) and its middle x, y.  The middle lies in the same pixels as the whole stretch,
+    also where rasters of different pixels overlap.  Edges away from all rasters are
+    left out.  Rasters alike in position and shape are cut by once.
+    """
+    header = ["width", "height", "x0", "y0", "pixel_width", "pixel_height"]
+    heads = footprint_geometry(files.select(*header).distinct(), "_ground").select(*header, "_ground")
+    cell = plan_grid(heads, "_ground").cell
+    pairs = shape_cells(lines.select(key, F.col(geom).alias("_line")), "_line", cell).join(shape_cells(heads, "_ground", cell), ["gx", "gy"])
+    for g, low, high in (("gx", "xmin", "xmax"), ("gy", "ymin", "ymax")):
+        corner = F.greatest(F.col(f"_line.{low}"), F.col(f"_ground.{low}"))  # a pair meets in the one cell that holds it
+        pairs = pairs.where((F.floor(corner / cell) == F.col(g)) & (corner <= F.least(F.col(f"_line.{high}"), F.col(f"_ground.{high}"))))
+    edges = pairs.select(key, *header, F.posexplode(F.expr(G.edges_sql("_line.parts", closed=False))).alias("edge", "e"))
+    a, b = F.struct("e.ax", "e.ay"), F.struct("e.bx", "e.by")
+    ends = [F.when(a <= b, F.col(f"e.{p}")).otherwise(F.col(f"e.{q}")).alias(p) for p, q in (("ax", "bx"), ("ay", "by"), ("bx", "ax"), ("by", "ay"))]
+    edges = edges.select(key, "edge", *header, *ends)
+    across = _crossings(F.col("ax") - F.col("x0"), F.col("bx") - F.col("x0"), F.col("pixel_width"), F.col("width"))
+    down = _crossings(F.col("y0") - F.col("ay"), F.col("y0") - F.col("by"), F.col("pixel_height"), F.col("height"))
+    names = [key, "edge", "ax", "ay", "bx", "by"]
+    cuts = edges.groupBy(*names).agg(F.flatten(F.collect_set(F.concat(across, down))).alias("cuts"))
+    cuts = cuts.select(*names, F.array_sort(F.array_distinct(F.concat("cuts", F.array(F.lit(0.0), F.lit(1.0))))).alias("cuts"))
+    ranges = F.arrays_zip(F.expr("slice(cuts, 1, size(cuts) - 1)").alias("start"), F.expr("slice(cuts, 2, size(cuts) - 1)").alias("end"))
+    parts = cuts.select(*names, F.posexplode(ranges).alias("stretch", "s")).withColumn("part", F.col("s.end") - F.col("s.start"))
+    middle = (F.col("s.start") + F.col("s.end")) / 2
+    span = F.greatest(F.col("bx") - F.col("ax"), F.abs(F.col("by") - F.col("ay")))
+    parts = parts.where(F.col("part") * span > 1e-11)  # degrees; shorter ones come from rounding, as at the corners of pixels
+    return parts.select(*names, "stretch", "part", *[(F.col(f"a{v}") + (F.col(f"b{v}") - F.col(f"a{v}")) * middle).alias(v) for v in "xy"])
+
+
 def valid_pixel(v: Column, nodata: Column, zero_is_nodata: bool = False) -> Column:
     """A pixel value is valid when not null, not the declared no-data value (and not 0)."""
     ok = v.isNotNull() & (nodata.isNull() | (v != nodata))
