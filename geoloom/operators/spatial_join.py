@@ -22,7 +22,10 @@ Shapes against areas
 Cell sizes are powers of two, so cell edges fall on exact binary fractions.  One
 aggregate over the areas gives an upper bound for the cells and edges that the
 exploded side will hold.  It is broadcast only within a fixed limit; beyond it both
-sides shuffle on the cell key and adaptive execution splits skewed cells.
+sides shuffle on the cell key.  Then a sample of the points shows which cells are
+crowded, and those are halved each way as often as it takes, so that a city is worked
+on by many tasks and each of its points meets fewer edges.  Points that share one
+place stay in one cell, which adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -33,16 +36,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
+from geoloom.session import stored
 
 # Largest exploded side that is broadcast: cells, and edges over all cells.
 BROADCAST_MAX_CELLS = 200_000
 BROADCAST_MAX_EDGES = 2_000_000
+# A cell with more than this share of the points is crowded; so there are fewer than 1000.
+CROWDED_SHARE = 0.001
+# How often a crowded cell is halved at most.
+HALVINGS = 5
 
 
 @dataclass(frozen=True)
 class GridPlan:
+    """Cell size, whether the areas' cells are broadcast, and else the share of points sampled to find crowded cells."""
+
     cell: float
     broadcast: bool
+    sample: float = 0.01
 
 
 @dataclass(frozen=True)
@@ -119,8 +130,16 @@ def _area_cells(areas: DataFrame, geom: str, keep: list[str], sizes: list[float]
     for key, lo, hi in (("gx", "_xmin", "_xmax"), ("gy", "_ymin", "_ymax")):
         df = df.withColumn(key, F.explode(F.sequence(F.floor(F.col(lo) / F.col("_c")) - (reach - 1), F.floor(F.col(hi) / F.col("_c")))))
     df = G.materialize(df, {"_x0": F.expr("gx * _c"), "_y0": F.expr("gy * _c"), "_x1": F.expr(f"(gx + {reach}) * _c"), "_y1": F.expr(f"(gy + {reach}) * _c")})
+    return _local(df, "array()").select(*keep, "level", "gx", "gy", "_x0", "_y0", "_x1", "_y1", "full", "edges", "turns", "firsts")
+
+
+def _local(df: DataFrame, beyond: str) -> DataFrame:
+    """Add what the box _x0 to _y1 needs of ``_edges`` and ``_firsts``, as :func:`_area_cells` tells, and drop boxes outside.
+
+    ``beyond``: turns known already, of edges further right that ``_edges`` leaves out.
+    """
     right = "filter(_edges, e -> least(e.ax, e.bx) > _x1 AND greatest(e.ay, e.by) >= _y0 AND least(e.ay, e.by) <= _y1)"
-    heights = f"filter(flatten(transform({right}, e -> array(e.ay, e.by))), y -> y > _y0)"
+    heights = f"filter(concat({beyond}, flatten(transform({right}, e -> array(e.ay, e.by)))), y -> y > _y0)"
     heights = f"array_sort(transform({heights}, y -> IF(y > _y1, double('Infinity'), y)))"
     odd = f"aggregate({heights}, cast(array() AS array<double>), (a, y) -> IF(get(a, size(a) - 1) <=> y, slice(a, 1, size(a) - 1), concat(a, array(y))))"
     df = G.materialize(
@@ -132,7 +151,7 @@ def _area_cells(areas: DataFrame, geom: str, keep: list[str], sizes: list[float]
         },
     )
     df = df.withColumn("full", F.expr("size(edges) = 0 AND size(filter(turns, y -> y > (_y0 + _y1) / 2)) % 2 = 1"))
-    return df.where(F.col("full") | (F.size("edges") > 0)).select(*keep, "level", "gx", "gy", "_x0", "_y0", "_x1", "_y1", "full", "edges", "turns", "firsts")
+    return df.where(F.col("full") | (F.size("edges") > 0))
 
 
 def _location_sql(x: str, y: str) -> str:
@@ -150,6 +169,37 @@ def in_polygon(x: str, y: str, boundary: bool = False) -> Column:
     return F.col("full") | (F.expr(_location_sql(f"`{x}`", f"`{y}`")) >= (0 if boundary else 1))
 
 
+def crowded_cells(points: DataFrame, x: str, y: str, plan: GridPlan) -> DataFrame:
+    """gx, gy of each cell that holds more than ``CROWDED_SHARE`` of the points, and ``_depth``: how often to halve it.
+
+    That is until no part is crowded, or until halving no longer helps, as most points share one place.
+    """
+    least = plan.cell / 2**HALVINGS
+    spots = points.sample(plan.sample, seed=0).select(F.floor(F.col(x) / least).alias("gx"), F.floor(F.col(y) / least).alias("gy")).dropna()
+    spots = stored(spots.groupBy("gx", "gy").agg(F.count("*").alias("n")), "crowds")
+    limit = CROWDED_SHARE * (spots.agg(F.sum("n")).first()[0] or 0)
+    whole = [F.shiftright(g, HALVINGS).alias(g) for g in ("gx", "gy")]
+    parts = spots.select("n", *whole, F.posexplode(F.array(*[F.struct(*[F.shiftright(g, HALVINGS - d).alias(g) for g in ("gx", "gy")]) for d in range(HALVINGS + 1)])).alias("_depth", "part"))
+    most = parts.groupBy("gx", "gy", "_depth", "part").agg(F.sum("n").alias("n")).groupBy("gx", "gy", "_depth").agg(F.max("n").alias("n"))
+    cells = most.groupBy("gx", "gy").agg(F.array_sort(F.collect_list(F.struct("_depth", "n"))).alias("most"))
+    enough = F.greatest(F.lit(limit), F.element_at("most", -1)["n"])
+    return cells.where(F.col("most")[0]["n"] > limit).select("gx", "gy", F.filter("most", lambda m: m["n"] <= enough)[0]["_depth"].alias("_depth"))
+
+
+def _to_parts(points: DataFrame, cells: DataFrame, crowded: DataFrame, cell: float, keep: list[str], x: str, y: str) -> tuple[DataFrame, DataFrame]:
+    """Points and the areas' cells, both with _depth, gx and gy of the part of a crowded cell they are in; other cells stay whole."""
+    crowded = F.broadcast(crowded)  # fewer than 1 / CROWDED_SHARE rows
+    points, cells = (side.join(crowded, ["gx", "gy"], "left").withColumn("_depth", F.coalesce("_depth", F.lit(0))) for side in (points, cells))
+    size = F.expr(f"{cell!r}D / shiftleft(1, _depth)")
+    points = points.withColumns({"gx": F.floor(F.col(x) / size), "gy": F.floor(F.col(y) / size)})
+    cells = cells.select(*keep, "_depth", size.alias("_size"), F.col("edges").alias("_edges"), F.col("turns").alias("_turns"), "gx", "gy")
+    for g in ("gx", "gy"):
+        cells = cells.withColumn(g, F.explode(F.expr(f"sequence(shiftleft({g}, _depth), shiftleft({g} + 1, _depth) - 1)")))
+    box = {"_x0": "gx * _size", "_y0": "gy * _size", "_x1": "(gx + 1) * _size", "_y1": "(gy + 1) * _size", "_firsts": "cast(array() AS array<struct<x: double, y: double>>)"}
+    cells = _local(G.materialize(cells, {name: F.expr(v) for name, v in box.items()}), "_turns")
+    return points, cells.select(*keep, "_depth", "gx", "gy", "full", "edges", "turns")
+
+
 def points_in_polygons(
     points: DataFrame,
     polys: DataFrame,
@@ -172,13 +222,17 @@ def points_in_polygons(
     plan = plan or plan_grid(polys, geom)
     c = float(plan.cell)
     cells = polygon_cells(polys, geom, c, keep)
-    if plan.broadcast:
-        cells = F.broadcast(cells)
     pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).withColumn(
         "gx", F.floor(F.col(x) / c)
     ).withColumn("gy", F.floor(F.col(y) / c))
-    j = pts.join(cells, ["gx", "gy"], "inner")
-    return j.where(in_polygon(x, y, boundary)).drop("gx", "gy", "full", "edges", "turns")
+    on = ["gx", "gy"]
+    if plan.broadcast:
+        cells = F.broadcast(cells)
+    else:
+        pts, cells = _to_parts(pts, cells, crowded_cells(points, x, y, plan), c, keep, x, y)
+        on = ["_depth", *on]
+    j = pts.join(cells, on, "inner")
+    return j.where(in_polygon(x, y, boundary)).drop(*on, "full", "edges", "turns")
 
 
 def shape_cells(df: DataFrame, geom: str, cell: float) -> DataFrame:

@@ -9,7 +9,7 @@ from fractions import Fraction
 import pytest
 
 from geoloom.functions import geometry as G
-from geoloom.operators.spatial_join import GridPlan, points_in_polygons, shapes_intersecting
+from geoloom.operators.spatial_join import GridPlan, _to_parts, crowded_cells, points_in_polygons, polygon_cells, shapes_intersecting
 
 
 def _orient(a, b, p):
@@ -87,6 +87,31 @@ def test_points_in_polygons_matches_brute_force(spark, cell, boundary):
     assert got == want
 
 
+def test_crowded_cells_are_halved(spark):
+    """Most points in two towns, one of them a single spot: the same pairs as without halving, and fewer points in a cell."""
+    rng = random.Random(3)
+    polys = {pid: [_random_polygon(rng, rng.randint(0, 40) / 8, rng.randint(0, 40) / 8)] for pid in range(10)}
+    pts = [(i, rng.randint(-8, 48) / 8, rng.randint(-8, 48) / 8) for i in range(400)]
+    pts += [(1000 + i, 2 + rng.randint(0, 64) / 128, 3 + rng.randint(0, 64) / 128) for i in range(1200)]
+    pts += [(3000 + i, 4.25, 1.5) for i in range(300)] + [(9999, None, None)]
+    points = spark.createDataFrame(pts, "id long, x double, y double")
+    areas = spark.createDataFrame([(k, _wkt(v)) for k, v in polys.items()], "pid long, w string").select("pid", G.parse_wkt("w").alias("geometry"))
+    for boundary in (False, True):
+        want = {(i, pid) for i, x, y in pts if x is not None for pid, parts in polys.items() if _location((x, y), parts[0]) >= (0 if boundary else 1)}
+        for sample in (1.0, 0.1):
+            got = points_in_polygons(points, areas, keep=["pid"], boundary=boundary, plan=GridPlan(2.0, False, sample))
+            assert got.columns == ["id", "x", "y", "pid"]
+            got = [tuple(r) for r in got.select("id", "pid").collect()]
+            assert set(got) == want and len(got) == len(want)
+    plan = GridPlan(2.0, False, 1.0)
+    town = points.where("id < 3000").selectExpr("*", "floor(x / 2) AS gx", "floor(y / 2) AS gy")
+    halved, _ = _to_parts(town, polygon_cells(areas, "geometry", 2.0, ["pid"]), crowded_cells(points, "x", "y", plan), 2.0, ["pid"], "x", "y")
+    most = [max(r["count"] for r in df.groupBy(*on).count().collect()) for df, on in ((town, ["gx", "gy"]), (halved, ["_depth", "gx", "gy"]))]
+    assert most[0] > 1200 and most[1] < most[0] / 20
+    assert crowded_cells(points.limit(0), "x", "y", plan).count() == 0
+    assert crowded_cells(points.where("id BETWEEN 3000 AND 4000"), "x", "y", plan).first()["_depth"] == 0
+
+
 def _segments_meet(a, b, c, d):
     d1, d2, d3, d4 = _orient(c, d, a), _orient(c, d, b), _orient(a, b, c), _orient(a, b, d)
     if ((d1 > 0 > d2) or (d1 < 0 < d2)) and ((d3 > 0 > d4) or (d3 < 0 < d4)):
