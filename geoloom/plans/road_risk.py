@@ -368,17 +368,35 @@ def _landslide_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.tif_only(R.catalog(spark, data_dir)).where(F.col("path").contains("/landslide/"))
 
 
-def _pixel_cells(files: DataFrame, grid: HexGrid, keep: tuple[str, ...] = (), zero_is_nodata: bool = False) -> DataFrame:
-    px = R.tile_pixels(R.tiles(files, keep=keep), keep=keep)
+def _tiles_near_cells(files: DataFrame, cells: DataFrame, grid: HexGrid, side: float = 0.25) -> DataFrame:
+    """Rasters with ``near``: their tiles that share a square, ``side`` degrees wide, with a cell; without any they are dropped."""
+
+    def squares(df: DataFrame) -> DataFrame:
+        for name, low, high in (("sx", "xmin", "xmax"), ("sy", "ymin", "ymax")):
+            df = df.withColumn(name, F.explode(F.sequence(F.floor(F.col(low) / side), F.floor(F.col(high) / side))))
+        return df
+
+    reach = grid.size / grid.k  # no corner is further from the centre, either way
+    x, y = F.expr(grid.center_lon_sql("q", "r")), F.expr(grid.center_lat_sql("q", "r"))
+    met = squares(cells.select((x - reach).alias("xmin"), (x + reach).alias("xmax"), (y - reach).alias("ymin"), (y + reach).alias("ymax")))
+    heads = files.select("path", "width", "height", "x0", "y0", "pixel_width", "pixel_height")
+    near = squares(R.tile_boxes(heads)).join(met.select("sx", "sy").distinct(), ["sx", "sy"], "left_semi")
+    return files.join(near.groupBy("path").agg(F.collect_set(F.struct("tile_x", "tile_y")).alias("near")), "path")
+
+
+def _pixel_cells(files: DataFrame, cells: DataFrame, grid: HexGrid, keep: tuple[str, ...] = (), zero_is_nodata: bool = False) -> DataFrame:
+    """Pixels with the cell that holds their centre; tiles away from all of ``cells`` are left out before pixels become rows."""
+    px = R.tile_pixels(R.tiles(_tiles_near_cells(files, cells, grid), keep=keep, only="near"), keep=keep)
     px = px.withColumn("valid", R.valid_pixel(F.col("value"), F.col("nodata"), zero_is_nodata))
     return grid.assign(px, "lon", "lat")
 
 
 def cell_landslide_max(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID, cells: DataFrame | None = None) -> DataFrame:
     """Largest valid landslide class among the pixels whose centre lies in each road cell."""
-    px = _pixel_cells(_landslide_files(spark, data_dir), grid, zero_is_nodata=True).where(F.col("valid"))
+    cells = road_cells(spark, data_dir, grid, saved_road_cells(spark, data_dir, grid) if cells is None else cells)
+    px = _pixel_cells(_landslide_files(spark, data_dir), cells, grid, zero_is_nodata=True).where(F.col("valid"))
     per_cell = px.groupBy("q", "r").agg(F.max("value").alias("max_landslide_class"))
-    return road_cells(spark, data_dir, grid, cells).join(per_cell, ["q", "r"], "left").select(
+    return cells.join(per_cell, ["q", "r"], "left").select(
         "q", "r", F.col("max_landslide_class").cast("double").alias("max_landslide_class")
     )
 
@@ -395,14 +413,14 @@ def cell_flood_counts(
     A road cell with no pixel centre of a kept period gets one row with a null
     period and zero counts.
     """
-    px = _pixel_cells(flood_files(spark, data_dir, periods), grid, keep=("return_period",))
+    cells = road_cells(spark, data_dir, grid, saved_road_cells(spark, data_dir, grid) if cells is None else cells)
+    px = _pixel_cells(flood_files(spark, data_dir, periods), cells, grid, keep=("return_period",))
     per_tile = px.groupBy("q", "r", "return_period", "path", "tile_x", "tile_y").agg(
         F.sum(F.col("valid").cast("long")).alias("n")
     )
     per_cell = per_tile.groupBy("q", "r", "return_period").agg(
         F.sum("n").cast("bigint").alias("flood_pixels"), F.count(F.when(F.col("n") > 0, 1)).cast("bigint").alias("flood_tiles")
     )
-    cells = road_cells(spark, data_dir, grid, cells)
     hit = per_cell.join(cells, ["q", "r"], "left_semi")
     empty = cells.join(hit.select("q", "r"), ["q", "r"], "left_anti").select(
         "q", "r", F.lit(None).cast("int").alias("return_period"), F.lit(0).cast("bigint").alias("flood_pixels"), F.lit(0).cast("bigint").alias("flood_tiles")

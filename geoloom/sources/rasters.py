@@ -52,9 +52,11 @@ def footprint_geometry(df: DataFrame, out: str = "geometry") -> DataFrame:
     return footprint(df).withColumn(out, G.box_geometry("xmin", "ymin", "xmax", "ymax"))
 
 
-def tiles(df: DataFrame, size: int = TILE, band: int = 0, keep: tuple[str, ...] = (), extra_bands: tuple[int, ...] = ()) -> DataFrame:
+def tiles(df: DataFrame, size: int = TILE, band: int = 0, keep: tuple[str, ...] = (), extra_bands: tuple[int, ...] = (), only: str | None = None) -> DataFrame:
     """Split rasters into ``size`` x ``size`` tiles counted from the top-left pixel.
 
+    ``only`` names a column with the tiles to cut, an array of tile_x and tile_y; by default all are.
+
     Edge tiles are smaller.  Output: path, ``keep``, tile_x, tile_y, tile_w,
     tile_h, col0, row0 (offset of the tile in the file), the file's width and
     header fields, the tile footprint and ``pixels`` (the tile's pixels of one
@@ -64,15 +66,16 @@ def tiles(df: DataFrame, size: int = TILE, band: int = 0, keep: tuple[str, ...]
     so one large file is worked on by many tasks.
     """
     bands = [band, *extra_bands]
+    chosen = [only] if only else []
     base = df.select(
-        "path", *keep, "width", "height", "x0", "y0", "pixel_width", "pixel_height", "nodata",
+        "path", *keep, *chosen, "width", "height", "x0", "y0", "pixel_width", "pixel_height", "nodata",
         *[F.col("bands")[b].alias(f"_band{b}") for b in bands],
     )
 
     def cut(src: str) -> str:
         return f"flatten(transform(sequence(t.row0, t.row0 + t.tile_h - 1), j -> slice({src}, j * width + t.col0 + 1, t.tile_w)))"
 
-    grid = (
+    grid = only or (
         f"transform(sequence(0, CAST(ceil(width / {size}D) * ceil(height / {size}D) AS INT) - 1), k -> named_struct("
         f"'tile_x', CAST(k % CAST(ceil(width / {size}D) AS INT) AS INT), "
         f"'tile_y', CAST(k DIV CAST(ceil(width / {size}D) AS INT) AS INT)))"

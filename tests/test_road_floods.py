@@ -10,6 +10,7 @@ import pytest
 from test_job_results import _table
 from test_proximity import metres
 
+from geoloom.functions.hexgrid import DEFAULT_GRID
 from geoloom.plans import road_floods, road_risk
 from geoloom.sources import rasters as R
 from geoloom.sources import zones as Z
@@ -57,6 +58,22 @@ def test_motorway_flood_lengths(spark, sf_small):
     assert any(r["flooded_m"] for r in rows) and any(r["flooded_m"] < r["length_m"] for r in rows)
 
 
+def test_tiles_away_from_roads_are_left_out(spark):
+    """The cells' pixels are all found in a raster of nine tiles, of which most are never cut."""
+    grid = DEFAULT_GRID
+    files = spark.range(2).selectExpr(
+        "concat('f', id) AS path", "600 AS width", "600 AS height", "3D + id * 20 AS x0", "52D AS y0", "0.005D AS pixel_width", "0.005D AS pixel_height",
+        "-1D AS nodata", "array(transform(sequence(1, 360000), v -> cast(v AS double))) AS bands",
+    )
+    spots = spark.createDataFrame([(3.01, 51.99), (4.28, 50.72), (4.3, 50.7), (5.9, 51.3)], "x double, y double")
+    cells = grid.assign(spots, "x", "y").select("q", "r").distinct()
+    near = road_risk._tiles_near_cells(files, cells, grid).collect()
+    assert [r["path"] for r in near] == ["f0"] and len(near[0]["near"]) < 9
+    everything = grid.assign(R.tile_pixels(R.tiles(files)), "lon", "lat")
+    got, want = ({tuple(r) for r in px.join(cells, ["q", "r"], "left_semi").select("q", "r", "value").collect()} for px in (road_risk._pixel_cells(files, cells, grid), everything))
+    assert got == want and len(want) > 300
+
+
 def test_stretches_lie_in_single_pixels(spark):
     """Lines along borders, through corners, of no length, and over rasters of different pixels."""
     files = spark.createDataFrame([(4, 4, 0.0, 4.0, 1.0, 1.0), (3, 3, 1.5, 3.5, 0.5, 0.75), (4, 4, 0.0, 4.0, 1.0, 1.0)], "width int, height int, x0 double, y0 double, pixel_width double, pixel_height double")
