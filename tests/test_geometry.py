@@ -68,6 +68,16 @@ def test_area_and_centroid_with_hole_and_parts(spark):
     assert res[2]["cy"] == pytest.approx(1.0)
 
 
+def _times(df, function: str) -> int:
+    """How often a function stands in the plan that Spark runs."""
+    return df._jdf.queryExecution().optimizedPlan().toString().lower().count(f"{function}(")
+
+
+def test_rings_are_summed_once_for_a_centre(spark):
+    shapes = spark.range(3).select(F.concat(F.lit("POINT (1 "), "id", F.lit(")")).alias("w")).withColumn("g", G.parse_wkt("w")).cache()
+    assert _times(shapes.select(G.area_centroid("g").alias("c")), "signum") == 2  # for x and for y
+
+
 def test_segments_touch_cases(spark):
     cases = [
         ((0, 0, 2, 2), (0, 2, 2, 0), True),  # proper crossing
