@@ -78,6 +78,11 @@ def test_rings_are_summed_once_for_a_centre(spark):
     assert _times(shapes.select(G.area_centroid("g").alias("c")), "signum") == 2  # for x and for y
 
 
+def test_texts_are_parsed_once_for_a_report(spark):
+    texts = spark.range(3).select(F.concat(F.lit("POINT (1 "), "id", F.lit(")")).alias("w")).cache()
+    assert _times(texts.select(G.wkt_report("w").alias("r")), "array_min") == 2  # for x and for y
+
+
 def test_segments_touch_cases(spark):
     cases = [
         ((0, 0, 2, 2), (0, 2, 2, 0), True),  # proper crossing
