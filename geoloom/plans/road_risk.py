@@ -173,8 +173,7 @@ def _residential_in_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_centroid(df: DataFrame) -> DataFrame:
     """Add area, cx, cy of the ``geometry`` column, computed once per row."""
-    c = G.area_centroid("geometry")
-    return G.materialize(df, {"area": c["area"], "cx": c["cx"], "cy": c["cy"]})
+    return G.materialize(df, {"_centre": G.area_centroid("geometry")}).select("*", "_centre.*").drop("_centre")
 
 
 def residential_buildings_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
