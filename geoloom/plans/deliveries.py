@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
+from geoloom.operators.point_counts import count_inside
 from geoloom.operators.spatial_join import points_in_polygons
 from geoloom.session import stored, table, work_path
 from geoloom.sources import geojson, geoparquet, shapefile, tables
@@ -48,8 +49,7 @@ def watershed_species(spark: SparkSession, watersheds: str, sightings: str, reje
     features = stored(features.select("huc6", "geometry"), "watersheds")
     areas = features.where(G.is_areal(F.col("geometry")) & G.is_nonempty(F.col("geometry")))
     points = S.with_species(S.valid_points(S.exported(spark, sightings), ["common_name"])).drop("common_name")
-    inside = points_in_polygons(points, areas, keep=["huc6"], x="longitude", y="latitude").dropDuplicates(["huc6", "sighting_id"])
-    by_species = inside.groupBy("huc6", "species").agg(F.count("*").alias("num"))  # combined before a large watershed meets in one task
+    by_species = count_inside(points, areas, ["huc6"], per="species")
     counts = by_species.groupBy("huc6").agg(F.sum("num").alias("num"), F.count("species").alias("num_species"))
     return features.select("huc6").distinct().join(counts, "huc6", "left").fillna(0, ["num", "num_species"])
 
