@@ -52,19 +52,25 @@ def _positive(a: Column, b: Column) -> Column:
     return F.when(low >= 0, (a + b) / 2).when(top <= 0, F.lit(0.0)).otherwise(top * top / (2 * (top - low)))
 
 
-def common_areas(left: DataFrame, right: DataFrame, left_key: str, right_key: str, geom: str = "geometry") -> DataFrame:
+def common_areas(left: DataFrame, right: DataFrame, left_key: str, right_key: str, geom: str = "geometry", least: float = 0.0, size: str = "size") -> DataFrame:
     """``left_key``, ``right_key`` and ``area`` (planar) for pairs of areal shapes whose bounds meet.
 
     Keys must be unique on their side and differ in name.  Areas carry rounding
-    errors near 1e-13 times the squared size of the shapes.
+    errors near 1e-13 times the squared size of the shapes.  With ``least``, pairs are
+    left out early if their bounds show that they share less than this part of what they
+    cover together; both sides then need their area as ``size``.
     """
-    a, b = _edges(left, [left_key], geom), _edges(right, [right_key], geom)
+    sized = [size] if least else []
+    a, b = _edges(left, [left_key, *sized], geom), _edges(right, [right_key, *sized], geom)
     sizes = [e.select(F.abs(F.col("bx") - F.col("ax")).alias("w"), (F.col("ymax") - F.col("ymin")).alias("h")) for e in (a, b)]
     means = sizes[0].union(sizes[1]).agg(F.avg("w"), F.avg("h")).first()
     width, height = (2.0 ** math.ceil(math.log2(m)) if m else 1.0 for m in means)  # about one more cell each way for each edge
     rows = F.explode(F.sequence(F.floor(F.col("ymin") / height), F.floor(F.col("ymax") / height)))
     a, b = (_columns(e, width).withColumn("row", rows).alias(name) for e, name in ((a, "a"), (b, "b")))
     meet = " and ".join(f"a.{v}min <= b.{v}max and b.{v}min <= a.{v}max" for v in "xy")
+    if least:
+        w, h = (f"(least(a.{v}max, b.{v}max) - greatest(a.{v}min, b.{v}min))" for v in "xy")
+        meet += f" and {w} * {h} >= {least / (1 + least) * (1 - 1e-6)!r}D * (a.`{size}` + b.`{size}`)"
     start = F.greatest("a.x0", "b.x0", F.col("a.column") * width)
     end = F.least("a.x1", "b.x1", (F.col("a.column") + 1) * width)
     floor = F.greatest("a.ymin", "b.ymin")  # any height gives the same sum; a near one loses no digits

@@ -47,8 +47,8 @@ def footprint_conflation(spark: SparkSession, data_dir: str, least: float = 0.5,
     firsts = shapes.groupBy("drawn").agg(F.min("rank").alias("first"))
     one = stored(shapes.join(firsts, (shapes["drawn"] == firsts["drawn"]) & (F.col("rank") == F.col("first"))).select("rank", "geometry", "size"), "drawings")
 
-    sides = [one.select(F.col("rank").alias(n), "geometry") for n in "ab"]
-    common = common_areas(*sides, "a", "b").where("a < b")
+    sides = [one.select(F.col("rank").alias(n), "geometry", "size") for n in "ab"]
+    common = common_areas(*sides, "a", "b", least=least).where("a < b")
     for n in "ab":
         common = common.join(one.select(F.col("rank").alias(n), F.col("size").alias(f"size_{n}")), n)
     overlap = F.col("area") / (F.col("size_a") + F.col("size_b") - F.col("area"))

@@ -11,6 +11,7 @@ from test_jobs import _centroid, _location, _rings, _valid_points
 from test_proximity import metres
 from test_spatial_join import _polygons_meet, _random_polygon, _wkt
 
+from geoloom.functions import geometry as G
 from geoloom.functions.hexgrid import HexGrid
 from geoloom.operators.density import density_clusters
 from geoloom.operators.overlay import common_areas, hexagon_shares
@@ -62,6 +63,19 @@ def test_common_areas(shapes):
             assert got.get((i, j), 0.0) == pytest.approx(_common(rings[i], rings[j]), abs=1e-9)
 
 
+def test_common_areas_leave_out_pairs_that_share_little(shapes):
+    rings, rows = shapes
+    size = {i: _common(r, r) for i, r in rings.items()}
+    sized = rows.withColumn("size", G.area_centroid("geometry")["area"])
+    got = {(r["a"], r["b"]): r["area"] for r in common_areas(sized.withColumnRenamed("id", "a"), sized.withColumnRenamed("id", "b"), "a", "b", least=0.3).collect()}
+    for i in rings:
+        for j in rings:
+            both = _common(rings[i], rings[j])
+            if both >= 0.3 * (size[i] + size[j] - both):
+                assert got[i, j] == pytest.approx(both, abs=1e-9)
+    assert len(got) < common_areas(rows.withColumnRenamed("id", "a"), rows.withColumnRenamed("id", "b"), "a", "b").count()
+
+
 def _hexagon(grid, q, r):
     u, v = grid.size * math.sqrt(3) * (q + r / 2), 1.5 * grid.size * r
     corners = [(u + grid.size * math.cos(math.radians(90 + 60 * k)), v + grid.size * math.sin(math.radians(90 + 60 * k))) for k in range(6)]
