@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
@@ -188,6 +188,27 @@ class HexGrid:
         inside = f"({G.point_location_sql(f'{seg}.ax', f'{seg}.ay', '_hx')} >= 0)"
         return G._let(self.hex_edges_sql(q, r), "_hx", f"({inside} OR {touch})")
 
+    def touched(self, df: DataFrame, seg: str, q: str = "q", r: str = "r") -> DataFrame:
+        """Rows whose closed segment shares a point with the cell's closed outline.
+
+        A segment that comes nearer to the centre than the outline's sides touches the
+        cell, and one that stays further off than its corners does not.  Only those
+        between are tested against the outline.
+        """
+        s, e = self.size, F.col(seg)
+        u, v, du, dv = e["ax"] * self.k, e["ay"], (e["bx"] - e["ax"]) * self.k, e["by"] - e["ay"]
+        ends = {"_u": u - (F.col(q) + F.col(r) / 2.0) * (s * math.sqrt(3.0)), "_v": v - F.col(r) * (1.5 * s), "_du": du, "_dv": dv}
+        df = G.materialize(df, ends)
+        u, v, du, dv = (F.col(c) for c in ends)
+        length = du * du + dv * dv
+        along = F.when(length > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), -(u * du + v * dv) / length))).otherwise(0.0)
+        df = G.materialize(df, {"_along": along})
+        x, y = u + du * F.col("_along"), v + dv * F.col("_along")
+        df = G.materialize(df, {"_apart": (x * x + y * y) / (s * s)})
+        near = F.col("_apart") < 0.75 * (1 - 1e-9)
+        hit = df.where(F.col("_apart") <= 1 + 1e-9).where(near | F.expr(self.segment_touches_cell_sql(seg, q, r)))
+        return hit.drop(*ends, "_along", "_apart")
+
     def cell_and_location_sql(self, lon: str, lat: str) -> str:
         """SQL text: struct<q, r, loc> with the point's cell and its location in the outline.
 

@@ -220,8 +220,7 @@ def _road_cell_speeds(spark: SparkSession, data_dir: str, grid: HexGrid) -> Data
     segs = m.select("max_speed", F.explode(F.expr(G.edges_sql("geometry.parts", closed=False))).alias("seg"))
     cand = segs.select("max_speed", "seg", F.explode(F.expr(grid.segment_cells_sql("seg"))).alias("cell"))
     cand = cand.select("max_speed", "seg", F.col("cell.q").alias("q"), F.col("cell.r").alias("r"))
-    hit = cand.where(F.expr(grid.segment_touches_cell_sql("seg", "q", "r")))
-    return hit.groupBy("q", "r").agg(F.max("max_speed").alias("speed_limit"))
+    return grid.touched(cand, "seg").groupBy("q", "r").agg(F.max("max_speed").alias("speed_limit"))
 
 
 def road_cells(spark: SparkSession, data_dir: str, grid: HexGrid = DEFAULT_GRID, cells: DataFrame | None = None) -> DataFrame:

@@ -228,6 +228,7 @@ def test_segment_hex_cover_matches_brute_force(spark):
     wide = wide.select("id", "seg", "q", F.explode(F.sequence(F.col("c0.r") - 12, F.col("c0.r") + 12)).alias("r"))
     want = {(r["id"], r["q"], r["r"]) for r in wide.where(F.expr(g.segment_touches_cell_sql("seg", "q", "r"))).collect()}
     assert got == want and got
+    assert {(r["id"], r["q"], r["r"]) for r in g.touched(wide, "seg").collect()} == want
 
 
 def test_state_counts_match_brute_force(spark, sf_small):
