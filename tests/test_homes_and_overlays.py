@@ -12,8 +12,9 @@ from test_proximity import metres
 from test_spatial_join import _polygons_meet, _random_polygon, _wkt
 
 from geoloom.functions import geometry as G
+from geoloom.functions.buffers import EARTH_RADIUS_M
 from geoloom.functions.hexgrid import HexGrid
-from geoloom.operators.density import density_clusters
+from geoloom.operators.density import _in_blocks, density_clusters
 from geoloom.operators.overlay import common_areas, hexagon_shares
 from geoloom.operators.proximity import nearest
 from geoloom.plans import homes, overlays, road_risk, sightings
@@ -221,6 +222,20 @@ def test_clusters_of_crowded_places(spark):
     assert density_clusters(points.limit(0), 500, 3, "id").count() == 0
 
 
+def test_clusters_across_blocks(spark):
+    """Places are sent to few blocks, and a cluster as long as many blocks keeps one name, also over the antimeridian."""
+    rng = np.random.default_rng(5)
+    chain = np.stack([np.linspace(178, 184, 1200), 10 + rng.normal(0, 0.003, 1200)], axis=1)
+    at = np.concatenate([chain, rng.uniform([178, 9], [184, 11], (600, 2))]).round(4)
+    at[:, 0] = (at[:, 0] + 180) % 360 - 180
+    ids = rng.permutation(len(at))
+    points = spark.createDataFrame([(int(i), float(x), float(y)) for i, (x, y) in zip(ids, at)], "id long, longitude double, latitude double")
+    want = _clusters(ids, at[:, 0], at[:, 1], 2000, 4)
+    assert {r["id"]: (r["is_core"], r["cluster_id"]) for r in density_clusters(points, 2000, 4, "id").collect()} == want
+    dealt = _in_blocks(points, 2000 / EARTH_RADIUS_M / math.sqrt(3))
+    assert dealt.select("block").distinct().count() > 10 and dealt.count() < 3 * len(at)
+
+
 def test_species_richness_of_map_tiles(spark, sf_small):
     pts, exact = _valid_points(sf_small), {}
     names = pts.common_name.str.strip().str.lower()
