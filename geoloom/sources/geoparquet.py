@@ -8,7 +8,8 @@ staging folder and moved into place when the job commits, so a lost
 executor's retried task leaves no partial file behind.  Paths may be local
 or any URI ``pyarrow.fs`` opens (HDFS, S3, GCS).  A ``partition_by``
 column splits a task's rows into ``key=value`` folders, which Spark's own
-Parquet reader turns back into a column.
+Parquet reader turns back into a column.  Output of a single file is written by
+many tasks too, where the file system lets them write at their own place in it.
 
 Beside each geometry a ``<name>_bbox`` column holds its bounds, so that Spark's
 Parquet scan skips row groups outside a window.
@@ -19,12 +20,15 @@ without them, and other shapes, have their WKB decoded in Arrow batches.
 
 from __future__ import annotations
 
+import io
 import json
 import os
+import tempfile
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain, islice
+from functools import partial
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -152,10 +156,10 @@ class GeoParquetWriter(DataSourceArrowWriter):
                     paths[key] = (tmp, rel)
                 held.setdefault(key, []).append(table)
                 if sum(t.num_rows for t in held[key]) >= ROW_GROUP:
-                    writers[key].write_table(pa.concat_tables(held.pop(key)))
+                    writers[key].write_table(pa.concat_tables(held.pop(key)).combine_chunks())
         for key, w in writers.items():
             if key in held:
-                w.write_table(pa.concat_tables(held[key]))
+                w.write_table(pa.concat_tables(held[key]).combine_chunks())
             w.add_key_value_metadata({"geo": self._metadata(stats[key])})
             w.close()
             streams[key].close()
@@ -242,16 +246,21 @@ def write(
     """
     spark = df.sparkSession
     register(spark)
-    fs, root = filesystem(qualified(spark, path))
+    path = qualified(spark, path)
+    fs, root = filesystem(path)
     single = files == 1 and not partition_by and mode == "overwrite"
     if mode == "overwrite" and _exists_dir(fs, root):
         if {f.base_name for f in fs.get_file_info(pafs.FileSelector(root))} - ({SINGLE_FILE} if single else set()):
             raise FileExistsError(f"{path} holds other files; they are never deleted, name a new folder")
+    if single and isinstance(fs, pafs.LocalFileSystem):
+        if _write_joined(df, path):
+            return
+        df = spark.createDataFrame([], df.schema)
     if partition_by:
         df = df.repartition(files, partition_by) if files else df.hint("rebalance", partition_by)
     elif files:
         df = df.repartition(files)
-    w = df.write.format(FORMAT).mode(mode).option("path", qualified(spark, path)).option("job_id", uuid.uuid4().hex)
+    w = df.write.format(FORMAT).mode(mode).option("path", path).option("job_id", uuid.uuid4().hex)
     if partition_by:
         w = w.option("partition_by", partition_by)
     if single:
@@ -259,6 +268,83 @@ def write(
     w.save()
 
 
+def _write_joined(df: DataFrame, path: str) -> bool:
+    """Write one file from parts that tasks write and then put in their places; False if there are no rows."""
+    fs, root = filesystem(path)
+    job = uuid.uuid4().hex
+    staging = f"{root}/_temporary-{job}"
+    try:
+        write(df.hint("rebalance"), f"{path}/_temporary-{job}")
+        parts = [f for f in fs.get_file_info(pafs.FileSelector(staging, allow_not_found=True)) if f.is_file]
+        if not parts:
+            return False
+        whole = parts[0].path
+        if len(parts) > 1:
+            whole = f"{staging}/{SINGLE_FILE}"
+            _join(df.sparkSession, [(f.path, f.size) for f in parts], whole)
+        fs.move(whole, f"{root}/{SINGLE_FILE}")
+        return True
+    finally:
+        _remove_staging(fs, root, job)
+
+
+def _join(spark: SparkSession, parts: list[tuple[str, int]], target: str) -> None:
+    """Make one file of several: a task for each part, and here only the footer."""
+    *starts, end = accumulate((size for _, size in parts), initial=len(b"PAR1"))
+    places = [(path, start, size) for (path, size), start in zip(parts, starts)]
+    with open(target, "wb") as out:
+        footers = spark.sparkContext.parallelize(places, len(places)).map(partial(_put_in_place, target)).collect()
+        geo = _joined_geo([json.loads(f.metadata[b"geo"]) for f in footers])
+        collected: list[pq.FileMetaData] = []
+        pq.ParquetWriter(io.BytesIO(), pq.read_schema(parts[0][0]).with_metadata({"geo": json.dumps(geo)}), metadata_collector=collected).close()
+        for footer in footers:
+            collected[0].append_row_groups(footer)
+        rowless = io.BytesIO()
+        collected[0].write_metadata_file(rowless)
+        out.write(rowless.getvalue()[:4])
+        out.seek(end)
+        out.write(rowless.getvalue()[4:])
+
+
+def _put_in_place(target: str, part: tuple[str, int, int]) -> pq.FileMetaData:
+    """Write a part's row groups into ``target`` from byte ``start`` on, and return their footer.
+
+    They are first written at the same place of a sparse scratch file, so that the
+    footer's positions hold in the target.
+    """
+    path, start, size = part
+    footer: list[pq.FileMetaData] = []
+    with pq.ParquetFile(path) as source, tempfile.TemporaryDirectory() as scratch:
+        with pa.create_memory_map(f"{scratch}/rows", start + 2 * size + (1 << 20)) as rows:
+            writer = pq.ParquetWriter(rows, source.schema_arrow, metadata_collector=footer)
+            rows.seek(start)
+            for i in range(source.num_row_groups):
+                writer.write_table(source.read_row_group(i).combine_chunks())  # as when the part was written, so as long
+            writer.add_key_value_metadata({"geo": source.metadata.metadata[b"geo"]})
+            writer.close()
+            groups = map(footer[0].row_group, range(footer[0].num_row_groups))
+            length = sum(g.column(i).total_compressed_size for g in groups for i in range(g.num_columns))
+            if length > size:
+                raise OSError(f"the rows of {path} take {length} bytes, more than their place of {size}")
+            rows.seek(start)
+            with open(target, "r+b") as out:
+                out.seek(start)
+                out.write(rows.read(length))
+    return footer[0]
+
+
+def _joined_geo(parts: list[dict]) -> dict:
+    """The ``geo`` footer of a file that holds the rows of several."""
+    for name, column in parts[0]["columns"].items():
+        columns = [p["columns"][name] for p in parts]
+        column["geometry_types"] = sorted({t for c in columns for t in c["geometry_types"]})
+        boxes = [c["bbox"] for c in columns if "bbox" in c]
+        if boxes:
+            xmin, ymin, xmax, ymax = zip(*boxes)
+            column["bbox"] = [min(xmin), min(ymin), max(xmax), max(ymax)]
+    return parts[0]
+
+
 @F.pandas_udf(T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())]))
 def _wkb_point_xy(b):
     import pandas as pd

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +28,27 @@ def test_one_file_outputs_are_replaced(spark, sf_small):
         geoparquet.write(points, out, files=1)
 
 
+def test_one_file_is_written_by_many_tasks(spark):
+    out = work_path(spark, "one_file")
+    x, y = F.col("id") * 1e-3, F.col("id") * -1e-4
+    rows = spark.range(300_000).select("id", F.sha1(F.col("id").cast("string")).alias("text"), G.point(x, y).alias("geometry"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4m")
+    spark.sparkContext.setJobGroup("one_file", "")
+    geoparquet.write(rows, out, files=1)
+    spark.sparkContext._jsc.clearJobGroup()
+    spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("one_file") for s in tracker.getJobInfo(job).stageIds]
+    assert min(s.numTasks for s in stages) > 1
+    assert os.listdir(out.removeprefix("file:")) == [geoparquet.SINGLE_FILE]
+    (footer,) = geoparquet.inventory(spark, out).collect()
+    assert footer.bbox == [0.0, 299_999 * -1e-4, 299_999 * 1e-3, 0.0] and footer.geometry_types == ["Point"]
+    want = rows.select("id", "text", x.alias("longitude"), y.alias("latitude"))
+    back = geoparquet.read_points(spark, out)
+    assert back.count() == 300_000 and back.exceptAll(want).count() == 0
+    assert pq.read_table(f"{out.removeprefix('file:')}/{geoparquet.SINGLE_FILE}").num_rows == 300_000
+
+
 def test_sample_does_not_follow_the_files(spark, data_root):
     d, out = f"{data_root}/sf0.01", work_path(spark, "tables")
     raw = S.raw(spark, d)
